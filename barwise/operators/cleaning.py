@@ -215,7 +215,7 @@ FORWARD_FILL_REPORT_SQL = (
     + " FROM usable), "
     "per AS (SELECT symbol, "
     + ", ".join(
-        f"CAST(count_if({c}_null) AS BIGINT) AS {c}_n, CAST(count_if({c}_lead) AS BIGINT) AS {c}_l"
+        f"CAST(count(*) FILTER (WHERE {c}_null) AS BIGINT) AS {c}_n, CAST(count(*) FILTER (WHERE {c}_lead) AS BIGINT) AS {c}_l"
         for c in _VALUES
     )
     + " FROM marked GROUP BY symbol) "
@@ -230,12 +230,12 @@ DUPLICATE_DATES_SQL = (
     f"WITH {FEED_CTE}, d AS (SELECT symbol, date, count(DISTINCT seq) AS n FROM feed "
     "WHERE symbol IS NOT NULL AND date IS NOT NULL GROUP BY ALL) "
     "SELECT symbol, CAST(sum(CASE WHEN n > 1 THEN n ELSE 0 END) AS BIGINT) AS duplicate_rows, "
-    "CAST(count_if(n > 1) AS BIGINT) AS duplicate_dates FROM d GROUP BY symbol"
+    "CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS duplicate_dates FROM d GROUP BY symbol"
 )
 
 NEGATIVE_VALUES_SQL = (
     f"WITH {FEED_CTE}, {CLEAN_CTE}, n AS (SELECT symbol, "
-    + ", ".join(f"CAST(count_if({c} < 0) AS BIGINT) AS {c}" for c in CHECKED_NEGATIVE_COLUMNS)
+    + ", ".join(f"CAST(count(*) FILTER (WHERE {c} < 0) AS BIGINT) AS {c}" for c in CHECKED_NEGATIVE_COLUMNS)
     + " FROM clean GROUP BY symbol) "
     + " UNION ALL ".join(
         f"SELECT symbol, '{c}' AS column_name, {c} AS negatives, {c} > 0 AS has_negative FROM n"

@@ -402,7 +402,7 @@ WARMUP_AUDIT_SQL = (
         f"SELECT symbol, '{n}' AS feature, "
         f"CAST(coalesce(min(CASE WHEN {n} IS NOT NULL THEN _pos END) - 1, count(*)) AS BIGINT) AS leading_nulls, "
         f"CAST({_EXPECTED[n]} AS BIGINT) AS expected_nulls, "
-        f"count_if(_pos <= {DEFAULT_SETTINGS.max_window - 1} AND {n} IS NOT NULL) = 0 AS all_null_in_head "
+        f"count(*) FILTER (WHERE _pos <= {DEFAULT_SETTINGS.max_window - 1} AND {n} IS NOT NULL) = 0 AS all_null_in_head "
         "FROM ranked GROUP BY symbol"
         for n in _AUDITED
     )
@@ -411,7 +411,7 @@ WARMUP_AUDIT_SQL = (
 ROW_ACCOUNTING_SQL = (
     f"WITH {FEED_CTE}, {CLEAN_CTE}, {LABELED_CTE}, {features_cte()}, "
     f"flags AS (SELECT symbol, ({_complete_sql(_LABELED_NAMES + _DEFAULT_NAMES)}) AS ok FROM feat_all), "
-    "per AS (SELECT symbol, CAST(count(*) AS BIGINT) AS input_rows, CAST(count_if(ok) AS BIGINT) AS output_rows "
+    "per AS (SELECT symbol, CAST(count(*) AS BIGINT) AS input_rows, CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS output_rows "
     "FROM flags GROUP BY symbol) "
     "SELECT symbol, input_rows, output_rows, input_rows - output_rows AS dropped_rows, "
     f"CAST({len(_DEFAULT_NAMES)} AS INTEGER) AS features FROM per UNION ALL "

@@ -92,8 +92,8 @@ LABEL_BARS_SQL = f"WITH {FEED_CTE}, {CLEAN_CTE}, {LABELED_CTE} SELECT * FROM lab
 
 LABEL_GUARD_SQL = (
     f"WITH {FEED_CTE}, {CLEAN_CTE}, {LABELED_CTE} "
-    "SELECT symbol, CAST(count(*) AS BIGINT) AS bars, CAST(count_if(_has_next) AS BIGINT) AS labeled_rows, "
-    "CAST(count_if(_has_next AND target IS NULL) AS BIGINT) AS null_targets, "
-    "count_if(_has_next) > 0 AND count_if(_has_next AND target IS NULL) = 0 AS passed "
+    "SELECT symbol, CAST(count(*) AS BIGINT) AS bars, CAST(count(*) FILTER (WHERE _has_next) AS BIGINT) AS labeled_rows, "
+    "CAST(count(*) FILTER (WHERE _has_next AND target IS NULL) AS BIGINT) AS null_targets, "
+    "count(*) FILTER (WHERE _has_next) > 0 AND count(*) FILTER (WHERE _has_next AND target IS NULL) = 0 AS passed "
     "FROM labeled_all GROUP BY symbol"
 )

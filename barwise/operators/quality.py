@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwise.functions import sql_text as q
 from barwise.functions.expressions import (
     INF,
     is_finite,
@@ -21,6 +22,8 @@ from barwise.functions.expressions import (
     series_window,
     within_tolerance,
 )
+from barwise.operators.cleaning import CLEAN_CTE, FEED_CTE
+from barwise.operators.labels import LABELED_CTE
 from barwise.sources.tables import PRICE_COLUMNS
 
 DEFAULT_POSITIONS = (0, 100, 250, 400)
@@ -330,3 +333,146 @@ def quality_report(
         days_old.alias("days_old"),
         (days_old <= FRESH_DAYS).alias("fresh"),
     )
+
+
+# --- SQL restatements (DuckDB) ---------------------------------------------
+
+_LAB = f"WITH {FEED_CTE}, {CLEAN_CTE}, {LABELED_CTE}"
+_LABELED_COLUMNS = [
+    "symbol", "date", "open", "high", "low", "close", "volume", "adj_close",
+    "daily_return", "next_day_return", "target",
+]
+# The default run day: the day after the latest usable delivered bar.
+DEFAULT_AS_OF_SQL = "(SELECT max(date) + 1 FROM usable)"
+
+DATASET_OVERVIEW_SQL = (
+    f"{_LAB} SELECT symbol, CAST(count(*) AS BIGINT) AS rows, min(date) AS first_date, "
+    "max(date) AS last_date, CAST(max(date) - min(date) AS INTEGER) AS span_days, "
+    f"'{','.join(_LABELED_COLUMNS)}' AS columns FROM labeled GROUP BY symbol"
+)
+
+MISSING_VALUES_SQL = (
+    f"{_LAB}, m AS (SELECT symbol, "
+    + ", ".join(f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS {c}" for c in _LABELED_COLUMNS[1:])
+    + " FROM labeled GROUP BY symbol) SELECT * FROM ("
+    + " UNION ALL ".join(
+        f"SELECT symbol, '{c}' AS column_name, {c} AS missing FROM m" for c in _LABELED_COLUMNS[1:]
+    )
+    + ") WHERE missing > 0"
+)
+
+DATE_MONOTONICITY_SQL = (
+    f"WITH {FEED_CTE}, r AS (SELECT DISTINCT symbol, seq, date FROM feed WHERE symbol IS NOT NULL), "
+    "m AS (SELECT *, max(date) OVER (PARTITION BY symbol ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING "
+    "AND 1 PRECEDING) AS prev_max FROM r) "
+    "SELECT symbol, CAST(count(*) AS BIGINT) AS rows, "
+    "CAST(count(*) FILTER (WHERE date IS NULL OR date < prev_max) AS BIGINT) AS breaks, "
+    "count(*) FILTER (WHERE date IS NULL OR date < prev_max) = 0 AS monotonic FROM m GROUP BY symbol"
+)
+
+PRICE_RANGES_SQL = f"{_LAB} " + " UNION ALL ".join(
+    f"SELECT symbol, '{c}' AS column_name, min({c}) AS min_value, max({c}) AS max_value "
+    "FROM labeled GROUP BY symbol"
+    for c in PRICE_COLUMNS
+)
+
+_HIGH_BAD = "high < greatest(open, low, close)"
+_LOW_BAD = "low > least(open, high, close)"
+OHLC_INTEGRITY_SQL = (
+    f"{_LAB} SELECT symbol, CAST(count(*) FILTER (WHERE {_HIGH_BAD}) AS BIGINT) AS high_violations, "
+    f"CAST(count(*) FILTER (WHERE {_LOW_BAD}) AS BIGINT) AS low_violations, "
+    f"count(*) FILTER (WHERE {_HIGH_BAD}) = 0 AND count(*) FILTER (WHERE {_LOW_BAD}) = 0 AS valid FROM labeled GROUP BY symbol"
+)
+
+_VOLUME_SQL = (
+    "min(volume) AS min_volume, max(volume) AS max_volume, avg(volume) AS mean_volume, "
+    "CAST(count(*) FILTER (WHERE volume = 0) AS BIGINT) AS zero_volume_days"
+)
+VOLUME_STATS_SQL = f"{_LAB} SELECT symbol, {_VOLUME_SQL} FROM labeled GROUP BY symbol"
+
+
+def _return_sql(prefix: str) -> str:
+    pos = "count(*) FILTER (WHERE daily_return = CAST('Infinity' AS DOUBLE)) > 0"
+    neg = "count(*) FILTER (WHERE daily_return = CAST('-Infinity' AS DOUBLE)) > 0"
+    fin = "CASE WHEN isfinite(daily_return) THEN daily_return END"
+    return (
+        f"CASE WHEN {pos} AND {neg} THEN NULL WHEN {pos} THEN CAST('Infinity' AS DOUBLE) "
+        f"WHEN {neg} THEN CAST('-Infinity' AS DOUBLE) ELSE avg({fin}) END AS {prefix}mean, "
+        f"CASE WHEN {pos} OR {neg} THEN NULL ELSE stddev_samp({fin}) END AS {prefix}std, "
+        f"min(daily_return) AS {prefix}min, max(daily_return) AS {prefix}max"
+    )
+
+
+RETURN_STATS_SQL = (
+    f"{_LAB}, s AS (SELECT symbol, {_return_sql('r_')} FROM labeled GROUP BY symbol) "
+    "SELECT symbol, r_mean AS mean_return, r_std AS std_return, r_min AS min_return, "
+    "r_max AS max_return FROM s"
+)
+
+LABEL_DISTRIBUTION_SQL = (
+    f"{_LAB}, c AS (SELECT symbol, count(*) AS n_rows, count(*) FILTER (WHERE target = 0) AS c0, "
+    "count(*) FILTER (WHERE target = 1) AS c1 FROM labeled GROUP BY symbol) "
+    "SELECT symbol, 0 AS target_class, CAST(c0 AS BIGINT) AS n, c0 / n_rows AS share FROM c "
+    "UNION ALL SELECT symbol, 1, CAST(c1 AS BIGINT), c1 / n_rows FROM c"
+)
+
+CLASS_BALANCE_SQL = (
+    f"{_LAB} SELECT symbol, avg(target) AS positive_share, "
+    "avg(target) >= 0.4 AND avg(target) <= 0.6 AS balanced FROM labeled GROUP BY symbol"
+)
+
+
+def _alignment_cte(positions: Sequence[int] | None) -> str:
+    e = f"({q.sql_div('_next_close', 'close')} - 1)"
+    a = "next_day_return"
+    aligned = (
+        f"CASE WHEN {e} IS NULL OR {a} IS NULL THEN false "
+        f"WHEN isfinite({e}) AND isfinite({a}) THEN abs({e} - {a}) <= 1e-8 + 1e-5 * abs({a}) "
+        f"ELSE {e} = {a} END"
+    )
+    at = "true" if positions is None else f"_pos IN ({', '.join(str(p) for p in positions)})"
+    return (
+        "al1 AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date) - 1 AS _pos, "
+        "lead(close) OVER (PARTITION BY symbol ORDER BY date) AS _next_close, "
+        "lead(date) OVER (PARTITION BY symbol ORDER BY date) IS NOT NULL AS _has_next_row FROM labeled), "
+        f"al AS (SELECT *, ({at}) AND _has_next_row AS _checked, "
+        f"({at}) AND _has_next_row AND NOT ({aligned}) AS _misaligned FROM al1)"
+    )
+
+
+LABEL_ALIGNMENT_SQL = (
+    f"{_LAB}, {_alignment_cte(DEFAULT_POSITIONS)} SELECT symbol, "
+    "CAST(count(*) FILTER (WHERE _checked) AS INTEGER) AS checked, CAST(count(*) FILTER (WHERE _misaligned) AS INTEGER) AS misaligned "
+    "FROM al GROUP BY symbol"
+)
+
+FRESHNESS_SQL = (
+    f"{_LAB} SELECT symbol, max(date) AS latest_date, "
+    f"CAST({DEFAULT_AS_OF_SQL} - max(date) AS INTEGER) AS days_old, "
+    f"{DEFAULT_AS_OF_SQL} - max(date) <= 7 AS fresh FROM labeled GROUP BY symbol"
+)
+
+HEAD_TAIL_SQL = (
+    f"{_LAB}, r AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date) AS _h, "
+    "row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS _t FROM labeled) "
+    f"SELECT 'head' AS \"end\", CAST(_h AS INTEGER) AS rank, {', '.join(_LABELED_COLUMNS)} FROM r WHERE _h <= 3 "
+    f"UNION ALL SELECT 'tail', CAST(_t AS INTEGER), {', '.join(_LABELED_COLUMNS)} FROM r WHERE _t <= 3"
+)
+
+_NULL_CELLS = " + ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c in _LABELED_COLUMNS)
+QUALITY_REPORT_SQL = (
+    f"{_LAB}, {_alignment_cte(DEFAULT_POSITIONS)}, agg AS (SELECT symbol, count(*) AS n_rows, "
+    f"min(date) AS first_date, max(date) AS last_date, {_NULL_CELLS} AS null_cells, "
+    f"count(*) FILTER (WHERE {_HIGH_BAD}) AS high_violations, count(*) FILTER (WHERE {_LOW_BAD}) AS low_violations, {_VOLUME_SQL}, "
+    f"{_return_sql('return_')}, count(*) FILTER (WHERE target = 0) AS class_0, count(*) FILTER (WHERE target = 1) AS class_1, "
+    "count(*) FILTER (WHERE _checked) AS checked, count(*) FILTER (WHERE _misaligned) AS misaligned FROM al GROUP BY symbol) "
+    "SELECT symbol, CAST(n_rows AS BIGINT) AS rows, first_date, last_date, "
+    "CAST(last_date - first_date AS INTEGER) AS span_days, CAST(null_cells AS BIGINT) AS null_cells, "
+    "CAST(high_violations AS BIGINT) AS high_violations, CAST(low_violations AS BIGINT) AS low_violations, "
+    "high_violations = 0 AND low_violations = 0 AS ohlc_valid, min_volume, max_volume, mean_volume, "
+    "zero_volume_days, return_mean, return_std, return_min, return_max, CAST(class_0 AS BIGINT) AS class_0, "
+    "CAST(class_1 AS BIGINT) AS class_1, class_1 / n_rows AS positive_share, "
+    "class_1 / n_rows >= 0.4 AND class_1 / n_rows <= 0.6 AS balanced, CAST(checked AS INTEGER) AS checked, "
+    f"CAST(misaligned AS INTEGER) AS misaligned, CAST({DEFAULT_AS_OF_SQL} - last_date AS INTEGER) AS days_old, "
+    f"{DEFAULT_AS_OF_SQL} - last_date <= 7 AS fresh FROM agg"
+)

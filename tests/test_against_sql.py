@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from barwise.operators import cleaning, features, labels
-from barwise.plans import bars
+from barwise.operators import cleaning, features, labels, quality
+from barwise.plans import bars, reports
 from conftest import assert_same_rows
 
 CASES = [
@@ -22,6 +22,19 @@ CASES = [
     ("negative_values", bars.negative_values, cleaning.NEGATIVE_VALUES_SQL),
     ("quarantined_rows", bars.quarantined_rows, cleaning.QUARANTINED_ROWS_SQL),
     ("symbol_variants", bars.symbol_variants, cleaning.SYMBOL_VARIANTS_SQL),
+    ("dataset_overview", reports.dataset_overview, quality.DATASET_OVERVIEW_SQL),
+    ("missing_values", reports.missing_values, quality.MISSING_VALUES_SQL),
+    ("date_monotonicity", reports.date_monotonicity, quality.DATE_MONOTONICITY_SQL),
+    ("price_ranges", reports.price_ranges, quality.PRICE_RANGES_SQL),
+    ("ohlc_integrity", reports.ohlc_integrity, quality.OHLC_INTEGRITY_SQL),
+    ("volume_stats", reports.volume_stats, quality.VOLUME_STATS_SQL),
+    ("return_stats", reports.return_stats, quality.RETURN_STATS_SQL),
+    ("label_distribution", reports.label_distribution, quality.LABEL_DISTRIBUTION_SQL),
+    ("class_balance", reports.class_balance, quality.CLASS_BALANCE_SQL),
+    ("label_alignment", reports.label_alignment, quality.LABEL_ALIGNMENT_SQL),
+    ("freshness", reports.freshness, quality.FRESHNESS_SQL),
+    ("head_tail", reports.head_tail, quality.HEAD_TAIL_SQL),
+    ("quality_report", reports.quality_report, quality.QUALITY_REPORT_SQL),
 ]
 
 
