@@ -118,27 +118,30 @@ DEFAULT_SETTINGS = FeatureSettings()
 
 
 def feature_columns(
-    settings: FeatureSettings, key: str = "symbol", order: str = "date"
+    settings: FeatureSettings, key: str = "symbol", order: str = "date", prefix: str = ""
 ) -> tuple[dict[str, Column], dict[str, Column]]:
-    """Feature expressions in two layers: window results, then ratios built on them."""
+    """Feature expressions in two layers: window results, then ratios built on them.
+
+    Output names carry ``prefix``, so several settings can share one DataFrame.
+    """
     w = series_window(key, order)
     price = F.col(settings.price_col)
     first: dict[str, Column] = {}
     second: dict[str, Column] = {}
     for k in settings.lags:
-        first[f"return_lag_{k}"] = F.lag("daily_return", k).over(w)
+        first[f"{prefix}return_lag_{k}"] = F.lag("daily_return", k).over(w)
     for n in settings.ma_windows:
-        first[f"ma_{n}"] = rolling(F.avg, price, n, w)
-        second[f"price_to_ma_{n}"] = safe_div(price, F.col(f"ma_{n}")) - F.lit(1.0)
+        first[f"{prefix}ma_{n}"] = rolling(F.avg, price, n, w)
+        second[f"{prefix}price_to_ma_{n}"] = safe_div(price, F.col(f"{prefix}ma_{n}")) - F.lit(1.0)
     for n in settings.volatility_windows:
-        first[f"volatility_{n}"] = rolling(F.stddev_samp, "daily_return", n, w)
+        first[f"{prefix}volatility_{n}"] = rolling(F.stddev_samp, "daily_return", n, w)
     for n in settings.volume_windows:
-        first[f"volume_ma_{n}"] = rolling(F.avg, "volume", n, w)
-        second[f"volume_ratio_{n}"] = safe_div(F.col("volume"), F.col(f"volume_ma_{n}"))
+        first[f"{prefix}volume_ma_{n}"] = rolling(F.avg, "volume", n, w)
+        second[f"{prefix}volume_ratio_{n}"] = safe_div(F.col("volume"), F.col(f"{prefix}volume_ma_{n}"))
     if settings.price_features:
         spread = F.col("high") - F.col("low")
-        first["high_low_spread"] = safe_div(spread, F.col("close"))
-        first["close_position_in_range"] = F.when(
+        first[f"{prefix}high_low_spread"] = safe_div(spread, F.col("close"))
+        first[f"{prefix}close_position_in_range"] = F.when(
             spread > 0, safe_div(F.col("close") - F.col("low"), spread)
         ).otherwise(F.lit(0.5))
     return first, second
@@ -418,3 +421,65 @@ ROW_ACCOUNTING_SQL = (
     "SELECT NULL, CAST(sum(input_rows) AS BIGINT), CAST(sum(output_rows) AS BIGINT), "
     f"CAST(sum(input_rows - output_rows) AS BIGINT), CAST({len(_DEFAULT_NAMES)} AS INTEGER) FROM per"
 )
+
+
+# --- Several settings at once -----------------------------------------------
+
+
+def features_long_by_settings(
+    clean: DataFrame,
+    settings_list: list[FeatureSettings],
+    key: str = "symbol",
+    order: str = "date",
+) -> DataFrame:
+    """Long feature rows ``(config_id, symbol, date, feature, value)`` for several settings.
+
+    Every settings row's features are computed in the same window pass over
+    the labeled bars (identical window expressions are computed once). A
+    row is kept for a settings row when all labeled columns and all of that
+    row's features are present, exactly as ``generate_features`` would keep
+    it; kept rows are emitted in long form in one ``explode``.
+    """
+    labeled = add_labels(clean, key, order)
+    base = [c for c in labeled.columns if c != HAS_NEXT]
+    exprs: dict[str, Column] = {}
+    ratios: dict[str, Column] = {}
+    for s in settings_list:
+        s.validate()
+        first, second = feature_columns(s, key, order, prefix=f"_c{s.config_id}__")
+        exprs.update(first)
+        ratios.update(second)
+    wide = labeled.withColumns(exprs).withColumns(ratios).where(F.col(HAS_NEXT))
+    base_complete = F.lit(True)
+    for c in base:
+        base_complete = base_complete & F.col(c).isNotNull()
+    entries = []
+    for s in settings_list:
+        prefix = f"_c{s.config_id}__"
+        names = s.feature_names()
+        complete = base_complete
+        for n in names:
+            complete = complete & F.col(prefix + n).isNotNull()
+        cells = F.array(
+            *[
+                F.struct(
+                    F.lit(s.config_id).cast("bigint").alias("config_id"),
+                    F.lit(n).alias("feature"),
+                    F.col(prefix + n).alias("value"),
+                )
+                for n in names
+            ]
+        )
+        entries.append(F.when(complete, cells).otherwise(F.array().cast(cells_type())))
+    exploded = wide.select(key, order, F.explode(F.concat(*entries)).alias("_cell"))
+    return exploded.select(
+        F.col("_cell.config_id").alias("config_id"),
+        key,
+        order,
+        F.col("_cell.feature").alias("feature"),
+        F.col("_cell.value").alias("value"),
+    )
+
+
+def cells_type() -> str:
+    return "array<struct<config_id:bigint,feature:string,value:double>>"
