@@ -37,16 +37,53 @@ def per_day_last_values(norm: DataFrame, key: str = "symbol", order: str = "date
     return usable_rows(norm).groupBy(key, order).agg(*latest)
 
 
+def fill_forward(per_day: DataFrame, key: str = "symbol", order: str = "date") -> DataFrame:
+    """Each missing value takes the latest earlier value of its column, per symbol."""
+    values = value_columns(per_day)
+    upto = series_window(key, order).rowsBetween(Window.unboundedPreceding, 0)
+    return per_day.select(
+        key, order, *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in values]
+    )
+
+
 def clean_bars(norm: DataFrame, key: str = "symbol", order: str = "date") -> DataFrame:
     """One bar per (symbol, date), forward filled, last delivery kept.
 
     ``norm`` is a normalized feed (see ``sources.tables.normalize_feed``).
     """
+    return fill_forward(per_day_last_values(norm, key, order), key, order)
+
+
+def per_day_state(norm: DataFrame, key: str = "symbol", order: str = "date") -> DataFrame:
+    """Mergeable per-day state: per column, the latest non-missing value and its ``seq``.
+
+    Two states (for example, before and after new deliveries) combine with
+    ``merge_day_states``; filling the combined state forward gives exactly the
+    clean bars of all deliveries together, in any merge order.
+    """
     values = value_columns(norm)
-    upto = series_window(key, order).rowsBetween(Window.unboundedPreceding, 0)
-    return per_day_last_values(norm, key, order).select(
-        key, order, *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in values]
-    )
+    aggs = []
+    for c in values:
+        seq_if_value = F.when(F.col(c).isNotNull(), F.col("seq"))
+        aggs += [F.max_by(c, seq_if_value).alias(c), F.max(seq_if_value).alias(f"{c}__seq")]
+    return usable_rows(norm).groupBy(key, order).agg(*aggs)
+
+
+def merge_day_states(*states: DataFrame, key: str = "symbol", order: str = "date") -> DataFrame:
+    """Combine per-day states: per column, the value with the highest ``seq`` wins."""
+    union = states[0]
+    for s in states[1:]:
+        union = union.unionByName(s)
+    values = [c for c in union.columns if f"{c}__seq" in union.columns]
+    aggs = []
+    for c in values:
+        aggs += [F.max_by(c, f"{c}__seq").alias(c), F.max(f"{c}__seq").alias(f"{c}__seq")]
+    return union.groupBy(key, order).agg(*aggs)
+
+
+def clean_from_state(state: DataFrame, key: str = "symbol", order: str = "date") -> DataFrame:
+    values = [c for c in state.columns if f"{c}__seq" in state.columns]
+    return fill_forward(state.select(key, order, *values), key, order)
 
 
 def normalize_dates_report(norm: DataFrame) -> DataFrame:

@@ -61,6 +61,11 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def committed_tokens(spark: SparkSession, table_dir: str) -> list[str]:
     """Committed version tokens of a table folder, oldest first."""
     p, fs = _fs(spark, f"{table_dir}/{COMMITS}")
