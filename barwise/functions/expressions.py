@@ -24,8 +24,9 @@ INF = float("inf")
 # A valid bar date is written as YYYY-MM-DD at the start of the (trimmed) text.
 DATE_PREFIX_PATTERN = r"^\d{4}-\d{2}-\d{2}"
 DATE_FORMAT = "yyyy-MM-dd"
-# Leading or trailing white space (spaces, tabs, line breaks).
-EDGE_SPACE_PATTERN = r"^\s+|\s+$"
+# White space trimmed from symbols and date texts: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def col(c: str | Column) -> Column:
@@ -60,8 +61,8 @@ def safe_div(num: str | Column, den: str | Column) -> Column:
 
 
 def trim_space(c: str | Column) -> Column:
-    """Strip surrounding white space, tabs included (``trim`` only strips blanks)."""
-    return F.regexp_replace(col(c), EDGE_SPACE_PATTERN, "")
+    """Strip surrounding white space, tabs included (plain ``trim`` only strips blanks)."""
+    return F.trim(col(c), F.lit(WHITE_SPACE))
 
 
 def normalize_symbol(c: str | Column) -> Column:
@@ -77,10 +78,7 @@ def parse_bar_date(c: str | Column) -> Column:
     Text that does not start with a valid YYYY-MM-DD date gives NULL.
     """
     t = trim_space(col(c).cast("string"))
-    return F.when(
-        t.rlike(DATE_PREFIX_PATTERN),
-        F.try_to_date(F.substring(t, 1, 10), DATE_FORMAT),
-    )
+    return F.when(t.rlike(DATE_PREFIX_PATTERN), F.substring(t, 1, 10).try_cast("date"))
 
 
 def utc_date(ts: str | Column) -> Column:

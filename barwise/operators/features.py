@@ -215,6 +215,14 @@ def latest_feature_snapshot(
     return all_rows.where(~F.col(HAS_NEXT) & complete).select(key, order, *names)
 
 
+POSITION = "position"
+
+
+def with_position(df: DataFrame, key: str = "symbol", order: str = "date") -> DataFrame:
+    """Adds the 1-based row number per symbol in date order (shares the feature windows' sort)."""
+    return df.withColumn(POSITION, F.row_number().over(series_window(key, order)))
+
+
 def warmup_audit(
     clean: DataFrame,
     settings: FeatureSettings = DEFAULT_SETTINGS,
@@ -228,12 +236,27 @@ def warmup_audit(
     leakage. ``adj_close`` is audited as well, as that check treats it as a
     feature.
     """
+    labeled = keep_labeled(feature_matrix_all(clean, settings, key, order))
+    return warmup_audit_of(labeled, settings, key, order)
+
+
+def warmup_audit_of(
+    labeled: DataFrame,
+    settings: FeatureSettings = DEFAULT_SETTINGS,
+    key: str = "symbol",
+    order: str = "date",
+) -> DataFrame:
+    """The warm-up audit over labeled bars that already carry their features.
+
+    When ``labeled`` has a ``position`` column (1-based row number per symbol
+    in date order, as ``with_position`` adds), the audit is a single
+    aggregate; otherwise the position is computed with a window first.
+    """
     names = settings.feature_names()
-    audited = [*names, "adj_close"] if "adj_close" in clean.columns else names
+    audited = [*names, "adj_close"] if "adj_close" in labeled.columns else names
     expected = {**settings.expected_warmup(), "adj_close": 0}
     head = settings.max_window - 1
-    labeled = keep_labeled(feature_matrix_all(clean, settings, key, order))
-    pos = F.row_number().over(series_window(key, order))
+    pos = F.col(POSITION) if POSITION in labeled.columns else F.row_number().over(series_window(key, order))
     ranked = labeled.select(key, *audited, pos.alias("_pos"))
     aggs = [F.count("*").alias("_rows")]
     for n in audited:
@@ -263,10 +286,17 @@ def row_accounting(
     order: str = "date",
 ) -> DataFrame:
     """Per symbol, and in total (symbol NULL): labeled input rows, complete rows kept, rows dropped."""
-    labeled = keep_labeled(feature_matrix_all(clean, settings, key, order))
+    return row_accounting_of(keep_labeled(feature_matrix_all(clean, settings, key, order)), settings, key)
+
+
+def row_accounting_of(
+    labeled: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS, key: str = "symbol"
+) -> DataFrame:
+    """Row accounting over labeled bars that already carry their features."""
     complete = F.lit(True)
     for c in labeled.columns:
-        complete = complete & F.col(c).isNotNull()
+        if c != POSITION:
+            complete = complete & F.col(c).isNotNull()
     n_features = len(settings.feature_names())
     return (
         labeled.select(key, complete.alias("_complete"))

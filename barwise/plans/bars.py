@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from barwise.operators import cleaning, features, labels
 from barwise.operators.features import DEFAULT_SETTINGS, FeatureSettings
+from barwise.operators.labels import keep_labeled
 from barwise.plans.common import as_date, clean, default_as_of, feed, labeled
 from barwise.sources import storage
 from barwise.sources.tables import normalize_feed, read_table
@@ -41,28 +42,30 @@ def generate_features(
 ) -> DataFrame:
     """Write the model-ready feature matrix and its audits; return the matrix as written.
 
-    The matrix, the warm-up audit, the row accounting and the feature names
-    are committed together as one version of ``out_dir`` (a new folder under
-    the shared folder when not given). The returned DataFrame reads the
-    committed matrix, so later use does not recompute the windows.
+    The windows run once: labeled bars with all features, before incomplete
+    rows are dropped, are written first, and the matrix, the warm-up audit
+    and the row accounting are all read from that table. Everything,
+    including the ordered feature names, is committed together as one
+    version of ``out_dir`` (a new folder under the shared folder by default).
     """
     cleaned = clean(spark, tables_dir)
-    matrix = features.generate_features(cleaned, settings)
+    target = out_dir or storage.job_dir(spark, "generate_features")
+    token, version = storage.begin_version(target)
+    storage.write_parquet(
+        features.with_position(keep_labeled(features.feature_matrix_all(cleaned, settings))),
+        f"{version}/labeled_with_features",
+        ["symbol", "date"],
+    )
+    full = spark.read.parquet(f"{version}/labeled_with_features")
     names = spark.createDataFrame(
         [(i + 1, n) for i, n in enumerate(settings.feature_names())], "position int, feature string"
     )
-    target = out_dir or storage.job_dir(spark, "generate_features")
-    version = storage.replace_table(
-        spark,
-        {
-            "features": matrix,
-            "warmup_audit": features.warmup_audit(cleaned, settings),
-            "row_accounting": features.row_accounting(cleaned, settings),
-            "feature_names": names,
-        },
-        target,
-        sort_within=None,
-    )
+    matrix = features.complete_rows(full.drop(features.POSITION))
+    storage.write_parquet(matrix, f"{version}/features", ["symbol", "date"])
+    storage.write_parquet(features.warmup_audit_of(full, settings), f"{version}/warmup_audit")
+    storage.write_parquet(features.row_accounting_of(full, settings), f"{version}/row_accounting")
+    storage.write_parquet(names, f"{version}/feature_names")
+    storage.commit_version(spark, target, token)
     return spark.read.parquet(f"{version}/features")
 
 

@@ -90,3 +90,16 @@ def test_infer_column_types(spark):
         (1, "a", "int"), (2, "b", "bigint"), (3, "c", "double"), (4, "d", "date"),
         (5, "e", "string"), (6, "f", "string"), (7, "g", "double"),
     ]
+
+
+def test_generate_features_writes_audits(spark, sf001):
+    from barwise.operators import features
+    from barwise.plans import bars
+
+    out = tempfile.mkdtemp(prefix="features-")
+    matrix = bars.generate_features(spark, sf001, out_dir=out)
+    assert_same_rows(matrix, sf001, features.GENERATE_FEATURES_SQL)
+    assert_same_rows(storage.read_current(spark, out, "warmup_audit"), sf001, features.WARMUP_AUDIT_SQL)
+    assert_same_rows(storage.read_current(spark, out, "row_accounting"), sf001, features.ROW_ACCOUNTING_SQL)
+    names = [r.feature for r in storage.read_current(spark, out, "feature_names").orderBy("position").collect()]
+    assert names == features.DEFAULT_SETTINGS.feature_names()
