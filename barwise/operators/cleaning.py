@@ -86,6 +86,23 @@ def clean_from_state(state: DataFrame, key: str = "symbol", order: str = "date")
     return fill_forward(state.select(key, order, *values), key, order)
 
 
+def sort_bars(df: DataFrame, key: str = "symbol", order: str = "date") -> DataFrame:
+    """Bars in (symbol, date, seq) order for output; jobs order inside their windows instead."""
+    cols = [c for c in (key, order, "seq") if c in df.columns]
+    return df.orderBy(*cols)
+
+
+def dedupe_keep_last(norm: DataFrame, key: str = "symbol", order: str = "date") -> DataFrame:
+    """Per (symbol, date), the delivery with the highest ``seq``, values as delivered (no filling)."""
+    others = [c for c in norm.columns if c not in (key, order)]
+    return (
+        usable_rows(norm)
+        .groupBy(key, order)
+        .agg(F.max_by(F.struct(*others), F.col("seq")).alias("_last"))
+        .select(key, order, "_last.*")
+    )
+
+
 def normalize_dates_report(norm: DataFrame) -> DataFrame:
     """Every delivered row: its stored date text, the parsed date and whether it parsed."""
     return norm.select(

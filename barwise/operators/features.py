@@ -190,6 +190,13 @@ def generate_features(
     return complete_rows(keep_labeled(feature_matrix_all(clean, settings, key, order)))
 
 
+def select_features(
+    matrix: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS, key: str = "symbol", order: str = "date"
+) -> DataFrame:
+    """The model inputs of a feature matrix: keys and features, in feature order, no labels."""
+    return matrix.select(key, order, *settings.feature_names())
+
+
 def features_of_labeled(
     labeled: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

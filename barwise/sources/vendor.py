@@ -29,6 +29,31 @@ def standard_name(vendor_name: str) -> str:
     return vendor_name.lower().replace(" ", "_")
 
 
+def standardize_columns(df: DataFrame) -> DataFrame:
+    """Rename every column to its standard name (lower case, spaces to ``_``)."""
+    return df.toDF(*[standard_name(c) for c in df.columns])
+
+
+def conform_schema(df: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """A flat vendor frame as raw bars: the required columns in order, ``adj_close`` if present.
+
+    Column names are standardized first. Fails when a required column is
+    missing. Other columns are dropped unless named in ``carried``. Dates are
+    parsed to the written calendar date; prices and volume become doubles
+    with NaN as NULL.
+    """
+    std = standardize_columns(df)
+    missing = [c for c in REQUIRED_FIELDS if c not in std.columns]
+    if missing:
+        raise ValueError(f"bars lack required columns: {', '.join(missing)}")
+    values = [c for c in KEPT_FIELDS if c in std.columns and c != "date"]
+    return std.select(
+        *[F.col(c) for c in carried],
+        parse_bar_date("date").alias("date"),
+        *[nan_to_null(c).alias(c) for c in values],
+    )
+
+
 def quote_fields(frames: DataFrame) -> list[str]:
     quotes = frames.schema[QUOTES].dataType
     if not isinstance(quotes, T.ArrayType) or not isinstance(quotes.elementType, T.StructType):
