@@ -54,8 +54,11 @@ def finite_or_null(c: str | Column) -> Column:
 
 
 def safe_div(num: str | Column, den: str | Column) -> Column:
-    """Division with the bar-data conventions: x/0 is signed infinity, 0/0 is NULL."""
-    n, d = col(num), col(den)
+    """Division with the bar-data conventions: x/0 is signed infinity, 0/0 is NULL.
+
+    NaN operands count as missing (Spark would order NaN above every number).
+    """
+    n, d = nan_to_null(col(num)), nan_to_null(col(den))
     by_zero = F.when(n > 0, F.lit(INF)).when(n < 0, F.lit(-INF))
     return F.when(d == 0, by_zero).otherwise(nan_to_null(F.try_divide(n, d)))
 
