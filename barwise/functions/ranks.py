@@ -32,10 +32,13 @@ def exact_quantile_edges(
     value: str,
     fractions: Sequence[float],
     accuracy: int = DEFAULT_ACCURACY,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Per group: ``(keys..., k, edge)`` with ``edge`` the value at rank floor(f_k * n), k from 1.
 
-    Groups with no values yield no rows. ``value`` must hold no NULLs.
+    Groups with no values yield no rows. ``value`` must hold no NULLs. With
+    ``few_groups`` (a bounded number of groups, such as one per feature) the
+    per-group brackets are broadcast, so rows are never shuffled by group.
     """
     keys = list(keys)
     slack = 2.0 / accuracy
@@ -55,7 +58,8 @@ def exact_quantile_edges(
         F.array(*[F.floor(F.lit(f) * F.col("_n")).cast("long") for f in fractions]).alias("_rank"),
     )
     v = F.col(value)
-    tagged = df.join(brackets.select(*keys, "_lo", "_hi"), keys)
+    bounds = brackets.select(*keys, "_lo", "_hi")
+    tagged = df.join(F.broadcast(bounds) if few_groups else bounds, keys)
     # Values below each low bracket, per k: count rows by how many low brackets lie above them.
     below_index = F.size(F.filter(F.col("_lo"), lambda e: e > v))
     below = (

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions import sql_text as q
 from barwise.functions.expressions import series_window
-from barwise.sources.tables import CLEAN_COLUMNS, usable_rows, value_columns
+from barwise.sources.tables import CLEAN_COLUMNS, distinct_deliveries, usable_rows, value_columns
 
 CHECKED_NEGATIVE_COLUMNS = ["open", "high", "low", "close", "volume"]
 
@@ -114,28 +114,31 @@ def forward_fill_report(norm: DataFrame, key: str = "symbol") -> DataFrame:
     """Per symbol and value column: missing cells, how many filling fills, how many stay.
 
     A missing cell is filled when an earlier row, in (date, seq) order, has
-    a value. Plan: deliveries are first collapsed (replays once), then each
-    day is scanned on its own (partition (symbol, date)) for missing cells
-    before the day's first value, and only the per-day summary is scanned per
-    symbol. No window ever holds a symbol's raw deliveries.
+    a value. Plan, with no window over raw deliveries: per (symbol, date), an
+    aggregate finds each column's first ``seq`` with a value; joining it back
+    on (symbol, date) (adaptive execution splits a hot day) marks the
+    missing cells that come before it in their day; a window over the per-day
+    summary, one row per symbol and date, then tells whether an earlier day
+    already had a value.
     """
     values = value_columns(norm)
-    rows = usable_rows(norm).groupBy(key, "date", "seq").agg(
-        *[F.first(c).alias(c) for c in values]
+    rows = distinct_deliveries(usable_rows(norm).select(key, "date", "seq", *values))
+    firsts = rows.groupBy(key, "date").agg(
+        *[F.min(F.when(F.col(c).isNotNull(), F.col("seq"))).alias(f"{c}__first") for c in values]
     )
-    in_day = Window.partitionBy(key, "date").orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    rows = rows.select(
+    marked = rows.join(firsts, [key, "date"]).select(
         key,
         "date",
         *[F.col(c).isNull().alias(f"{c}__null") for c in values],
         *[
-            (F.col(c).isNull() & (F.count(c).over(in_day) == 0)).alias(f"{c}__lead")
+            (
+                F.col(c).isNull()
+                & (F.col(f"{c}__first").isNull() | (F.col("seq") < F.col(f"{c}__first")))
+            ).alias(f"{c}__lead")
             for c in values
         ],
     )
-    days = rows.groupBy(key, "date").agg(
+    days = marked.groupBy(key, "date").agg(
         *[F.count_if(f"{c}__null").alias(f"{c}__nulls") for c in values],
         *[F.count_if(f"{c}__lead").alias(f"{c}__lead") for c in values],
         *[(F.count_if(~F.col(f"{c}__null")) > 0).alias(f"{c}__has") for c in values],
