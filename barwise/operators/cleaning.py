@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions import sql_text as q
-from barwise.functions.expressions import series_window
+from barwise.functions.expressions import series_window, trim_space
 from barwise.sources.tables import CLEAN_COLUMNS, distinct_deliveries, usable_rows, value_columns
 
 CHECKED_NEGATIVE_COLUMNS = ["open", "high", "low", "close", "volume"]
@@ -221,7 +221,8 @@ def symbol_variants(norm: DataFrame) -> DataFrame:
     spellings = (
         norm.where(F.col("raw_symbol").isNotNull())
         .groupBy("raw_symbol")
-        .agg(F.first("symbol").alias("symbol"), F.count("*").alias("rows"))
+        .agg(F.count("*").alias("rows"))
+        .withColumn("symbol", F.upper(trim_space("raw_symbol")))
     )
     return spellings.select(
         "raw_symbol",
@@ -307,7 +308,7 @@ QUARANTINED_ROWS_SQL = (
 )
 
 SYMBOL_VARIANTS_SQL = (
-    f"WITH {FEED_CTE}, s AS (SELECT raw_symbol, any_value(symbol) AS symbol, count(*) AS rows "
+    f"WITH {FEED_CTE}, s AS (SELECT raw_symbol, upper({q.sql_trim('raw_symbol')}) AS symbol, count(*) AS rows "
     "FROM feed WHERE raw_symbol IS NOT NULL GROUP BY raw_symbol) "
     "SELECT raw_symbol, symbol, CAST(rows AS BIGINT) AS rows, "
     "CAST(count(*) OVER (PARTITION BY symbol) AS BIGINT) AS variants FROM s"

@@ -75,24 +75,23 @@ def date_monotonicity(norm: DataFrame, key: str = "symbol") -> DataFrame:
     task: a row dated ``d`` breaks exactly when its ``seq`` exceeds the
     smallest ``seq`` among rows dated after ``d``. That threshold is a
     suffix minimum over the per-day table (one row per symbol and date), which
-    is then joined back on (symbol, date).
+    is then joined back on (symbol, date); adaptive execution splits a hot
+    day in that join.
     """
-    rows = norm.where(F.col(key).isNotNull()).groupBy(key, "seq").agg(F.first("date").alias("date"))
-    dated = rows.where(F.col("date").isNotNull())
+    rows = norm.where(F.col(key).isNotNull()).select(key, "date", "seq").distinct()
     later = series_window(key, "date").rowsBetween(1, Window.unboundedFollowing)
     thresholds = (
-        dated.groupBy(key, "date")
+        rows.where(F.col("date").isNotNull())
+        .groupBy(key, "date")
         .agg(F.min("seq").alias("_min_seq"))
         .select(key, "date", F.min("_min_seq").over(later).alias("_later_min_seq"))
     )
-    flagged = dated.join(thresholds, [key, "date"], "inner").select(
-        key, F.coalesce(F.col("seq") > F.col("_later_min_seq"), F.lit(False)).alias("_break")
-    )
-    undated = rows.where(F.col("date").isNull()).select(key, F.lit(True).alias("_break"))
+    # A missing date never matches a threshold row and always breaks order.
+    broken = F.col("date").isNull() | F.coalesce(F.col("seq") > F.col("_later_min_seq"), F.lit(False))
     return (
-        flagged.unionByName(undated)
+        rows.join(thresholds, [key, "date"], "left")
         .groupBy(key)
-        .agg(F.count("*").alias("rows"), F.count_if("_break").alias("breaks"))
+        .agg(F.count("*").alias("rows"), F.count_if(broken).alias("breaks"))
         .withColumn("monotonic", F.col("breaks") == 0)
     )
 
