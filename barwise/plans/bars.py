@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.operators import cleaning, features, labels
+from barwise.operators.cleaning import FEED_CTE
 from barwise.operators.features import DEFAULT_SETTINGS, FeatureSettings
 from barwise.operators.labels import keep_labeled
 from barwise.plans.common import as_date, clean, default_as_of, feed, labeled
@@ -149,7 +150,7 @@ def load_bars(
     start = as_date(start) or as_of - dt.timedelta(days=730)
     end = as_date(end) or as_of
     norm = normalize_feed(read_table(spark, tables_dir, "bar_feed"))
-    cond = (F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end))
+    cond = F.col("symbol").isNotNull() & (F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end))
     if symbols is not None:
         wanted = [s.strip().upper() for s in symbols if s is not None and s.strip()]
         cond = cond & F.col("symbol").isin(*wanted)
@@ -159,3 +160,13 @@ def load_bars(
     if out.isEmpty():
         raise ValueError(f"no bars for {symbols} in [{start}, {end})")
     return out
+
+
+# --- SQL restatement (DuckDB) ----------------------------------------------
+
+LOAD_BARS_SQL = (
+    f"WITH {FEED_CTE}, usable AS (SELECT * FROM feed WHERE symbol IS NOT NULL AND date IS NOT NULL), "
+    "a AS (SELECT max(date) + 1 AS as_of FROM usable) "
+    "SELECT symbol, seq, date, open, high, low, close, volume, adj_close FROM usable, a "
+    "WHERE date >= a.as_of - 730 AND date < a.as_of"
+)

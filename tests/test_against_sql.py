@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from barwise.operators import cleaning, features, labels, quality
 from barwise.plans import bars, reports
@@ -22,6 +25,7 @@ CASES = [
     ("negative_values", bars.negative_values, cleaning.NEGATIVE_VALUES_SQL),
     ("quarantined_rows", bars.quarantined_rows, cleaning.QUARANTINED_ROWS_SQL),
     ("symbol_variants", bars.symbol_variants, cleaning.SYMBOL_VARIANTS_SQL),
+    ("load_bars", bars.load_bars, bars.LOAD_BARS_SQL),
     ("dataset_overview", reports.dataset_overview, quality.DATASET_OVERVIEW_SQL),
     ("missing_values", reports.missing_values, quality.MISSING_VALUES_SQL),
     ("date_monotonicity", reports.date_monotonicity, quality.DATE_MONOTONICITY_SQL),
@@ -49,3 +53,12 @@ def test_job_matches_sql(spark, request, which, name, job, sql):
 def test_generate_features_matches_sql(spark, sf001):
     n = assert_same_rows(bars.generate_features(spark, sf001), sf001, features.GENERATE_FEATURES_SQL)
     assert n > 0
+
+
+def test_load_bars_symbols_and_range(spark, sf001):
+    some = bars.load_bars(spark, sf001, symbols=[" qvx\t"], start="2025-01-01", end="2025-02-01")
+    got = some.select("symbol").distinct().collect()
+    assert [r.symbol for r in got] == ["QVX"]
+    assert some.where((F.col("date") < dt.date(2025, 1, 1)) | (F.col("date") >= dt.date(2025, 2, 1))).isEmpty()
+    with pytest.raises(ValueError, match="no bars"):
+        bars.load_bars(spark, sf001, symbols=["NOPE"])
