@@ -8,7 +8,6 @@ tables also write them (see ``sources.storage``).
 from __future__ import annotations
 
 import datetime as dt
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +21,6 @@ from barwise.plans.common import as_date, clean, default_as_of, feed, labeled
 from barwise.sources import storage
 from barwise.sources.tables import normalize_feed, read_table
 
-log = logging.getLogger(__name__)
-
 
 def clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One bar per symbol and date: dates parsed, gaps filled forward, last delivery kept."""

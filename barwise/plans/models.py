@@ -9,7 +9,6 @@ training makes several passes over it.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,6 @@ from barwise.plans.monitoring import model_for_role
 from barwise.sources import storage
 from barwise.sources.tables import read_table
 
-log = logging.getLogger(__name__)
 
 HOLDOUT_FRACTION = 0.2
 WALK_FORWARD_PERIODS = 4
@@ -70,7 +68,7 @@ def train_direction_model(
     holdout_fraction: float = HOLDOUT_FRACTION,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Train on the earlier bars, hold out the latest ``holdout_fraction`` of dates.
+    """Train on the earlier bars; hold out the latest bars, about ``holdout_fraction`` of the rows.
 
     Saves the fitted model under ``out_dir`` and returns one metrics row for
     the training part and one for the holdout.

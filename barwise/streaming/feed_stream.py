@@ -16,7 +16,6 @@ before, so results never count a batch twice.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +25,6 @@ from pyspark.sql.streaming import StreamingQuery
 from barwise.sources import storage
 from barwise.sources.tables import normalize_feed
 
-log = logging.getLogger(__name__)
-
 
 def read_landing_stream(
     spark: SparkSession,

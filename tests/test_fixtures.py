@@ -214,3 +214,17 @@ def test_one_bar_symbol_is_reported(spark):
     guard = {r.symbol: r for r in labels.label_guard(cleaning.clean_bars(norm)).collect()}
     assert (guard["ONE"].bars, guard["ONE"].labeled_rows, guard["ONE"].passed) == (1, 0, False)
     assert guard["AAA"].passed
+
+
+def test_keep_last_sort_select_and_class_counts(spark):
+    norm = dirty(spark)
+    last = {r.date: r for r in cleaning.dedupe_keep_last(norm).collect()}
+    # The later delivery of 3 January wins and keeps its missing close (no filling here).
+    assert last[D(2024, 1, 3)].seq == 3 and last[D(2024, 1, 3)].close is None
+    ordered = [r.seq for r in cleaning.sort_bars(norm).collect()]
+    assert ordered == [1, 2, 3, 0, 4, 5]
+    labeled = labels.label_bars(cleaning.clean_bars(norm))
+    counts = labels.class_counts(labeled).first()
+    assert (counts.rows, counts.class_0, counts.class_1, counts.positive_share) == (4, 2, 2, 0.5)
+    matrix = features.generate_features(cleaning.clean_bars(ramp(spark)))
+    assert features.select_features(matrix).columns == ["symbol", "date", *features.DEFAULT_SETTINGS.feature_names()]
