@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.operators import drift, evaluation, features, sketches
+from barwise.operators import diagnostics, drift, evaluation, features, sketches
 from barwise.operators.cleaning import CLEAN_CTE, FEED_CTE
 from barwise.operators.features import DEFAULT_SETTINGS, FeatureSettings
 from barwise.operators.labels import LABELED_CTE
@@ -105,6 +105,12 @@ def feature_drift_psi(
     return drift.population_stability(spark, matrix, DEFAULT_SETTINGS.feature_names(), reference, current)
 
 
+def feature_target_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per default feature: correlation with the next-bar return and means on up and down bars."""
+    matrix = features.generate_features(clean(spark, tables_dir))
+    return diagnostics.feature_target_correlation(matrix, DEFAULT_SETTINGS.feature_names())
+
+
 def approx_return_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol: approximate 1, 5, 50, 95 and 99 percent daily-return quantiles."""
     return sketches.approx_return_quantiles(labeled(spark, tables_dir))
@@ -196,3 +202,14 @@ FEATURE_DRIFT_PSI_SQL = (
         (f"{_DEFAULT_AS_OF} - {CURRENT_DAYS}", _DEFAULT_AS_OF),
     )
 )
+
+FEATURE_TARGET_CORRELATION_SQL = (
+    f"WITH {FEED_CTE}, {CLEAN_CTE}, {LABELED_CTE}, {features.features_cte()}, "
+    "matrix AS (SELECT * FROM feat_all WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in [
+        "symbol", "date", "open", "high", "low", "close", "volume", "adj_close",
+        "daily_return", "next_day_return", "target", *_NAMES,
+    ])
+    + ") "
+    + diagnostics.feature_target_correlation_sql(_NAMES)
+)

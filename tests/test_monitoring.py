@@ -19,6 +19,7 @@ CASES = [
     ("champion_challenger_gate", monitoring.champion_challenger_gate, evaluation.CHAMPION_CHALLENGER_GATE_SQL),
     ("feature_names", monitoring.feature_names, monitoring.FEATURE_NAMES_SQL),
     ("feature_drift_psi", monitoring.feature_drift_psi, monitoring.FEATURE_DRIFT_PSI_SQL),
+    ("feature_target_correlation", monitoring.feature_target_correlation, monitoring.FEATURE_TARGET_CORRELATION_SQL),
 ]
 
 
