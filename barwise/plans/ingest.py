@@ -18,22 +18,47 @@ from barwise.operators import cleaning, labels
 from barwise.operators.cleaning import CLEAN_CTE, FEED_CTE
 from barwise.operators.labels import LABELED_CTE
 from barwise.plans.common import as_date, default_as_of, feed
-from barwise.sources import storage
-from barwise.sources.tables import usable_rows
+from barwise.sources import csv_io, storage
+from barwise.sources.tables import CLEAN_COLUMNS, usable_rows
 
 HISTORY_DAYS = 730
 SORT_KEYS = ["symbol", "date"]
 
 
-def _publish_bars(spark: SparkSession, norm: DataFrame, target: str, extra: dict[str, DataFrame]) -> str:
+CLEAN_TYPES = {c: t for c, t in csv_io.LABELED_TYPES.items() if c in CLEAN_COLUMNS}
+FORMATS = ("parquet", "csv")
+
+
+def write_bars(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write a bar table sorted within files by (symbol, date), as Parquet or headed CSV."""
+    if fmt == "csv":
+        csv_io.write_bars_csv(df, path, SORT_KEYS)
+    elif fmt == "parquet":
+        storage.write_parquet(df, path, SORT_KEYS)
+    else:
+        raise ValueError(f"format must be one of {FORMATS}")
+
+
+def read_bars(spark: SparkSession, path: str, fmt: str = "parquet", labeled: bool = False) -> DataFrame:
+    """Read back a bar table written by ``write_bars``, with its types."""
+    if fmt == "csv":
+        return csv_io.read_bars_csv(spark, path, csv_io.LABELED_TYPES if labeled else CLEAN_TYPES)
+    return spark.read.parquet(path)
+
+
+def _publish_bars(
+    spark: SparkSession, norm: DataFrame, target: str, extra: dict[str, DataFrame], fmt: str = "parquet"
+) -> str:
     """Clean, label and write both tables plus ``extra`` as one version; return its folder."""
+    if fmt not in FORMATS:
+        raise ValueError(f"format must be one of {FORMATS}")
     token, version = storage.begin_version(target)
     for name, df in extra.items():
         storage.write_parquet(df, f"{version}/{name}")
-    storage.write_parquet(cleaning.clean_bars(norm), f"{version}/clean", SORT_KEYS)
-    clean = spark.read.parquet(f"{version}/clean")
+    write_bars(cleaning.clean_bars(norm), f"{version}/clean", fmt)
+    clean = read_bars(spark, f"{version}/clean", fmt)
     with_labels = labels.add_labels(clean)
-    storage.write_parquet(labels.keep_labeled(with_labels), f"{version}/labeled", SORT_KEYS)
+    write_bars(labels.keep_labeled(with_labels), f"{version}/labeled", fmt)
     report = with_labels.groupBy("symbol").agg(
         F.count("*").alias("rows_before"), F.count_if(labels.HAS_NEXT).alias("rows_after")
     )
@@ -68,12 +93,17 @@ def daily_ingest(
     return spark.read.parquet(f"{version}/labeled")
 
 
-def bar_table_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the clean and labeled tables of the whole feed; report rows and symbols of each."""
+def bar_table_export(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Publish the clean and labeled tables of the whole feed; report rows and symbols of each.
+
+    ``fmt`` is ``parquet`` or ``csv`` (headed, empty fields for missing values).
+    """
     target = out_dir or storage.job_dir(spark, "bar_table_export")
-    version = _publish_bars(spark, feed(spark, tables_dir), target, {})
+    version = _publish_bars(spark, feed(spark, tables_dir), target, {}, fmt)
     parts = [
-        spark.read.parquet(f"{version}/{name}")
+        read_bars(spark, f"{version}/{name}", fmt, labeled=name == "labeled")
         .agg(F.count("*").alias("rows"), F.count_distinct("symbol").alias("symbols"))
         .select(F.lit(label).alias("table_name"), "rows", "symbols")
         for name, label in (("clean", "clean"), ("labeled", "labeled"))

@@ -103,3 +103,19 @@ def test_generate_features_writes_audits(spark, sf001):
     assert_same_rows(storage.read_current(spark, out, "row_accounting"), sf001, features.ROW_ACCOUNTING_SQL)
     names = [r.feature for r in storage.read_current(spark, out, "feature_names").orderBy("position").collect()]
     assert names == features.DEFAULT_SETTINGS.feature_names()
+
+
+def test_bar_table_export_csv_round_trip(spark, odd):
+    from barwise.operators import cleaning, labels
+    from barwise.plans.common import clean
+
+    out = tempfile.mkdtemp(prefix="export-")
+    counts = {r.table_name: r.rows for r in ingest.bar_table_export(spark, odd, out_dir=out, fmt="csv").collect()}
+    version = storage.current_version(spark, out)
+    back_clean = ingest.read_bars(spark, f"{version}/clean", "csv")
+    back_labeled = ingest.read_bars(spark, f"{version}/labeled", "csv", labeled=True)
+    expected_clean = clean(spark, odd)
+    expected_labeled = labels.label_bars(expected_clean)
+    assert counts == {"clean": expected_clean.count(), "labeled": expected_labeled.count()}
+    assert_same_rows(back_clean, odd, cleaning.CLEAN_BARS_SQL)
+    assert_same_rows(back_labeled, odd, labels.LABEL_BARS_SQL)
