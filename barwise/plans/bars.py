@@ -18,7 +18,7 @@ from barwise.operators.cleaning import FEED_CTE
 from barwise.operators.features import DEFAULT_SETTINGS, FeatureSettings
 from barwise.operators.labels import keep_labeled
 from barwise.plans.common import as_date, clean, default_as_of, feed, labeled
-from barwise.sources import storage
+from barwise.sources import csv_io, storage
 from barwise.sources.tables import normalize_feed, read_table
 
 
@@ -37,9 +37,13 @@ def generate_features(
     tables_dir: str,
     out_dir: str | None = None,
     settings: FeatureSettings = DEFAULT_SETTINGS,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Write the model-ready feature matrix and its audits; return the matrix as written.
 
+    The matrix is written as Parquet or, with ``fmt="csv"``, as headed CSV
+    (read back by header name with its types); audits are Parquet.
+
     The windows run once: labeled bars with all features, before incomplete
     rows are dropped, are written first, and the matrix, the warm-up audit
     and the row accounting are all read from that table. Everything,
@@ -59,11 +63,17 @@ def generate_features(
         [(i + 1, n) for i, n in enumerate(settings.feature_names())], "position int, feature string"
     )
     matrix = features.complete_rows(full.drop(features.POSITION))
-    storage.write_parquet(matrix, f"{version}/features", ["symbol", "date"])
+    if fmt == "csv":
+        csv_io.write_bars_csv(matrix, f"{version}/features", ["symbol", "date"])
+    else:
+        storage.write_parquet(matrix, f"{version}/features", ["symbol", "date"])
     storage.write_parquet(features.warmup_audit_of(full, settings), f"{version}/warmup_audit")
     storage.write_parquet(features.row_accounting_of(full, settings), f"{version}/row_accounting")
     storage.write_parquet(names, f"{version}/feature_names")
     storage.commit_version(spark, target, token)
+    if fmt == "csv":
+        types = {**csv_io.LABELED_TYPES, **{n: "double" for n in settings.feature_names()}}
+        return csv_io.read_bars_csv(spark, f"{version}/features", types)
     return spark.read.parquet(f"{version}/features")
 
 

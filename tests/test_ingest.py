@@ -119,3 +119,11 @@ def test_bar_table_export_csv_round_trip(spark, odd):
     assert counts == {"clean": expected_clean.count(), "labeled": expected_labeled.count()}
     assert_same_rows(back_clean, odd, cleaning.CLEAN_BARS_SQL)
     assert_same_rows(back_labeled, odd, labels.LABEL_BARS_SQL)
+
+
+def test_generate_features_as_csv(spark, odd):
+    from barwise.operators import features
+    from barwise.plans import bars
+
+    out = tempfile.mkdtemp(prefix="features-")
+    assert_same_rows(bars.generate_features(spark, odd, out_dir=out, fmt="csv"), odd, features.GENERATE_FEATURES_SQL)
