@@ -38,8 +38,11 @@ def null_double() -> Column:
 
 
 def nan_to_null(c: str | Column) -> Column:
-    """NaN becomes NULL; everything else, infinities included, is kept."""
-    return F.nanvl(col(c).cast("double"), null_double())
+    """NaN becomes NULL; everything else, infinities included, is kept.
+
+    Text that is not a number also becomes NULL rather than failing the job.
+    """
+    return F.nanvl(col(c).try_cast("double"), null_double())
 
 
 def is_finite(c: str | Column) -> Column:

@@ -7,10 +7,11 @@ accepts ``inf``/``-inf`` and integral values written like ``1200.0``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.functions.expressions import DATE_FORMAT, nan_to_null
+from barwise.functions.expressions import DATE_FORMAT, nan_to_null, normalize_symbol
+from barwise.sources.vendor import conform_schema, standard_name
 
 # Column types of a labeled bar table.
 LABELED_TYPES = {
@@ -117,3 +118,59 @@ def infer_column_types(spark: SparkSession, path: str) -> DataFrame:
         *[x for i, c in enumerate(raw.columns, start=1) for x in (F.lit(i), F.lit(c), kind(c))],
     ).alias("position", "column_name", "inferred_type")
     return counts.select(stacked).select(F.col("position").cast("int"), "column_name", "inferred_type")
+
+
+def with_file_order(df: DataFrame) -> DataFrame:
+    """Attach ``seq``: the row's 0-based position in file order (files by path, then offset).
+
+    ``df`` must come straight from a file scan. Without a global sort: a row's
+    position inside its file split follows from ``monotonically_increasing_id``
+    (which counts up within a scan task), each split's first row and row
+    count come from one aggregate with a row per split, and the splits'
+    offsets are a running sum over that small table, joined back by
+    broadcast (its size is bounded by the number of splits).
+    """
+    tagged = df.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_mid"),
+    )
+    splits = tagged.groupBy("_file", "_block").agg(
+        F.min("_mid").alias("_first"), F.count("*").alias("_rows")
+    )
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "_file", "_block", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
+    )
+    joined = tagged.join(F.broadcast(offsets), ["_file", "_block"])
+    seq = (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("bigint")
+    return joined.select(*df.columns, seq.alias("seq"))
+
+
+def read_raw_bars_csv(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
+    """Raw bars from headed vendor CSV files, in delivery (file) order, ready for cleaning.
+
+    Column names are standardized and the bar columns conformed (required
+    columns must exist); ``seq`` numbers rows in file order; a file without a
+    ticker column takes ``symbol``. The result has the columns that
+    ``sources.tables.normalize_feed`` produces, so all cleaning jobs apply.
+    """
+    raw = read_raw_csv(spark, path)
+    ordered = with_file_order(raw)
+    names = {standard_name(c): c for c in raw.columns}
+    sym = names.get("symbol") or names.get("ticker")
+    if sym is None and symbol is None:
+        raise ValueError(f"CSV at {path} has no symbol column and no symbol was given")
+    raw_symbol = F.col(sym) if sym is not None else F.lit(symbol)
+    conformed = conform_schema(
+        ordered.withColumn("_raw_symbol", raw_symbol).withColumn("_raw_date", F.col(names.get("date", "date"))),
+        carried=("seq", "_raw_symbol", "_raw_date"),
+    )
+    return conformed.select(
+        normalize_symbol("_raw_symbol").alias("symbol"),
+        "seq",
+        *[c for c in conformed.columns if c not in ("seq", "_raw_symbol", "_raw_date")],
+        F.col("_raw_symbol").alias("raw_symbol"),
+        F.col("_raw_date").alias("raw_date"),
+    )

@@ -127,3 +127,27 @@ def test_generate_features_as_csv(spark, odd):
 
     out = tempfile.mkdtemp(prefix="features-")
     assert_same_rows(bars.generate_features(spark, odd, out_dir=out, fmt="csv"), odd, features.GENERATE_FEATURES_SQL)
+
+
+def test_raw_csv_rows_keep_file_order(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "raw")
+    # Made-up raw vendor rows, numbered in the order they are written.
+    rows = spark.range(3000).select(
+        F.col("id").alias("n"),
+        F.format_string("2024-%02d-%02d", (F.col("id") % 12) + 1, (F.col("id") % 28) + 1).alias("Date"),
+        F.lit(1.0).alias("Open"), F.lit(2.0).alias("High"), F.lit(0.5).alias("Low"),
+        (F.col("id") % 7).cast("double").alias("Close"), F.lit("12").alias("Volume"),
+        F.when(F.col("id") == 5, F.lit("N/A")).otherwise(F.lit("1.0")).alias("Adj Close"),
+    )
+    rows.repartitionByRange(3, "n").sortWithinPartitions("n").write.option("header", True).csv(path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        bars = csv_io.read_raw_bars_csv(spark, path, symbol=" abc ")
+        raw = csv_io.with_file_order(csv_io.read_raw_csv(spark, path))
+        assert raw.where(F.col("seq") != F.col("n").cast("bigint")).isEmpty()
+        assert bars.select("seq").distinct().count() == 3000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    first = bars.where("seq = 5").first()
+    assert first.symbol == "ABC" and first.adj_close is None and first.volume == 12.0
+    assert {"symbol", "seq", "date", "open", "high", "low", "close", "volume", "adj_close", "raw_symbol", "raw_date"} == set(bars.columns)
