@@ -103,6 +103,20 @@ def commit_version(spark: SparkSession, table_dir: str, token: str) -> None:
     fs.create(p, False).close()
 
 
+def drop_version(spark: SparkSession, table_dir: str, version: str) -> None:
+    """Remove a superseded version that this process wrote: its marker first, then its folder.
+
+    Only for versions created earlier in the same run (for example by a
+    streaming sink's previous micro-batch); never for a version found on
+    storage.
+    """
+    token = version.rsplit("/v-", 1)[-1]
+    marker, fs = _fs(spark, f"{table_dir}/{COMMITS}/{token}")
+    fs.delete(marker, False)
+    folder, fs = _fs(spark, version)
+    fs.delete(folder, True)
+
+
 def write_parquet(df: DataFrame, path: str, sort_within: list[str] | None = None) -> None:
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
     out.write.mode("overwrite").parquet(path)

@@ -69,6 +69,8 @@ class KeyedTableSink:
     def __init__(self, table_dir: str, keys: Sequence[str]):
         self.table_dir = table_dir
         self.keys = list(keys)
+        # The version this sink committed last in this run; replaced versions are dropped.
+        self._own_version: str | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -81,9 +83,12 @@ class KeyedTableSink:
                 keys = batch.select(*self.keys)
                 kept = old.join(keys, _null_safe_match(old, keys, self.keys), "left_anti")
                 rows = kept.unionByName(batch)
-            storage.replace_table(spark, {"rows": rows}, self.table_dir)
+            written = storage.replace_table(spark, {"rows": rows}, self.table_dir)
         finally:
             batch.unpersist()
+        if self._own_version is not None and self._own_version != written:
+            storage.drop_version(spark, self.table_dir, self._own_version)
+        self._own_version = written
 
     def read(self, spark: SparkSession) -> DataFrame:
         return storage.read_current(spark, self.table_dir, "rows")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+from barwise.sources import storage
 from barwise.streaming.feed_stream import BatchFolderSink, KeyedTableSink
 
 
@@ -25,3 +27,13 @@ def test_batch_folder_sink_replaces_a_replayed_batch(spark):
     sink(spark.createDataFrame([(1,), (2,)], "x int"), 0)
     sink(spark.createDataFrame([(3,)], "x int"), 1)
     assert sorted(r.x for r in sink.read(spark, "x int").collect()) == [1, 2, 3]
+
+
+def test_keyed_sink_keeps_only_its_latest_version(spark):
+    root = tempfile.mkdtemp(prefix="sink-")
+    sink = KeyedTableSink(root, ["k"])
+    for i in range(4):
+        sink(spark.createDataFrame([(i, i)], "k int, v int"), i)
+    assert len(storage.committed_tokens(spark, root)) == 1
+    assert len([d for d in os.listdir(root) if d.startswith("v-")]) == 1
+    assert sorted(r.k for r in sink.read(spark).collect()) == [0, 1, 2, 3]
