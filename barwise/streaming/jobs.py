@@ -124,6 +124,8 @@ class LateArrivalSink:
         self.root = root
         self.late_days = late_days
         self.late = BatchFolderSink(f"{root}/late")
+        # The watermark version this sink committed last in this run; replaced ones are dropped.
+        self._own_state: str | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -148,9 +150,12 @@ class LateArrivalSink:
             known = [v for v in (carried, batch_max) if v is not None]
             new_max = max(known) if known else None
             state = spark.createDataFrame([(batch_id, new_max)], "batch_id long, max_day int")
-            storage.replace_table(spark, {"watermark": state}, state_dir)
+            written = storage.replace_table(spark, {"watermark": state}, state_dir)
         finally:
             batch.unpersist()
+        if self._own_state is not None:
+            storage.drop_version(spark, state_dir, self._own_state)
+        self._own_state = written
 
 
 def stream_late_arrivals(
