@@ -110,11 +110,21 @@ def drop_version(spark: SparkSession, table_dir: str, version: str) -> None:
     streaming sink's previous micro-batch); never for a version found on
     storage.
     """
+    drop_marker(spark, table_dir, version)
+    remove_path(spark, version)
+
+
+def drop_marker(spark: SparkSession, table_dir: str, version: str) -> None:
+    """Remove the commit marker of a version this process wrote and has since superseded."""
     token = version.rsplit("/v-", 1)[-1]
     marker, fs = _fs(spark, f"{table_dir}/{COMMITS}/{token}")
     fs.delete(marker, False)
-    folder, fs = _fs(spark, version)
-    fs.delete(folder, True)
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder this process wrote earlier in the same run."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
 
 
 def write_parquet(df: DataFrame, path: str, sort_within: list[str] | None = None) -> None:
