@@ -190,10 +190,12 @@ class BarUpsertSink:
         self.store_dir = f"{root}/store"
         self.buckets = buckets
         self.quarantine = BatchFolderSink(f"{root}/quarantine")
+        # Store state after this run's last commit, so superseded buckets can be removed.
+        self._store = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        store = bar_store.open_store(spark, self.store_dir, self.buckets)
+        store = self._store or bar_store.open_store(spark, self.store_dir, self.buckets)
         done = bar_store.processed_keys(spark, store)
         if done is not None and not done.where(F.col("key") == batch_id).isEmpty():
             return
@@ -216,7 +218,7 @@ class BarUpsertSink:
             merged = best if previous is None else self._best(best.unionByName(previous.select(*UPSERT_COLUMNS)))
             key = spark.createDataFrame([(batch_id,)], "key bigint")
             processed = key if done is None else done.unionByName(key)
-            bar_store.commit_update(
+            self._store = bar_store.commit_update(
                 spark,
                 store,
                 {"bars": lambda _f: merged.withColumn("bucket", bucket_of("symbol", n))},
