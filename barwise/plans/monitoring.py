@@ -151,7 +151,7 @@ def features_by_config(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     configs = read_table(spark, tables_dir, "feature_configs")
     rejected = features.invalid_settings(configs)
-    for row in rejected.collect():
+    for row in rejected.limit(MAX_SETTINGS_ROWS).collect():
         log.warning("feature settings %s (%s) rejected: %s", row["config_id"], row["name"], "; ".join(row["problems"]))
     settings_list = valid_settings(configs)
     columns = ["config_id", "symbol", "date", "feature", "value"]
