@@ -463,6 +463,10 @@ ROW_ACCOUNTING_SQL = (
 # --- Several settings at once -----------------------------------------------
 
 
+# One long feature cell: the settings row, the feature name and its value.
+LONG_CELLS_TYPE = "array<struct<config_id:bigint,feature:string,value:double>>"
+
+
 def features_long_by_settings(
     clean: DataFrame,
     settings_list: list[FeatureSettings],
@@ -507,7 +511,7 @@ def features_long_by_settings(
                 for n in names
             ]
         )
-        entries.append(F.when(complete, cells).otherwise(F.array().cast(cells_type())))
+        entries.append(F.when(complete, cells).otherwise(F.array().cast(LONG_CELLS_TYPE)))
     exploded = wide.select(key, order, F.explode(F.concat(*entries)).alias("_cell"))
     return exploded.select(
         F.col("_cell.config_id").alias("config_id"),
@@ -516,7 +520,3 @@ def features_long_by_settings(
         F.col("_cell.feature").alias("feature"),
         F.col("_cell.value").alias("value"),
     )
-
-
-def cells_type() -> str:
-    return "array<struct<config_id:bigint,feature:string,value:double>>"
