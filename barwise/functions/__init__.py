@@ -1,0 +1 @@
+"""Column expressions, exact order statistics and prefix scans shared by the jobs."""

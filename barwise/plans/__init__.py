@@ -1,0 +1 @@
+"""Table-level jobs: each takes a Spark session and a tables folder and returns a DataFrame."""

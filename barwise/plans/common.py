@@ -18,10 +18,12 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean bars of the feed: one per symbol and date."""
     return clean_bars(feed(spark, tables_dir))
 
 
 def labeled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labeled bars of the feed (each symbol's last bar dropped)."""
     return label_bars(clean(spark, tables_dir))
 
 

@@ -1,0 +1 @@
+"""Streaming jobs over landed files, with idempotent micro-batch sinks."""
