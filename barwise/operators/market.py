@@ -46,6 +46,29 @@ def sector_daily_returns(labeled: DataFrame, instruments: DataFrame) -> DataFram
     )
 
 
+def sector_return_dispersion(labeled: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Per sector and date, over finite daily returns: count, mean, sample deviation, min, max.
+
+    Unknown sectors form their own group. The aggregate combines map-side,
+    so a crowded sector is summarized in pieces.
+    """
+    sectors = master(instruments).select("symbol", "sector")
+    r = F.col("daily_return")
+    return (
+        labeled.where(is_finite(r))
+        .select("symbol", "date", "daily_return")
+        .join(sectors, "symbol", "left")
+        .groupBy("sector", "date")
+        .agg(
+            F.count("*").alias("symbols"),
+            F.avg(r).alias("mean_return"),
+            F.stddev_samp(r).alias("std_return"),
+            F.min(r).alias("min_return"),
+            F.max(r).alias("max_return"),
+        )
+    )
+
+
 def label_drift(labeled: DataFrame) -> DataFrame:
     """Monthly positive-class share across symbols and its change from the previous month.
 
@@ -103,3 +126,10 @@ LABEL_DRIFT_SQL = (
     "avg(target) AS positive_share FROM labeled GROUP BY 1) "
     "SELECT month, rows, positive_share, positive_share - lag(positive_share) OVER (ORDER BY month) AS change FROM mm"
 )
+
+SECTOR_RETURN_DISPERSION_SQL = (
+    f"{_LAB}, {_MASTER} SELECT m.sector, l.date, CAST(count(*) AS BIGINT) AS symbols, "
+    "avg(l.daily_return) AS mean_return, stddev_samp(l.daily_return) AS std_return, "
+    "min(l.daily_return) AS min_return, max(l.daily_return) AS max_return "
+    "FROM labeled l LEFT JOIN m ON m.symbol = l.symbol WHERE isfinite(l.daily_return) GROUP BY m.sector, l.date"
+)

@@ -55,6 +55,11 @@ def sector_daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.sector_daily_returns(labeled(spark, tables_dir), read_table(spark, tables_dir, "instruments"))
 
 
+def sector_return_dispersion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sector and date: how widely daily returns spread across the sector's symbols."""
+    return market.sector_return_dispersion(labeled(spark, tables_dir), read_table(spark, tables_dir, "instruments"))
+
+
 def label_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly positive share and its change from the month before."""
     return market.label_drift(labeled(spark, tables_dir))

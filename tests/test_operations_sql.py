@@ -18,6 +18,7 @@ CASES = [
     ("unlisted_symbols", operations.unlisted_symbols, coverage.UNLISTED_SYMBOLS_SQL),
     ("daily_breadth", operations.daily_breadth, market.DAILY_BREADTH_SQL),
     ("sector_daily_returns", operations.sector_daily_returns, market.SECTOR_DAILY_RETURNS_SQL),
+    ("sector_return_dispersion", operations.sector_return_dispersion, market.SECTOR_RETURN_DISPERSION_SQL),
     ("label_drift", operations.label_drift, market.LABEL_DRIFT_SQL),
     ("quality_scorecard_by_exchange", operations.quality_scorecard_by_exchange, operations.QUALITY_SCORECARD_BY_EXCHANGE_SQL),
     ("vendor_frames_ingest", operations.vendor_frames_ingest, vendor.VENDOR_FRAMES_INGEST_SQL),
