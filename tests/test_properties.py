@@ -123,3 +123,25 @@ def test_cleaning_combines_map_side(spark, sf001):
     assert "partial_max_by" in plan
     exchanges = [line for line in plan.splitlines() if "Exchange" in line and "+-" in line]
     assert len(exchanges) == 2, plan
+
+
+def test_quality_report_reuses_the_label_partitioning(spark, sf001):
+    from barwise.operators import labels, quality
+
+    labeled = labels.label_bars(cleaning.clean_bars(read_feed(spark, sf001)))
+    plan = plan_of(quality.quality_report(labeled, dt.date(2027, 1, 1)))
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line and "+-" in line]
+    assert len(exchanges) == 2, plan
+
+
+def test_delivery_order_checks_never_window_over_raw_deliveries(spark, sf001):
+    from barwise.operators import quality
+
+    norm = read_feed(spark, sf001)
+    for df in (quality.date_monotonicity(norm), cleaning.forward_fill_report(norm)):
+        plan = plan_of(df)
+        windows = [line for line in plan.splitlines() if line.startswith("Arguments:") and "windowspecdefinition" in line]
+        assert windows, plan
+        for w in windows:
+            partition_and_order = w.rsplit("], [", 2)[1:]
+            assert not any(part.startswith("seq#") or ", seq#" in part for part in partition_and_order), w
