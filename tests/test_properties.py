@@ -138,7 +138,7 @@ def test_delivery_order_checks_never_window_over_raw_deliveries(spark, sf001):
     from barwise.operators import quality
 
     norm = read_feed(spark, sf001)
-    for df in (quality.date_monotonicity(norm), cleaning.forward_fill_report(norm)):
+    for df in (cleaning.clean_bars(norm), quality.date_monotonicity(norm), cleaning.forward_fill_report(norm)):
         plan = plan_of(df)
         windows = [line for line in plan.splitlines() if line.startswith("Arguments:") and "windowspecdefinition" in line]
         assert windows, plan
