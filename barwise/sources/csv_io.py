@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.functions.expressions import DATE_FORMAT, nan_to_null, normalize_symbol
+from barwise.functions.expressions import DATE_FORMAT, nan_to_null, normalize_symbol, trim_space
 from barwise.sources.vendor import conform_schema, standard_name
 
 # Column types of a labeled bar table.
@@ -46,7 +46,7 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _typed(c: str, kind: str) -> Column:
-    text = F.trim(F.col(c))
+    text = trim_space(F.col(c))
     if kind == "string":
         return F.col(c)
     if kind == "date":
@@ -91,7 +91,7 @@ def infer_column_types(spark: SparkSession, path: str) -> DataFrame:
     raw = read_raw_csv(spark, path)
     aggs = []
     for c in raw.columns:
-        t = F.trim(F.col(c))
+        t = trim_space(F.col(c))
         filled = t.isNotNull() & (F.length(t) > 0)
         as_dec = t.try_cast("decimal(38,0)")
         is_integral = filled & t.rlike(INT_PATTERN)
