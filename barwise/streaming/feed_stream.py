@@ -63,7 +63,9 @@ class KeyedTableSink:
     """Upsert each micro-batch into a small committed table, by key (NULL keys allowed).
 
     The table is rewritten as a new committed version per batch, so it suits
-    result tables with one row per run, symbol or date, not bar tables.
+    result tables with one row per run, symbol or date, not bar tables. The
+    version a batch replaces is removed when this sink wrote it earlier in the
+    same run.
     """
 
     def __init__(self, table_dir: str, keys: Sequence[str]):
