@@ -28,22 +28,19 @@ COMMITS = "_commits"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder (``spark.checkpoint.dir``).
 
-    A local session without the setting gets its own temporary folder, which
-    is then also set as the checkpoint folder. A cluster session without it
-    is an error: a machine-local folder would not survive losing an executor.
+    A local session without the setting gets its own temporary folder, kept
+    as the session's checkpoint folder. A cluster session without it is an
+    error: a machine-local folder would not survive losing an executor.
     """
-    conf = spark.sparkContext.getConf()
-    found = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
-    if found:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(found)
-        return found.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
-    local = tempfile.mkdtemp(prefix="barwise-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    context = spark.sparkContext
+    found = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
+    if not found and context.getCheckpointDir() is None:
+        if not (context.master == "local" or context.master.startswith("local[")):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
+        found = tempfile.mkdtemp(prefix="barwise-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(found)
+    return (found or context.getCheckpointDir()).rstrip("/")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
