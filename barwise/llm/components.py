@@ -31,12 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             "node", F.col("component").alias("was"), F.least("component", "near").alias("component")
         )
         jump = labels.select(F.col("node").alias("component"), F.col("component").alias("next"))
-        step = stored(
-            best.join(jump, "component", "left").select(
-                "node", "was", F.least("component", F.coalesce("next", "component")).alias("component")
-            ),
-            "labels",
-        )
+        best = best.join(jump, "component", "left")
+        step = stored(best.select("node", "was", F.coalesce("next", "component").alias("component")), "labels")
         labels = step.select("node", "component")
         if not step.where("component < was").limit(1).count():
             return labels

@@ -9,9 +9,9 @@ that agree on a band share a bucket.
 
 A bucket links its members only to one hub, so a bucket of n texts gives n - 1
 pairs and never all pairs. The first hub is the member that meets most texts
-over all bands, which finds the original of a group of edited copies. Further
-passes take other hubs for members that are still apart, until a pass finds no
-link. Every pair is confirmed on the full sets.
+over all bands, which finds the original of a group of edited copies. Groups
+that are still apart in a bucket then meet under two further hubs. Every pair
+is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -106,6 +106,11 @@ def _confirmed(pairs: DataFrame, grams: DataFrame, share: int) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").mapInArrow(_similar(share), "a long, b long")
 
 
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs ``(a, b)`` with a below b."""
+    return pairs.where("doc != hub").select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, share: int = SHARE) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -132,33 +137,28 @@ def near_duplicates(docs: DataFrame, share: int = SHARE) -> DataFrame:
     popular = stored(members.groupBy("doc").agg(F.sum("members").alias("meets")), "popular")
     grams = stored(docs.join(popular, docs.doc_id == popular.doc, "left_semi").mapInArrow(_grams, "doc long, grams binary"), "grams")
 
-    ranked = members.join(popular, "doc").select("bucket", "doc", (-F.col("meets")).alias("rank"))
-    links, found = None, None
-    turn = 0
-    while True:
-        hubs = ranked.groupBy("bucket").agg(F.min(F.struct("rank", "doc")).alias("hub"))
-        pairs = ranked.join(hubs, "bucket").select("doc", F.col("hub.doc").alias("hub"), *(["component"] if found else []))
-        if found:
-            of_hub = found.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-            pairs = pairs.join(of_hub, "hub", "left").where("component != coalesce(hub_component, hub)")
-        pairs = pairs.where("doc != hub").select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b"))
-        new = stored(_confirmed(pairs.distinct(), grams, share), "links")
-        if turn and not new.limit(1).count():
-            break
-        links = new if links is None else links.union(new)
-        found = connected_components(links)
-        turn += 1
-        # Members of a bucket that are still apart meet again, under another hub in each bucket.
-        placed = members.join(found, members.doc == found.node, "left").select(
-            "bucket", "doc", F.coalesce("component", "doc").alias("component")
-        )
-        apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        ranked = stored(
-            placed.join(apart.where("low != high").select("bucket"), "bucket").withColumn(
-                "rank", F.xxhash64("bucket", "doc", F.lit(turn))
-            ),
-            "apart",
-        )
+    meets = members.join(popular, "doc").select("bucket", "doc", "meets")
+    hubs = meets.groupBy("bucket").agg(F.min(F.struct(-F.col("meets"), "doc")).alias("hub"))
+    pairs = meets.join(hubs, "bucket").select("doc", F.col("hub.doc").alias("hub"))
+    links = stored(_confirmed(_ordered(pairs), grams, share), "links")
+    found = connected_components(links)
+
+    # Groups that still share a bucket meet again there, each by a member that the bucket draws.
+    placed = meets.join(found, meets.doc == found.node, "left").withColumn("component", F.coalesce("component", "doc"))
+    draw = F.struct(F.xxhash64("bucket", "doc"), "doc")
+    groups = placed.groupBy("bucket", "component").agg(F.min(draw).alias("drawn"), F.sum("meets").alias("meets"))
+    groups = stored(groups.select("bucket", F.col("drawn.doc").alias("doc"), "meets"), "groups")
+    centres = groups.groupBy("bucket").agg(
+        F.count("*").alias("n"),
+        F.min(F.struct(-F.col("meets"), "doc")).alias("largest"),
+        F.min(F.struct(F.xxhash64("doc", "bucket"), "doc")).alias("other"),
+    )
+    again = groups.join(centres.where("n > 1"), "bucket").select(
+        "doc", F.explode(F.array_distinct(F.array("largest.doc", "other.doc"))).alias("hub")
+    )
+    more = stored(_confirmed(_ordered(again), grams, share), "links")
+    if more.limit(1).count():
+        found = connected_components(links.union(more))
 
     component = texts.join(found, texts.doc == found.node, "left").select(
         *same_set, F.coalesce("component", "doc").alias("component_id")
