@@ -49,8 +49,10 @@ def fill_budget(sizes: np.ndarray, free: np.ndarray, budget: int) -> np.ndarray:
     return take
 
 
-def choose_counts(sizes: np.ndarray, have: np.ndarray, budget: int, fine: int = FINE_BUDGET) -> np.ndarray:
-    """How many documents of each size (ascending or not, all above 0) make up ``budget`` words."""
+def choose_counts(
+    sizes: np.ndarray, have: np.ndarray, budget: int, spare: int = 1, fine: int = FINE_BUDGET
+) -> np.ndarray:
+    """How many documents of each size (all above 0) make up ``budget`` words, each taken ``spare`` times at most."""
     total = int((sizes * have).sum())
     if budget <= 0 or not total:
         return np.zeros(len(sizes), np.int64)
@@ -59,17 +61,19 @@ def choose_counts(sizes: np.ndarray, have: np.ndarray, budget: int, fine: int =
     for i in np.argsort(-sizes, kind="stable"):
         if left <= fine:
             break
-        more = min(int(have[i] - take[i]), left // int(sizes[i]), -(-(left - fine) // int(sizes[i])))
+        more = min(int(have[i] * spare - take[i]), left // int(sizes[i]), -(-(left - fine) // int(sizes[i])))
         take[i] += more
         left -= more * int(sizes[i])
-    return take + fill_budget(sizes, have - take, left)
+    return take + fill_budget(sizes, have * spare - take, left)
 
 
-def _choose(fine: int) -> Callable:
+def _choose(most: int) -> Callable:
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("size", ignore_index=True)
-        take = choose_counts(rows["size"].to_numpy(), rows["have"].to_numpy(), int(rows["budget"].iloc[0]), fine)
-        return rows[["origin", "size", "have"]].assign(take=take)
+        budget, spare = int(rows["budget"].iloc[0]), max(1, most - int(rows["rounds"].iloc[0]))
+        have = rows["have"].to_numpy()
+        take = choose_counts(rows["size"].to_numpy(), have, budget, spare)
+        return rows[["origin", "size", "have"]].assign(every=take // have, take=take % have)
 
     return choose
 
@@ -125,9 +129,9 @@ def mix_sources(
     chosen = stored(
         lengths.where("size > 0")
         .join(sources, "origin")
-        .select("origin", "size", "have", "budget")
+        .select("origin", "size", "have", "rounds", "budget")
         .groupBy("origin")
-        .applyInPandas(_choose(FINE_BUDGET), "origin string, size long, have long, take long"),
+        .applyInPandas(_choose(most), "origin string, size long, have long, every long, take long"),
         "chosen",
     )
 
@@ -135,7 +139,7 @@ def mix_sources(
     # Hash ranges of bounded size are ranked apart, so one common length fills many tasks.
     ticket = F.xxhash64(F.lit(seed), "doc_id")
     parts = F.ceil(F.col("have") / RANKED_TOGETHER)
-    drawn = rows.select("doc_id", "origin", "size").join(chosen.where("0 < take AND take < have"), ["origin", "size"])
+    drawn = rows.select("doc_id", "origin", "size").join(chosen.where("take > 0").drop("every"), ["origin", "size"])
     drawn = drawn.withColumn("ticket", ticket).withColumn("range", F.pmod(F.xxhash64("ticket"), parts))
     by_range = Window.partitionBy("origin", "size").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ahead = (
@@ -152,11 +156,11 @@ def mix_sources(
         .select("doc_id", "origin", "size", F.lit(1).alias("won"))
         .distinct()
     )
-    whole = chosen.where("take = have").select("origin", "size", F.lit(1).alias("all"))
-    repeats = F.col("rounds") + F.coalesce("all", "won", F.lit(0))
+    every = chosen.where("every > 0").select("origin", "size", "every")
+    repeats = F.col("rounds") + F.coalesce("every", F.lit(0)) + F.coalesce("won", F.lit(0))
     return (
         rows.join(sources, "origin")
-        .join(whole, ["origin", "size"], "left")
+        .join(every, ["origin", "size"], "left")
         .join(winners, ["doc_id", "origin", "size"], "left")
         .withColumn("repeats", repeats)
         .withColumn("taken", F.col("size") * F.col("repeats"))
