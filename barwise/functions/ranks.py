@@ -19,6 +19,7 @@ more than a bracket's distinct values.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,6 +45,8 @@ def exact_quantile_edges(
     slack = 2.0 / accuracy
     lo_q = [max(0.0, f - slack) for f in fractions]
     hi_q = [min(1.0, f + slack) for f in fractions]
+    # In whole numbers: as doubles, 0.7 * 90 falls short of 63.
+    exact = [Fraction(f).limit_denominator(1_000_000) for f in fractions]
     m = len(fractions)
     stats = df.groupBy(*keys).agg(
         F.count("*").alias("_n"),
@@ -55,7 +58,7 @@ def exact_quantile_edges(
         "_n",
         "_lo",
         "_hi",
-        F.array(*[F.floor(F.lit(f) * F.col("_n")).cast("long") for f in fractions]).alias("_rank"),
+        F.array(*[F.expr(f"({x.numerator}L * _n) div {x.denominator}L") for x in exact]).alias("_rank"),
     )
     v = F.col(value)
     bounds = brackets.select(*keys, "_lo", "_hi")

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barwise.sources.storage import cut_lineage
+
 
 def _local_prior_max(value: str, out: str):
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -52,7 +54,9 @@ def prior_max(df: DataFrame, order: str, value: str, out: str, partitions: int |
         .withColumn("_pid", F.spark_partition_id())
     )
     schema = T.StructType([*ranged.schema.fields, T.StructField("_local", T.DoubleType())])
-    local = ranged.mapInPandas(_local_prior_max("_v", "_local"), schema)
+    # Spark draws new boundaries each time it partitions by range, so the offsets
+    # and the rows that they are added to must come from one and the same pass.
+    local = cut_lineage(ranged.mapInPandas(_local_prior_max("_v", "_local"), schema))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: bounded by the partition count, safe to broadcast.
     offsets = (

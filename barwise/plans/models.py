@@ -23,7 +23,6 @@ from barwise.sources.tables import read_table
 
 
 HOLDOUT_FRACTION = 0.2
-WALK_FORWARD_PERIODS = 4
 EVALUATION_DAYS = 91
 METRICS_SCHEMA = (
     "split string, start_date date, end_date date, rows bigint, positive_rate double, "
@@ -90,18 +89,18 @@ def walk_forward_evaluation(
     spark: SparkSession,
     tables_dir: str,
     config_name: str = "default",
-    periods: int = WALK_FORWARD_PERIODS,
+    periods: int | None = None,
     unit: str = "quarter",
 ) -> DataFrame:
-    """Retrain on all bars before each of the last ``periods`` periods and score that period.
+    """Retrain on all bars before each period and score that period; ``periods`` keeps the last ones only.
 
     One metrics row per period: the model never sees the period it scores.
     """
     settings = settings_for(spark, tables_dir, name=config_name)
-    rows = training_rows(spark, tables_dir, settings).withColumn("_period", F.trunc("date", unit))
-    starts = [r[0] for r in rows.select("_period").distinct().orderBy(F.desc("_period")).limit(periods).collect()]
+    rows = storage.cut_lineage(training_rows(spark, tables_dir, settings).withColumn("_period", F.trunc("date", unit)))
+    starts = sorted(r[0] for r in rows.select("_period").distinct().collect())
     results = []
-    for start in sorted(starts):
+    for start in starts[-periods:] if periods else starts:
         train = rows.where(F.col("date") < F.lit(start))
         test = rows.where(F.col("_period") == F.lit(start))
         if train.isEmpty():

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,6 @@ from barwise.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Settings tables are small by nature; this bound guards the driver-side plan building.
-MAX_SETTINGS_ROWS = 1000
 # Default drift windows: the last 13 weeks against the 52 weeks before them.
 CURRENT_DAYS = 91
 REFERENCE_DAYS = 364
@@ -133,38 +132,38 @@ def feature_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.feature_names_table(read_table(spark, tables_dir, "feature_configs"))
 
 
-def valid_settings(configs: DataFrame) -> list[FeatureSettings]:
-    """Valid settings rows as settings objects (the table is checked to be small)."""
+def valid_settings(configs: DataFrame) -> Iterator[FeatureSettings]:
+    """Valid settings rows as settings objects, one at a time in order of their id."""
     valid = configs.where(F.size(features.settings_problems_column()) == 0)
-    rows = valid.limit(MAX_SETTINGS_ROWS + 1).collect()
-    if len(rows) > MAX_SETTINGS_ROWS:
-        raise ValueError(f"more than {MAX_SETTINGS_ROWS} feature settings rows")
-    return [FeatureSettings.from_row(r) for r in sorted(rows, key=lambda r: r["config_id"])]
+    for row in valid.orderBy("config_id").toLocalIterator():
+        yield FeatureSettings.from_row(row)
 
 
 def features_by_config(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The feature matrix of every valid settings row, in long form; invalid rows reported.
 
-    Writes one matrix per settings row (a ``config_id=`` folder each) and the
-    report of rejected rows, committed together, and returns the written
-    matrices.
+    Clean bars are made once. Each settings row then gets its own plan and its
+    own ``config_id=`` folder, so their number has no limit. The matrices and
+    the report of rejected rows are committed together.
     """
     configs = read_table(spark, tables_dir, "feature_configs")
     rejected = features.invalid_settings(configs)
-    for row in rejected.limit(MAX_SETTINGS_ROWS).collect():
+    for row in rejected.toLocalIterator():
         log.warning("feature settings %s (%s) rejected: %s", row["config_id"], row["name"], "; ".join(row["problems"]))
-    settings_list = valid_settings(configs)
-    columns = ["config_id", "symbol", "date", "feature", "value"]
-    if not settings_list:
-        return spark.createDataFrame([], "config_id bigint, symbol string, date date, feature string, value double")
-    long = features.features_long_by_settings(clean(spark, tables_dir), settings_list)
     target = out_dir or storage.job_dir(spark, "features_by_config")
     token, version = storage.begin_version(target)
-    long.write.mode("overwrite").partitionBy("config_id").parquet(f"{version}/matrices")
+    bars, written = None, 0
+    for settings in valid_settings(configs):
+        bars = bars or storage.cut_lineage(clean(spark, tables_dir))
+        long = features.features_long_by_settings(bars, [settings])
+        long.drop("config_id").write.parquet(f"{version}/matrices/config_id={settings.config_id}")
+        written += 1
     rejected.write.mode("overwrite").parquet(f"{version}/rejected_settings")
     storage.commit_version(spark, target, token)
+    if not written:
+        return spark.createDataFrame([], "config_id bigint, symbol string, date date, feature string, value double")
     back = spark.read.parquet(f"{version}/matrices")
-    return back.select(F.col("config_id").cast("bigint").alias("config_id"), *columns[1:])
+    return back.select(F.col("config_id").cast("bigint").alias("config_id"), "symbol", "date", "feature", "value")
 
 
 # --- SQL restatements (DuckDB) ---------------------------------------------

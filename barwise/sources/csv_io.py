@@ -41,8 +41,25 @@ def write_bars_csv(df: DataFrame, path: str, sort_within: list[str] | None = Non
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every field as text, columns named by the header."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """Every field as text, columns named by each file's own header.
+
+    Spark takes one header for a whole folder, so files whose headers differ
+    are read apart and joined by column name.
+    """
+    reader = spark.read.option("header", True).option("inferSchema", False)
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    heads = lines.where("file_block_start = 0").groupBy("file_path").agg(F.first("value").alias("head"))
+    headers = [r["head"] for r in heads.select("head").distinct().collect()]
+    if len(headers) < 2:
+        return reader.csv(path)
+    tables = []
+    for head in sorted(headers):
+        files = [r["file_path"] for r in heads.where(F.col("head") == head).toLocalIterator()]
+        tables.append(reader.csv(files))
+    out = tables[0]
+    for table in tables[1:]:
+        out = out.unionByName(table, allowMissingColumns=True)
+    return out
 
 
 def _typed(c: str, kind: str) -> Column:

@@ -32,16 +32,16 @@ def read_landing_stream(
     pattern: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Files in ``landing_dir`` whose names match ``pattern``, as a stream.
+    """Parquet files or folders in ``landing_dir`` whose names match ``pattern``, as a stream.
 
     The schema is taken from the files already landed, so a stream always
     starts from a known layout.
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(landing_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    path = f"{landing_dir.rstrip('/')}/{pattern}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(path)
 
 
 def read_feed_stream(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barwise.operators import cleaning, features, labels, quality
 from barwise.plans import bars, reports
-from conftest import assert_same_rows
+from compare import assert_same_rows
 
 CASES = [
     ("clean_bars", bars.clean_bars, cleaning.CLEAN_BARS_SQL),

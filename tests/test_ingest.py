@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barwise.plans import ingest
 from barwise.sources import csv_io, storage
-from conftest import assert_same_rows
+from compare import assert_same_rows
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barwise.functions.ranks import exact_quantile_edges
 from barwise.operators import evaluation, features
 from barwise.plans import bars, monitoring
-from conftest import assert_same_rows, duck_rows
+from compare import assert_same_rows, duck_rows
 
 CASES = [
     ("prediction_evaluation", monitoring.prediction_evaluation, evaluation.PREDICTION_EVALUATION_SQL),
@@ -33,13 +33,14 @@ def test_job_matches_sql(spark, request, which, name, job, sql):
 def test_exact_edges_match_sorting(spark):
     # Values with heavy ties and a long tail, made up for the test.
     rows = [("a", float(i % 7)) for i in range(3000)] + [("b", float(i) ** 1.5) for i in range(1234)]
+    rows += [("c", float(i)) for i in range(90)]
     df = spark.createDataFrame(rows, "g string, v double")
     fractions = [k / 10 for k in range(1, 10)]
     got = {(r.g, r.k): r.edge for r in exact_quantile_edges(df, ["g"], "v", fractions, accuracy=100).collect()}
-    for g in ("a", "b"):
+    for g in ("a", "b", "c"):
         vals = sorted(v for gg, v in rows if gg == g)
-        for k, f in enumerate(fractions, start=1):
-            assert got[(g, k)] == vals[math.floor(f * len(vals))]
+        for k in range(1, 10):
+            assert got[(g, k)] == vals[k * len(vals) // 10]
 
 
 def test_features_by_config_matches_single_settings(spark, sf001):

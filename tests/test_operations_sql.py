@@ -7,7 +7,7 @@ import pytest
 from barwise.operators import coverage, market
 from barwise.plans import operations
 from barwise.sources import vendor
-from conftest import assert_same_rows
+from compare import assert_same_rows
 
 CASES = [
     ("symbol_coverage", operations.symbol_coverage, coverage.SYMBOL_COVERAGE_SQL),

@@ -11,7 +11,7 @@ import pytest
 
 from barwise.sources import vendor
 from barwise.streaming import jobs
-from conftest import assert_same_rows
+from compare import assert_same_rows
 
 
 def land_in_chunks(src_dir: str, table: str, order: str, chunks: int) -> tuple[str, list[str]]:
