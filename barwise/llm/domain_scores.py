@@ -1,105 +1,131 @@
 """How much more a document reads like target texts than like the whole corpus.
 
-Two n-gram models of the same order, smoothing and vocabulary (the 256 bytes)
-are counted over all documents: one over the target texts, one over everything.
-A document's score is the difference of its mean losses per token under the
-two, lowest for texts most like the target.
-
-Counts are kept by hash cell, so that each model has a fixed size and can be
-sent to every task.
+Two word-pair models share one vocabulary and one smoothing: one is counted
+over the target texts, one over all documents. A document's score is the
+difference of its mean losses per word under the two, lowest for texts most
+like the target. A document's own words are taken out of the counts before it
+is scored, so that no text is judged by a model that has seen it.
+
+The models grow with the corpus and never meet in one place. Documents are
+dealt over blocks of bounded size. A block counts its own words and pairs, gets
+back what the other blocks counted for the same ones, and scores its documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.llm.steps import read_corpus
-from barwise.llm.text import slices
+from barwise.llm.steps import read_corpus, stored
+from barwise.llm.text import mix, slices, word_hashes
 
-CELL_BITS = 20
-CELLS = 1 << CELL_BITS
-# Weight of the shorter history, in tokens.
+BLOCK_BYTES = 16 << 20
+# Weight of a word's overall frequency beside the pairs seen, in words.
 BACK_OFF = 16.0
-SLICE = 1 << 20
-
-
-def _cells(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte, the cell of its three predecessors with it and without it."""
-    history = np.zeros(len(data), np.uint32)
-    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    for k in (1, 2, 3):
-        before = np.zeros(len(data), np.uint32)
-        before[k:] = data[:-k]
-        before[place < k] = 0
-        history |= before << np.uint32(8 * k)
-    shift = np.uint32(32 - CELL_BITS)
-    return (history | data) * np.uint32(0x9E3779B1) >> shift, history * np.uint32(0x85EBCA77) >> shift
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of a task's texts: cells of n-grams, then of histories, then single bytes."""
-    counts = np.zeros((2, 2 * CELLS + 256), np.int64)
-    for batch in batches:
-        for part, data, offsets in slices(batch, size=SLICE):
-            target = np.repeat(part.column("target").to_numpy(zero_copy_only=False), np.diff(offsets))
-            grams, histories = _cells(data, offsets)
-            for kind, chosen in enumerate((slice(None), target)):
-                for start, cells, n in ((0, grams, CELLS), (CELLS, histories, CELLS), (2 * CELLS, data, 256)):
-                    counts[kind, start : start + n] += np.bincount(cells[chosen], minlength=n)
-    seen = np.flatnonzero(counts[0])
-    for at in range(0, len(seen), 100_000):
-        own = seen[at : at + 100_000]
-        yield pa.RecordBatch.from_arrays([pa.array(own), *map(pa.array, counts[:, own])], ["cell", "everything", "target"])
-
-
-def _model(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    bytes_ = counts[2 * CELLS :] + 1.0
-    return counts[:CELLS].astype(np.float32), counts[CELLS : 2 * CELLS].astype(np.float32), (bytes_ / bytes_.sum()).astype(np.float32)
-
-
-def _score(models: Callable) -> Callable:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = models()
-        for batch in batches:
-            for part, data, offsets in slices(batch, size=SLICE):
-                grams, histories = _cells(data, offsets)
-                size = np.diff(offsets)
-                means = []
-                for gram, history, single in both:
-                    p = (gram[grams] + BACK_OFF * single[data]) / (history[histories] + BACK_OFF)
-                    sums = np.concatenate([[0.0], np.cumsum(-np.log(np.minimum(p, 1)), dtype=float)])[offsets]
-                    means.append(np.diff(sums) / np.maximum(size, 1))
-                arrays = [part.column("doc_id"), *map(pa.array, (size, means[1], means[0], means[1] - means[0]))]
-                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_tokens", "target_loss", "corpus_loss", "difference"])
+_PAIR = np.uint64(0x9E3779B97F4A7C15)
+_ONE = np.uint64(1)
+
+
+class BlockCounts:
+    """The words (even keys) and pairs of neighbouring words (odd keys) of a block's texts."""
+
+    def __init__(self, texts: pa.Table) -> None:
+        words, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for batch in texts.combine_chunks().to_batches():
+            for _, data, offsets in slices(batch):
+                own, before = word_hashes(data, offsets)
+                words.append(own)
+                sizes.append(np.diff(before))
+        word, self.sizes = np.concatenate(words), np.concatenate(sizes)
+        self.owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        # Places of the words that have a word before them in their text.
+        self.second = np.flatnonzero(self.owner[1:] == self.owner[:-1]) + 1
+        pairs = mix(word[self.second - 1] * _PAIR + word[self.second]) | _ONE
+        self.keys, self.at = np.unique(np.concatenate([word << _ONE, pairs]), return_inverse=True)
+        self.owners = np.concatenate([self.owner, self.owner[self.second]])
+        self.is_target = texts.column("target").to_numpy().astype(bool)
+
+    def totals(self) -> tuple[np.ndarray, np.ndarray]:
+        """How often each key occurs in all texts and in the target texts."""
+        n = len(self.keys)
+        return np.bincount(self.at, minlength=n), np.bincount(self.at[self.is_target[self.owners]], minlength=n)
+
+    def in_own_text(self) -> np.ndarray:
+        """For every occurrence, how often its text has the same key."""
+        _, same, counts = np.unique(self.owners * len(self.keys) + self.at, return_inverse=True, return_counts=True)
+        return counts[same]
+
+    def mean_losses(self, seen: np.ndarray, size: np.ndarray, vocabulary: int) -> np.ndarray:
+        """Mean loss per word of every text; ``seen`` and ``size`` are counts without the text itself."""
+        n = len(self.owner)
+        p = (seen[:n] + 1.0) / (size[self.owner] + vocabulary)
+        p[self.second] = (seen[n:] + BACK_OFF * p[self.second]) / (seen[self.second - 1] + BACK_OFF)
+        loss = np.bincount(self.owner, -np.log(np.minimum(p, 1)), len(self.sizes))
+        return loss / np.maximum(self.sizes, 1)
+
+
+def _count(texts: pa.Table) -> pa.Table:
+    block = BlockCounts(texts)
+    everything, target = block.totals()
+    own = np.full(len(block.keys), texts.column("block")[0].as_py())
+    return pa.table({"block": own, "key": block.keys.view(np.int64), "everything": everything, "target": target})
+
+
+def _score(words: int, target_words: int, vocabulary: int) -> Callable:
+    def score(texts: pa.Table, elsewhere: pa.Table) -> pa.Table:
+        block = BlockCounts(texts)
+        found = np.searchsorted(block.keys, elsewhere.column("key").to_numpy().view(np.uint64))
+        own, losses = block.in_own_text(), []
+        for counts, name, n, inside in zip(
+            block.totals(), ("everything", "target"), (words, target_words), (np.ones_like(block.is_target), block.is_target)
+        ):
+            counts[found] += elsewhere.column(name).to_numpy()
+            seen = counts[block.at] - own * inside[block.owners]
+            losses.append(block.mean_losses(seen, n - block.sizes * inside, vocabulary))
+        return pa.table({
+            "doc_id": texts.column("doc_id"), "n_words": block.sizes, "target_loss": losses[1], "corpus_loss": losses[0],
+            "difference": losses[1] - losses[0],
+        })
 
     return score
 
 
-def score_by_domain(docs: DataFrame, targets: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id, n_tokens, target_loss, corpus_loss, difference``.
+def score_by_domain(docs: DataFrame, targets: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """One row per document: ``doc_id, n_words, target_loss, corpus_loss, difference``.
 
-    ``targets`` holds the ``doc_id`` of the target texts. Null and empty texts
-    have no tokens and losses of 0. Without targets the target model knows
-    nothing and is the same for all.
+    ``targets`` holds the ``doc_id`` of the target texts. Null texts and texts
+    without words have losses of 0. Without targets the target model knows no
+    word and gives each the same chance. Other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    known = targets.select(F.col("doc_id").cast("long")).dropna().distinct().withColumn("target", F.lit(True))
-    marked = rows.join(known, "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
-    cells = marked.mapInArrow(_count, "cell long, everything long, target long")
-    found = cells.groupBy("cell").agg(F.sum("everything").alias("everything"), F.sum("target").alias("target")).toArrow()
-    models = []
-    for name in ("everything", "target"):
-        counts = np.zeros(2 * CELLS + 256, np.int64)
-        counts[found.column("cell").to_numpy()] = found.column(name).to_numpy()
-        models.append(_model(counts))
-    sent = docs.sparkSession.sparkContext.broadcast(models)
-    return rows.mapInArrow(
-        _score(lambda: sent.value), "doc_id long, n_tokens long, target_loss double, corpus_loss double, difference double"
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    known = targets.select(F.col("doc_id").cast("long")).dropna().distinct().withColumn("target", F.lit(1))
+    blocks = (
+        rows.join(known, "doc_id", "left")
+        .withColumn("target", F.coalesce("target", F.lit(0)))
+        .withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // block_bytes + 1)))
+    )
+    counts = stored(
+        blocks.groupBy("block").applyInArrow(_count, "block long, key long, everything long, target long"), "counts"
+    )
+    words, target_words, vocabulary = (
+        counts.where("key % 2 = 0").agg(F.sum("everything"), F.sum("target"), F.count_distinct("key")).first()
+    )
+    same = Window.partitionBy("key")
+    elsewhere = counts.select(
+        "block", "key", *((F.sum(c).over(same) - F.col(c)).alias(c) for c in ("everything", "target"))
+    ).where("everything > 0")
+    return (
+        blocks.groupBy("block")
+        .cogroup(elsewhere.groupBy("block"))
+        .applyInArrow(
+            _score(words or 0, target_words or 0, max(vocabulary, 1)),
+            "doc_id long, n_words long, target_loss double, corpus_loss double, difference double",
+        )
     )
 
 

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import math
 import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import duckdb
@@ -224,15 +225,46 @@ def test_equal_pairs_are_counted_exactly():
 
 def test_domain_scores_prefer_the_target(spark, nothing):
     rng = random.Random(8)
-    rows = [(i, _prose(rng, 60) if i % 2 else _prose(rng, 60).translate(str.maketrans("abcdefghij", "qrstuvwxyz"))) for i in range(60)]
-    rows += [(100, None), (101, "")]
+    common = [_prose(rng, 1) for _ in range(40)], [_prose(rng, 1).upper() + "z" for _ in range(40)]
+    rows = [(i, " ".join(rng.choices(common[i % 2], k=60))) for i in range(60)] + [(100, None), (101, " ")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r for r in domain_scores.score_by_domain(table, table.where("doc_id % 2 = 1 AND doc_id < 30")).collect()}
     assert max(got[i].difference for i in range(31, 60, 2)) < min(got[i].difference for i in range(0, 60, 2))
-    assert got[100].n_tokens == 0 and got[101].difference == 0
+    assert got[100].n_words == 0 and got[101].difference == 0 and len(got) == 62
     assert domain_scores.score_by_domain(nothing, nothing).count() == 0
 
 
+@pytest.mark.parametrize("block_bytes", [2_000, 1 << 30])
+def test_domain_scores_match_plain_counts(spark, docs, texts, block_bytes):
+    words = {i: [re.sub("[A-Z]+", lambda m: m[0].lower(), w) for w in WORDS.findall(t)] for i, t in texts.items()}
+    targets = {i for i in texts if i % 3 == 0}
+    vocabulary = len({w for own in words.values() for w in own})
+
+    def grams(own):
+        return Counter(own) + Counter(zip(own, own[1:]))
+
+    def loss(i, counts, size):
+        total, before = 0.0, None
+        for w in words[i]:
+            p = (counts[w] + 1) / (size + vocabulary)
+            if before is not None:
+                p = (counts[before, w] + 16 * p) / (counts[before] + 16)
+            total, before = total - math.log(min(p, 1)), w
+        return total / max(len(words[i]), 1)
+
+    everything, target = (sum((grams(words[i]) for i in ids), Counter()) for ids in (texts, targets))
+    got = domain_scores.score_by_domain(docs, docs.where("doc_id % 3 = 0"), block_bytes).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        own = grams(words[r.doc_id])
+        for model, ids, value in ((everything, set(texts), r.corpus_loss), (target, targets, r.target_loss)):
+            counts = Counter(model)
+            if r.doc_id in ids:
+                counts.subtract(own)
+            size = sum(len(words[i]) for i in ids - {r.doc_id})
+            assert math.isclose(loss(r.doc_id, counts, size), value, abs_tol=1e-9)
+
+
 def _pages():
     page = "<html><body><p>" + "made up page " * 12 + "</p></body></html>"
     return [(5, "http://a/b c", page), (2, None, page), (9, "http://x/", page), (3, "u", "<p>x"), (4, "u", "<p>x"), (6, "v", None),
