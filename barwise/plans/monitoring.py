@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.operators import diagnostics, drift, evaluation, features, sketches
+from barwise.operators import diagnostics, drift, evaluation, features, outcomes, sketches
 from barwise.operators.cleaning import CLEAN_CTE, FEED_CTE
 from barwise.operators.features import DEFAULT_SETTINGS, FeatureSettings
 from barwise.operators.labels import LABELED_CTE
@@ -77,6 +77,22 @@ def rolling_accuracy_monitor(
     return evaluation.rolling_accuracy_monitor(_scored(spark, tables_dir), threshold)
 
 
+def prediction_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per logged prediction: when its outcome became known, and whether later deliveries reversed it."""
+    return outcomes.prediction_outcomes(
+        read_table(spark, tables_dir, "predictions"), feed(spark, tables_dir), clean(spark, tables_dir)
+    )
+
+
+def model_health_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model: volume, coverage, accuracy against a constant guess, and calibration."""
+    return outcomes.model_health(
+        evaluation.latest_predictions(read_table(spark, tables_dir, "predictions")),
+        storage.cut_lineage(clean(spark, tables_dir)),
+        read_table(spark, tables_dir, "models"),
+    )
+
+
 def drift_windows(as_of: dt.date) -> tuple[tuple[dt.date, dt.date], tuple[dt.date, dt.date]]:
     cur0 = as_of - dt.timedelta(days=CURRENT_DAYS)
     ref0 = cur0 - dt.timedelta(days=REFERENCE_DAYS)

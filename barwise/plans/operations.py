@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwise.operators import coverage, market, quality
+from barwise.operators import coverage, market, quality, sessions
 from barwise.operators.cleaning import CLEAN_CTE, FEED_CTE
 from barwise.operators.labels import LABELED_CTE
 from barwise.plans.common import as_date, clean, default_as_of, feed, labeled
@@ -45,6 +45,19 @@ def unlisted_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coverage.unlisted_symbols(clean(spark, tables_dir), read_table(spark, tables_dir, "instruments"))
 
 
+def intraday_gap_report(
+    spark: SparkSession, tables_dir: str, threshold: float = sessions.GAP_THRESHOLD
+) -> DataFrame:
+    """Per bar: the gap between its open and the previous close, flagged beyond ``threshold``."""
+    return sessions.open_gaps(clean(spark, tables_dir), threshold)
+
+
+def refetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date ranges in which a listed instrument should have bars but has none."""
+    bars = storage.cut_lineage(clean(spark, tables_dir).select("symbol", "date"))
+    return sessions.missing_sessions(bars, read_table(spark, tables_dir, "instruments"))
+
+
 def daily_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date: advancers, decliners, unchanged, missing and the mean return."""
     return market.daily_breadth(labeled(spark, tables_dir))

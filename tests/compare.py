@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -36,6 +37,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if isinstance(v, dt.datetime) and v.tzinfo:
+        return v.astimezone().replace(tzinfo=None)
     return v
 
 

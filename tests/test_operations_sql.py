@@ -4,12 +4,22 @@ from __future__ import annotations
 
 import pytest
 
-from barwise.operators import coverage, market
-from barwise.plans import operations
+from barwise.operators import coverage, market, outcomes, sessions
+from barwise.plans import monitoring, operations, training_data
 from barwise.sources import vendor
 from compare import assert_same_rows
 
 CASES = [
+    ("intraday_gap_report", operations.intraday_gap_report, sessions.INTRADAY_GAP_REPORT_SQL),
+    ("refetch_plan", operations.refetch_plan, sessions.REFETCH_PLAN_SQL),
+    ("prediction_outcomes", monitoring.prediction_outcomes, outcomes.PREDICTION_OUTCOMES_SQL),
+    ("model_health_snapshot", monitoring.model_health_snapshot, outcomes.MODEL_HEALTH_SNAPSHOT_SQL),
+    (
+        "stored_bars_checks_and_features",
+        training_data.stored_bars_checks_and_features,
+        training_data.STORED_BARS_CHECKS_AND_FEATURES_SQL,
+    ),
+    ("training_split_export", training_data.training_split_export, training_data.TRAINING_SPLIT_EXPORT_SQL),
     ("symbol_coverage", operations.symbol_coverage, coverage.SYMBOL_COVERAGE_SQL),
     ("stale_symbols", operations.stale_symbols, coverage.STALE_SYMBOLS_SQL),
     ("revision_audit", operations.revision_audit, coverage.REVISION_AUDIT_SQL),
