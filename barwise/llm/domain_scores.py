@@ -13,17 +13,17 @@ back what the other blocks counted for the same ones, and scores its documents.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.llm.steps import read_corpus, stored
+from barwise.llm.steps import read_corpus
 from barwise.llm.text import mix, slices, word_hashes
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
 # Weight of a word's overall frequency beside the pairs seen, in words.
 BACK_OFF = 16.0
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
@@ -68,6 +68,16 @@ class BlockCounts:
         return loss / np.maximum(self.sizes, 1)
 
 
+def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part, data, offsets in slices(batch):
+            words, before = word_hashes(data, offsets)
+            target = np.repeat(part.column("target").to_numpy(), np.diff(before))
+            word, at = np.unique(words, return_inverse=True)
+            counts = np.bincount(at, minlength=len(word)), np.bincount(at[target == 1], minlength=len(word))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (word.view(np.int64), *counts)], ["word", "n", "n_target"])
+
+
 def _count(texts: pa.Table) -> pa.Table:
     block = BlockCounts(texts)
     everything, target = block.totals()
@@ -109,12 +119,10 @@ def score_by_domain(docs: DataFrame, targets: DataFrame, block_bytes: int = BLOC
         .withColumn("target", F.coalesce("target", F.lit(0)))
         .withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // block_bytes + 1)))
     )
-    counts = stored(
-        blocks.groupBy("block").applyInArrow(_count, "block long, key long, everything long, target long"), "counts"
-    )
-    words, target_words, vocabulary = (
-        counts.where("key % 2 = 0").agg(F.sum("everything"), F.sum("target"), F.count_distinct("key")).first()
-    )
+    vocabulary = blocks.select("text", "target").mapInArrow(_vocabulary, "word long, n long, n_target long")
+    vocabulary = vocabulary.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
+    words, target_words, distinct = vocabulary.agg(F.sum("n"), F.sum("n_target"), F.count("*")).first()
+    counts = blocks.groupBy("block").applyInArrow(_count, "block long, key long, everything long, target long")
     same = Window.partitionBy("key")
     elsewhere = counts.select(
         "block", "key", *((F.sum(c).over(same) - F.col(c)).alias(c) for c in ("everything", "target"))
@@ -123,7 +131,7 @@ def score_by_domain(docs: DataFrame, targets: DataFrame, block_bytes: int = BLOC
         blocks.groupBy("block")
         .cogroup(elsewhere.groupBy("block"))
         .applyInArrow(
-            _score(words or 0, target_words or 0, max(vocabulary, 1)),
+            _score(words or 0, target_words or 0, max(distinct, 1)),
             "doc_id long, n_words long, target_loss double, corpus_loss double, difference double",
         )
     )
