@@ -174,6 +174,14 @@ def forward_fill_report(norm: DataFrame, key: str = "symbol") -> DataFrame:
     )
 
 
+def missing_cells(norm: DataFrame) -> DataFrame:
+    """Per value column: cells that are missing before filling, each delivery counted once."""
+    columns = value_columns(norm)
+    rows = usable_rows(norm).groupBy("seq").agg(*(F.first(c).alias(c) for c in columns))
+    counts = rows.agg(*(F.count_if(F.col(c).isNull()).alias(c) for c in columns))
+    return counts.unpivot([], columns, "column_name", "missing")
+
+
 def duplicate_dates(norm: DataFrame, key: str = "symbol") -> DataFrame:
     """Per symbol: rows sharing a date with another row (a pair counts 2), and such dates."""
     per_day = usable_rows(norm).groupBy(key, "date").agg(

@@ -17,19 +17,45 @@ from barwise.operators import cleaning, features, labels
 from barwise.operators.cleaning import FEED_CTE
 from barwise.operators.features import DEFAULT_SETTINGS, FeatureSettings
 from barwise.operators.labels import keep_labeled
-from barwise.plans.common import as_date, clean, default_as_of, feed, labeled
+from barwise.plans.common import as_date, clean, default_as_of, feed
 from barwise.sources import csv_io, storage
 from barwise.sources.tables import normalize_feed, read_table
 
 
-def clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One bar per symbol and date: dates parsed, gaps filled forward, last delivery kept."""
-    return clean(spark, tables_dir)
+def clean_bars(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One bar per symbol and date: dates parsed, gaps filled forward, last delivery kept.
+
+    What cleaning found is written beside the bars, in the same committed
+    version of ``out_dir``: missing cells per column before filling, rows that
+    share a date, and negative values.
+    """
+    norm = feed(spark, tables_dir)
+    target = out_dir or storage.job_dir(spark, "clean_bars")
+    token, version = storage.begin_version(target)
+    storage.write_parquet(cleaning.clean_bars(norm), f"{version}/clean", ["symbol", "date"])
+    bars = spark.read.parquet(f"{version}/clean")
+    storage.write_parquet(cleaning.missing_cells(norm), f"{version}/missing_cells")
+    storage.write_parquet(cleaning.duplicate_dates(norm), f"{version}/duplicate_dates")
+    storage.write_parquet(cleaning.negative_values(bars), f"{version}/negative_values")
+    storage.commit_version(spark, target, token)
+    return bars
 
 
-def label_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean bars with daily return, next-bar return and direction target; last bar dropped."""
-    return labeled(spark, tables_dir)
+def label_bars(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean bars with daily return, next-bar return and direction target; last bar dropped.
+
+    Written beside them: per symbol, whether labeling left any row
+    (``label_report``), and class counts with the positive share.
+    """
+    target = out_dir or storage.job_dir(spark, "label_bars")
+    token, version = storage.begin_version(target)
+    bars = storage.cut_lineage(clean(spark, tables_dir))
+    storage.write_parquet(labels.label_bars(bars), f"{version}/labeled", ["symbol", "date"])
+    labeled_bars = spark.read.parquet(f"{version}/labeled")
+    storage.write_parquet(labels.label_guard(bars), f"{version}/label_report")
+    storage.write_parquet(labels.class_counts(labeled_bars), f"{version}/class_counts")
+    storage.commit_version(spark, target, token)
+    return labeled_bars
 
 
 def generate_features(

@@ -10,8 +10,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from barwise.plans import ingest
+from barwise.plans import bars, ingest
 from barwise.sources import csv_io, storage
+from barwise.sources.tables import BAR_VALUE_COLUMNS, read_feed, usable_rows
 from compare import assert_same_rows
 
 
@@ -151,3 +152,18 @@ def test_raw_csv_rows_keep_file_order(spark):
     first = bars.where("seq = 5").first()
     assert first.symbol == "ABC" and first.adj_close is None and first.volume == 12.0
     assert {"symbol", "seq", "date", "open", "high", "low", "close", "volume", "adj_close", "raw_symbol", "raw_date"} == set(bars.columns)
+
+
+def test_cleaning_and_labeling_write_their_reports(spark, odd, tmp_path):
+    out = str(tmp_path / "clean")
+    assert bars.clean_bars(spark, odd, out).count() == storage.read_current(spark, out, "clean").count()
+    missing = {r.column_name: r.missing for r in storage.read_current(spark, out, "missing_cells").collect()}
+    deliveries = usable_rows(read_feed(spark, odd)).dropDuplicates(["seq"])
+    assert missing == {c: deliveries.where(f"{c} IS NULL").count() for c in BAR_VALUE_COLUMNS}
+    assert storage.read_current(spark, out, "negative_values").count() > 0
+    out = str(tmp_path / "labeled")
+    rows = bars.label_bars(spark, odd, out).count()
+    counts = storage.read_current(spark, out, "class_counts").collect()
+    assert sum(r.class_0 + r.class_1 for r in counts) == rows
+    report = storage.read_current(spark, out, "label_report").collect()
+    assert sum(r.labeled_rows for r in report) == rows and all(r.passed == (r.labeled_rows > 0) for r in report)
