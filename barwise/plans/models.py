@@ -131,21 +131,24 @@ def batch_scoring(
     as_of: dt.date | str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Score each symbol's latest complete feature snapshot with the champion; log the predictions.
+    """Score each symbol's latest complete feature snapshot before ``as_of`` with the champion; log the predictions.
 
     The champion is refit from its registered settings and training dates.
-    Predictions are written as a committed table and returned.
+    Predictions are added to the log in ``out_dir`` (see ``prediction_log``)
+    and this run's are returned. Their ids name the model, the bar and the
+    run day, so scoring a bar on another day gives a prediction of its own.
     """
     champion = model_for_role(spark, tables_dir, "champion")
     if champion is None:
         raise ValueError("no champion model is registered")
     model, settings, _ = _fit_model_spec(spark, tables_dir, champion)
     day = as_date(as_of) or default_as_of(spark, tables_dir)
-    snapshot = dm.model_inputs(features.latest_feature_snapshot(clean(spark, tables_dir), settings), settings.feature_names())
+    bars = clean(spark, tables_dir).where(F.col("date") < F.lit(day))
+    snapshot = dm.model_inputs(features.latest_feature_snapshot(bars, settings), settings.feature_names())
     scored = dm.score(model, snapshot)
     predicted_at = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
     log_rows = scored.select(
-        F.xxhash64(F.lit(champion), "symbol", "date").alias("pred_id"),
+        F.xxhash64(F.lit(champion), "symbol", "date", F.lit(day)).alias("pred_id"),
         F.lit(champion).alias("model_id"),
         "symbol",
         F.col("date").alias("bar_date"),
@@ -157,6 +160,14 @@ def batch_scoring(
     return spark.read.parquet(f"{version}/predictions")
 
 
+def prediction_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Every prediction that ``batch_scoring`` logged in ``log_dir``; a day scored twice counts once."""
+    runs = [f"{log_dir}/v-{token}/predictions" for token in storage.committed_tokens(spark, log_dir)]
+    if not runs:
+        raise FileNotFoundError(f"no predictions are logged in {log_dir}")
+    return spark.read.parquet(*runs).dropDuplicates(["pred_id"])
+
+
 def gated_retraining(
     spark: SparkSession,
     tables_dir: str,

@@ -65,3 +65,12 @@ def test_gated_retraining_decision(spark, sf001):
         assert row.promote == (row.challenger_accuracy > row.champion_accuracy)
     else:
         assert not row.promote
+
+
+def test_two_scoring_days_share_one_log(spark, sf001, tmp_path):
+    last = clean(spark, sf001).agg(F.max("date")).first()[0]
+    days = [last - dt.timedelta(days=60), last + dt.timedelta(days=1)]
+    runs = [models.batch_scoring(spark, sf001, day, str(tmp_path)).collect() for day in days]
+    assert runs[0] and max(r.bar_date for r in runs[0]) < days[0]
+    log = models.prediction_log(spark, str(tmp_path)).collect()
+    assert len(log) == len({r.pred_id for r in log}) == len(runs[0]) + len(runs[1])
