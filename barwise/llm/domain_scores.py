@@ -7,8 +7,10 @@ like the target. A document's own words are taken out of the counts before it
 is scored, so that no text is judged by a model that has seen it.
 
 The models grow with the corpus and never meet in one place. Documents are
-dealt over blocks of bounded size. A block counts its own words and pairs, gets
-back what the other blocks counted for the same ones, and scores its documents.
+dealt over blocks of bounded size. A block counts its own words and pairs and
+sends the counts to cells, each responsible for a range of the keys. A cell sums
+over all blocks and answers every block with what the others counted for its
+keys, in the block's own order, so that keys travel only once.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm.steps import read_corpus
@@ -78,22 +80,68 @@ def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (word.view(np.int64), *counts)], ["word", "n", "n_target"])
 
 
-def _count(texts: pa.Table) -> pa.Table:
-    block = BlockCounts(texts)
-    everything, target = block.totals()
-    own = np.full(len(block.keys), texts.column("block")[0].as_py())
-    return pa.table({"block": own, "key": block.keys.view(np.int64), "everything": everything, "target": target})
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0 on, compressed: all lowest bytes first, the mostly empty highest ones last."""
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
-def _score(words: int, target_words: int, vocabulary: int) -> Callable:
+def unpack(packed: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * n, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view("<u8").ravel()
+
+
+def _ranges(keys: np.ndarray, cells: int) -> Iterator[tuple[int, int, int]]:
+    """Each cell that holds some of the sorted ``keys``, with the places where they start and end."""
+    half = np.uint64(32)
+    cell = (keys >> half) * np.uint64(cells) >> half
+    starts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1])[: len(keys)])
+    yield from zip(cell[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(keys)])
+
+
+def _count(cells: int) -> Callable:
+    def count(texts: pa.Table) -> pa.Table:
+        block = BlockCounts(texts)
+        number, (everything, target) = texts.column("block")[0].as_py(), block.totals()
+        rows = [
+            (number, cell, b - a, pack(np.diff(block.keys[a:b], prepend=np.uint64(0))), pack(everything[a:b]), pack(target[a:b]))
+            for cell, a, b in _ranges(block.keys, cells)
+        ]
+        return _table(rows, ["block", "cell", "n", "keys", "everything", "target"])
+
+    return count
+
+
+def _elsewhere(counts: pa.Table) -> pa.Table:
+    """Per block, the counts of its keys in all other blocks."""
+    blocks, cells, sizes = (counts.column(c).to_pylist() for c in ("block", "cell", "n"))
+    keys = [np.cumsum(unpack(x, n), dtype=np.uint64) for x, n in zip(counts.column("keys").to_pylist(), sizes)]
+    _, at = np.unique(np.concatenate(keys), return_inverse=True)
+    ends, answers = np.cumsum(sizes)[:-1], []
+    for name in ("everything", "target"):
+        own = np.concatenate([unpack(x, n) for x, n in zip(counts.column(name).to_pylist(), sizes)]).astype(np.int64)
+        others = np.bincount(at, own).astype(np.int64)[at] - own
+        answers.append([pack(x) for x in np.split(others, ends)])
+    return _table(list(zip(blocks, cells, sizes, *answers)), ["block", "cell", "n", "everything", "target"])
+
+
+def _table(rows: list[tuple], names: list[str]) -> pa.Table:
+    kinds = [pa.int64()] * 3 + [pa.binary()] * (len(names) - 3)
+    columns = zip(*rows) if rows else [[]] * len(names)
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+
+def _score(words: int, target_words: int, vocabulary: int, cells: int) -> Callable:
     def score(texts: pa.Table, elsewhere: pa.Table) -> pa.Table:
         block = BlockCounts(texts)
-        found = np.searchsorted(block.keys, elsewhere.column("key").to_numpy().view(np.uint64))
+        places = {cell: (a, b) for cell, a, b in _ranges(block.keys, cells)}
         own, losses = block.in_own_text(), []
         for counts, name, n, inside in zip(
             block.totals(), ("everything", "target"), (words, target_words), (np.ones_like(block.is_target), block.is_target)
         ):
-            counts[found] += elsewhere.column(name).to_numpy()
+            for cell, packed in zip(elsewhere.column("cell").to_pylist(), elsewhere.column(name).to_pylist()):
+                a, b = places[cell]
+                counts[a:b] += unpack(packed, b - a).astype(np.int64)
             seen = counts[block.at] - own * inside[block.owners]
             losses.append(block.mean_losses(seen, n - block.sizes * inside, vocabulary))
         return pa.table({
@@ -114,24 +162,26 @@ def score_by_domain(docs: DataFrame, targets: DataFrame, block_bytes: int = BLOC
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     known = targets.select(F.col("doc_id").cast("long")).dropna().distinct().withColumn("target", F.lit(1))
+    parts = size // block_bytes + 1
     blocks = (
         rows.join(known, "doc_id", "left")
         .withColumn("target", F.coalesce("target", F.lit(0)))
-        .withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // block_bytes + 1)))
+        .withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
     )
     vocabulary = blocks.select("text", "target").mapInArrow(_vocabulary, "word long, n long, n_target long")
     vocabulary = vocabulary.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
     words, target_words, distinct = vocabulary.agg(F.sum("n"), F.sum("n_target"), F.count("*")).first()
-    counts = blocks.groupBy("block").applyInArrow(_count, "block long, key long, everything long, target long")
-    same = Window.partitionBy("key")
-    elsewhere = counts.select(
-        "block", "key", *((F.sum(c).over(same) - F.col(c)).alias(c) for c in ("everything", "target"))
-    ).where("everything > 0")
+    counts = blocks.groupBy("block").applyInArrow(
+        _count(parts), "block long, cell long, n long, keys binary, everything binary, target binary"
+    )
+    elsewhere = counts.groupBy("cell").applyInArrow(
+        _elsewhere, "block long, cell long, n long, everything binary, target binary"
+    )
     return (
         blocks.groupBy("block")
         .cogroup(elsewhere.groupBy("block"))
         .applyInArrow(
-            _score(words or 0, target_words or 0, max(distinct, 1)),
+            _score(words or 0, target_words or 0, max(distinct, 1), parts),
             "doc_id long, n_words long, target_loss double, corpus_loss double, difference double",
         )
     )
