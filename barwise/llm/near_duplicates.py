@@ -10,8 +10,14 @@ that agree on a band share a bucket.
 A bucket links its members only to one hub, so a bucket of n texts gives n - 1
 pairs and never all pairs. The first hub is the member that meets most texts
 over all bands, which finds the original of a group of edited copies. Groups
-that are still apart in a bucket then meet under two further hubs. Every pair
-is confirmed on the full sets.
+that are still apart in a bucket then meet under two further hubs.
+
+Texts on one template can share buckets without being similar, and hide links
+between some of them. So all texts in buckets that still hold several groups
+are compared completely: two similar sets agree on one of their rarest runs,
+and every pair of groups' members that does is tested. Runs that occur in one
+group only can't link it to another and count as rarest of all, which leaves
+few pairs. Every pair is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -111,6 +117,55 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.where("doc != hub").select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct()
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["run", "doc", "component", "size"]
+
+    def rows(sets: list[np.ndarray], owners: list[tuple[int, int]]) -> pa.RecordBatch:
+        sizes = np.array([len(x) for x in sets])
+        own = np.repeat(np.column_stack([np.array(owners, np.int64), sizes]), sizes, axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets)), *(pa.array(c.copy()) for c in own.T)], names)
+
+    for batch in batches:
+        sets, owners, held = [], [], 0
+        for doc, component, grams in zip(*(batch.column(c) for c in ("doc", "component", "grams"))):
+            sets.append(np.frombuffer(grams.as_buffer(), np.int64))
+            owners.append((doc.as_py(), component.as_py()))
+            held += len(sets[-1])
+            if held > 1 << 17:
+                yield rows(sets, owners)
+                sets, owners, held = [], [], 0
+        if sets:
+            yield rows(sets, owners)
+
+
+def _pairs_apart(texts: DataFrame, share: int) -> DataFrame:
+    """Pairs ``(doc, hub)`` of different components that hold all whose sets share at least ``share`` percent.
+
+    ``texts`` has ``doc``, ``component`` and ``grams``. Sets are ordered by how
+    many texts have a run. From the first run that two sets share, both must
+    have as many runs left as they need to have in common.
+    """
+    runs = texts.select("doc", "component", "grams").mapInArrow(_runs, "run long, doc long, component long, size long")
+    common = runs.groupBy("run").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    ordered = (
+        runs.join(common.where("low < high").select("run", "n"), "run")
+        .groupBy("doc", "component", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("runs"))
+        .where(100 * F.size("runs") >= share * F.col("size"))
+    )
+    keys = ordered.select("doc", "component", "size", F.size("runs").alias("n"), F.posexplode("runs.run").alias("at", "run"))
+    keys = keys.withColumn("rest", F.col("n") - F.col("at")).where(100 * F.col("rest") >= share * F.col("size"))
+    keys = stored(keys.select("run", "doc", "component", "size", "rest"), "keys")
+    small, large = keys.where((100 + share) * F.col("rest") >= 2 * share * F.col("size")).alias("s"), keys.alias("l")
+    fits = (
+        (F.col("s.run") == F.col("l.run"))
+        & (F.col("s.component") != F.col("l.component"))
+        & (F.col("s.size") <= F.col("l.size"))
+        & ((100 + share) * F.least("s.rest", "l.rest") >= share * (F.col("s.size") + F.col("l.size")))
+    )
+    return small.join(large, fits).select(F.col("s.doc").alias("doc"), F.col("l.doc").alias("hub"))
+
+
 def near_duplicates(docs: DataFrame, share: int = SHARE) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -158,7 +213,16 @@ def near_duplicates(docs: DataFrame, share: int = SHARE) -> DataFrame:
     )
     more = stored(_confirmed(_ordered(again), grams, share), "links")
     if more.limit(1).count():
-        found = connected_components(links.union(more))
+        links = links.union(more)
+        found = connected_components(links)
+
+    # What still shares a bucket with another group is compared completely.
+    placed = members.join(found, members.doc == found.node, "left").withColumn("component", F.coalesce("component", "doc"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = stored(placed.join(mixed.select("bucket"), "bucket").select("doc", "component").distinct(), "apart")
+    last = stored(_confirmed(_ordered(_pairs_apart(grams.join(apart, "doc"), share)), grams, share), "links")
+    if last.limit(1).count():
+        found = connected_components(links.union(last))
 
     component = texts.join(found, texts.doc == found.node, "left").select(
         *same_set, F.coalesce("component", "doc").alias("component_id")

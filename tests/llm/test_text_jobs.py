@@ -90,7 +90,7 @@ def _shingles(text: str) -> set:
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates(docs, texts, nothing):
+def _near_components(texts: dict[int, str]) -> dict[int, tuple[int, int, bool]]:
     sets = {i: _shingles(t) for i, t in texts.items()}
     component = {i: i for i in texts}
     for a, b in combinations(sorted(texts), 2):
@@ -98,11 +98,28 @@ def test_near_duplicates(docs, texts, nothing):
         if both and 100 * both >= 75 * len(sets[a] | sets[b]):
             low, high = sorted((component[a], component[b]))
             component = {i: low if c == high else c for i, c in component.items()}
+    return {i: (len(sets[i]), c, c == i) for i, c in component.items()}
+
+
+def test_near_duplicates(docs, texts, nothing):
     got = {r[0]: tuple(r[1:]) for r in near_duplicates.near_duplicates(docs).collect()}
-    assert got == {i: (len(sets[i]), c, c == i) for i, c in component.items()}
+    assert got == _near_components(texts)
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_among_texts_on_one_template(spark):
+    # All share just under 75% by their template; each has one partner that shares more.
+    rng = random.Random(6)
+    template, texts = _prose(rng, 259), {}
+    for i in range(0, 600, 2):
+        own = _prose(rng, 8)
+        texts |= {j: f"{template} {own} {_prose(rng, 37)}" for j in (i, i + 1)}
+    expected = _near_components(texts)
+    assert len({c for _, c, _ in expected.values()}) == 300
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r[0]: tuple(r[1:]) for r in near_duplicates.near_duplicates(table).collect()} == expected
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     assert set(map(tuple, components.connected_components(links).collect())) == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
