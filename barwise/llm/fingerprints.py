@@ -2,8 +2,9 @@
 
 Every window of 64 bytes has an entropy, measured by how many of its byte pairs
 are equal. Entropies that are rare in the corpus rank first. A window that
-ranks first among its neighbours again and again is a feature. Features go into
-Bloom filters of 2,048 bits, a new one whenever 160 features fill the last, and
+ranks first among its neighbours again and again is a feature. Short texts and
+those that repeat a few bytes may have none; there every window that ranks first
+at least once is a feature, and so is the whole text. Features go into Bloom filters of 2,048 bits, a new one whenever 160 features fill the last, and
 the chain of filters is the fingerprint. Two fingerprints are as alike as the
 bits that their filters share beyond chance.
 """
@@ -71,11 +72,11 @@ def rarity_ranks(docs: DataFrame) -> np.ndarray:
     return np.argsort(np.argsort(counts, kind="stable"), kind="stable").astype(np.uint64)
 
 
-def _features(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the features of a run of texts."""
+def _features(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions and hashes of the features of a run of texts, and which texts have no window that wins often."""
     pairs = equal_pairs(data)
     if not len(pairs):
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.ones(len(offsets) - 1, bool)
     n = len(pairs)
     inside = _whole_windows(offsets, n)
     keys = np.full(n + WINDOW, 2**63, np.uint64)
@@ -87,9 +88,11 @@ def _features(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> tuple
     first = (keys[:n][inside] & np.uint64(2**40 - 1)).astype(np.int64)
     wins = np.bincount(first, minlength=n)
     windows = np.repeat(np.maximum(np.diff(offsets) - WINDOW + 1, 0), np.diff(offsets))[:n]
-    at = np.flatnonzero((wins > 0) & (wins >= np.minimum(POPULAR, windows)))
+    often = wins >= np.minimum(POPULAR, windows)
+    plain = np.diff(np.searchsorted(np.flatnonzero((wins > 0) & often), offsets)) == 0
+    at = np.flatnonzero((wins > 0) & (often | np.repeat(plain, np.diff(offsets))[:n]))
     bytes_ = np.lib.stride_tricks.sliding_window_view(data, WINDOW)[at]
-    return at, mix((mix(np.ascontiguousarray(bytes_).view(np.uint64)) * _FACTORS).sum(axis=1, dtype=np.uint64))
+    return at, mix((mix(np.ascontiguousarray(bytes_).view(np.uint64)) * _FACTORS).sum(axis=1, dtype=np.uint64)), plain
 
 
 def _filters(features: np.ndarray) -> bytes:
@@ -101,17 +104,16 @@ def _filters(features: np.ndarray) -> bytes:
 
 
 def fingerprints(texts: list[bytes], ranks: np.ndarray) -> list[bytes]:
-    """The filters of every text. A text shorter than a window is one feature, an empty one has no filter."""
+    """The filters of every text. A text shorter than a window is one feature; only an empty one has no filter."""
     out = []
     batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_binary())], ["text"])
     for part, data, offsets in slices(batch, size=SLICE):
-        at, hashes = _features(data, offsets, ranks)
+        at, hashes, plain = _features(data, offsets, ranks)
         ends = np.searchsorted(at, offsets)
         for i, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
-            size = offsets[i + 1] - offsets[i]
-            if 0 < size < WINDOW:
+            if plain[i] and offsets[i] < offsets[i + 1]:
                 own = hashlib.blake2b(data[offsets[i] : offsets[i + 1]].tobytes(), digest_size=8).digest()
-                out.append(_filters(np.frombuffer(own, np.uint64)))
+                out.append(_filters(np.append(np.unique(hashes[a:b]), np.frombuffer(own, np.uint64))))
             else:
                 out.append(_filters(hashes[a:b]))
     return out

@@ -232,6 +232,15 @@ def test_fingerprints(docs, texts, nothing):
     assert fingerprints.compare_with_edits(nothing).count() == 0
 
 
+def test_every_text_but_the_empty_one_has_a_fingerprint():
+    rng = random.Random(4)
+    texts = [_prose(rng, 60)[:n].encode() for n in range(1, 200)] + [b"buy now " * 500, b"buy now " * 501, b"ab" * 900, b"a" * 700]
+    ranks = np.random.default_rng(4).permutation(fingerprints.PAIRS + 1).astype(np.uint64)
+    *prints, empty = fingerprints.fingerprints([*texts, b""], ranks)
+    assert empty == b"" and all(prints)
+    assert all(fingerprints.likeness(a, b) < 1 for a, b in combinations(prints, 2))
+
+
 def test_equal_pairs_are_counted_exactly():
     data = np.frombuffer(_prose(random.Random(1), 40).encode(), np.uint8)
     got = fingerprints.equal_pairs(data)
