@@ -335,6 +335,20 @@ def test_main_text_of_made_up_pages():
     assert main_text.main_text("") == "" and main_text.main_text("<nav>a</nav>") == ""
 
 
+def test_main_text_without_an_article_element():
+    long = "A sentence of the text that says something. " * 6
+    menu = "".join(f"<li><a href=x>Menu {i}</a>" for i in range(8))
+    page = f"""<body><div><ul>{menu}</ul></div><table><tr><td>Buy<td>now</table><div>A notice.</div><div><h1>Head</h1>
+      <p>{long}<p>Short.<ul><li>One<li>Two</ul><p>{long}<p>End.</div><div>Copyright</div><div><ul>{menu}</ul></div></body>"""
+    assert main_text.main_text(page).split("\n") == ["Head", long.strip(), "Short.", "One", "Two", long.strip(), "End."]
+
+
+def test_main_text_of_several_articles():
+    long = "A sentence of the text that says something. " * 6
+    page = f"<main><h1>Head</h1><article><p>{long}<p>a</article><article><p>b<p>{long}{long}</article></main>"
+    assert main_text.main_text(page).split("\n") == ["Head", long.strip(), "a", "b", (long + long).strip()]
+
+
 def test_word_counts_match_sql(spark, sf001):
     got = mixing.mix_corpus(spark, sf001).agg(F.sum("size"), F.sum("taken")).first()
     sql = f"SELECT sum(len(regexp_extract_all(text, '[^\\x20\\x09-\\x0D]+'))) FROM read_parquet('{sf001}/documents.parquet')"
