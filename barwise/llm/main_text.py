@@ -47,6 +47,8 @@ ENDS |= {"dd": ENDS["dt"], "tr": (_ROWS, frozenset(["table"]))}
 ENDS |= dict.fromkeys(_CELLS, (_CELLS, frozenset(["table", "tr"])))
 ENDS |= dict.fromkeys(["thead", "tbody", "tfoot"], (_GROUPS, frozenset(["table"])))
 GONE = -1
+# Marked text shorter than this is no region of its own beside other text.
+REGION = 250
 SPREAD = 1.0
 
 
@@ -178,9 +180,19 @@ def _dense(lines: list[Line]) -> np.ndarray:
     return dense_lines(np.sqrt([len(_joined(line.pieces)) / max(line.tags, 1) for line in lines]))
 
 
-def _without_marked(lines: list[Line]) -> list[Line]:
-    """The lines without marked elements."""
-    out = [line._replace(pieces=[x for x in line.pieces if not x[0]]) for line in lines]
+def _without_marked(lines: list[Line], parents: list[int], boxes: list[tuple[int, str]]) -> list[Line]:
+    """The lines without marked elements, save those that hold the page's dense text."""
+    mass = np.zeros(len(parents))
+    for line, dense in zip(lines, _dense(lines)):
+        for mark, _, text in line.pieces:
+            mass[mark] += len(text.strip()) * (dense or (not mark and boxes[line.box][1] in PARTS))
+    kept = {0}
+    if 4 * mass[0] < mass.sum() and (not mass[0] or mass.max() >= REGION):
+        for mark in np.flatnonzero(2 * mass[1:] >= mass[1:].max()) + 1:
+            while mark not in kept:
+                kept.add(int(mark))
+                mark = parents[mark]
+    out = [line._replace(pieces=[x for x in line.pieces if x[0] in kept]) for line in lines]
     return [line for line in out if _joined(line.pieces)]
 
 
@@ -218,7 +230,7 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = _without_marked(parser.lines)
+    lines = _without_marked(parser.lines, parser.marks, parser.boxes) if parser.lines else []
     if not lines:
         return ""
     return "\n".join(_joined(line.pieces) for line, kept in zip(lines, _content(lines, parser.boxes)) if kept)

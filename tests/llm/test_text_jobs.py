@@ -349,6 +349,15 @@ def test_main_text_of_several_articles():
     assert main_text.main_text(page).split("\n") == ["Head", long.strip(), "a", "b", (long + long).strip()]
 
 
+@pytest.mark.parametrize("start", [
+    "<div class='content has-sidebar'>", "<article class='post comments-open'>", "<p class='ad'>Buy<p>",
+    "<ul><li class='ad'>Buy<li>", "<table><tr class='ad'><td>Buy<tr><td>", "<form>",
+])
+def test_main_text_in_or_after_marked_elements(start):
+    long = "A sentence of the text that says something. " * 6
+    assert main_text.main_text(f"<body>{start}{long}<p>{long}</body>") == f"{long.strip()}\n{long.strip()}"
+
+
 def test_word_counts_match_sql(spark, sf001):
     got = mixing.mix_corpus(spark, sf001).agg(F.sum("size"), F.sum("taken")).first()
     sql = f"SELECT sum(len(regexp_extract_all(text, '[^\\x20\\x09-\\x0D]+'))) FROM read_parquet('{sf001}/documents.parquet')"
