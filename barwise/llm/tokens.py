@@ -1,8 +1,13 @@
-"""Token ids of texts, from a byte-level BPE vocabulary in a ``.tiktoken`` rank file."""
+"""Token ids of texts, from a byte-level BPE vocabulary in a ``.tiktoken`` rank file.
+
+Tokens added to the vocabulary, such as an end-of-text mark, are not in that
+file. They come from the ``.json`` file of the same name beside it.
+"""
 
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from functools import lru_cache
@@ -40,15 +45,28 @@ class TokenIds:
 
     The vocabulary never merges across a space that starts a word, so a text's
     ids are those of its words in a row, and most words have been seen before.
+    Added tokens are cut out first, and what lies between them is encoded alone.
     """
 
     def __init__(self, path: str) -> None:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.words = _Words(tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}))
+        with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as file:
+            added = json.load(file)["added_tokens"]
+        if any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added):
+            raise ValueError(f"{path}: added tokens that depend on the text around them are not supported")
+        self.added = {token["content"]: np.array([token["id"]], np.uint32).tobytes() for token in added}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.cut = re.compile(f"({'|'.join(map(re.escape, longest_first))})")
 
     def __call__(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
+        if any(token in text for token in self.added):
+            return b"".join(self.added.get(part) or self._plain(part) for part in self.cut.split(text))
+        return self._plain(text)
+
+    def _plain(self, text: str) -> bytes:
         first, *rest = _WORD_START.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
         return self.words.ids(first) + b"".join(map(self.words.__getitem__, rest))
 

@@ -177,6 +177,7 @@ def test_token_ids_match_the_tokenizers_library(texts):
     tokenizers = pytest.importorskip("tokenizers")
     whole = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     odd = ["a  b", "a \n b", " lead", "tail ", "a\n \nb", "a\t b", "it's  we'll", "x  y", "a   \n", "  ", "1 2  3"]
+    odd += ["<|endoftext|>", "a <|endoftext|> b", "a<|endoftext|><|endoftext|>  b", "<|endoftext|", " <|endoftext|>\n"]
     for text in [*texts.values(), *odd]:
         assert np.frombuffer(token_ids()(text), np.uint32).tolist() == whole.encode(text, add_special_tokens=False).ids
 
