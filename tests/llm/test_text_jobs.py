@@ -19,6 +19,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from barwise.llm import (
     components, domain_scores, exact_duplicates, fingerprints, main_text, mixing, near_duplicates, packing, quality,
     repeats, warc,
@@ -359,6 +360,19 @@ def test_main_text_in_or_after_marked_elements(start):
     assert main_text.main_text(f"<body>{start}{long}<p>{long}</body>") == f"{long.strip()}\n{long.strip()}"
 
 
+def test_pipeline_keeps_rows_without_an_id_and_one_of_a_repeated_row(spark, tmp_path):
+    rng = random.Random(9)
+    texts = [_prose(rng, 50) for _ in range(20)]
+    rows = [(i, t, "a") for i, t in enumerate(texts)] + [(3, texts[3], "a"), (4, _prose(rng, 50), "a")]
+    rows += [(None, _prose(rng, 50), "a"), (None, _prose(rng, 50), "a")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    got = corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0").collect()
+    assert Counter(r.doc_id for r in got) == Counter([*range(20), 4, None, None])
+    assert len({r.row_key for r in got}) == len({r.ids_crc32 for r in got}) == 23
+
+
 def test_word_counts_match_sql(spark, sf001):
     got = mixing.mix_corpus(spark, sf001).agg(F.sum("size"), F.sum("taken")).first()
     sql = f"SELECT sum(len(regexp_extract_all(text, '[^\\x20\\x09-\\x0D]+'))) FROM read_parquet('{sf001}/documents.parquet')"
