@@ -4,11 +4,13 @@ A page whose content an earlier page already has becomes a revisit record that
 points to it. The reader checks every record: version line, length, end and
 payload digest. Where a check fails it looks for the next version line or gzip
 member that begins a valid record, goes on from there, and reports the bytes
-between as a gap.
+between as a gap. Of a damaged gzip member it returns all records that can still
+be read; the member's bytes are then reported as a gap too.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import zlib
 from collections.abc import Iterator
@@ -23,13 +25,14 @@ from barwise.llm.steps import job_dir, read_corpus
 REVISIT_BYTES = 100
 VERSION = b"WARC/1."
 GZIP = b"\x1f\x8b\x08"
+CHUNK = 1 << 16
 RECORD_ID = "urn:page:"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 DATE = "2024-01-01T00:00:00Z"
 
 
 class Record(NamedTuple):
-    """One record, or with ``kind`` gap the bytes that no valid record covers."""
+    """One record, or with ``kind`` gap bytes that hold something else than valid records."""
 
     start: int
     end: int
@@ -79,6 +82,16 @@ def write_archives(pages: DataFrame, path: str) -> None:
     page_records(pages).write.option("lineSep", "\r\n").text(path)
 
 
+def _intact(payload: bytes, digest: str) -> bool:
+    """Whether the payload has this digest, in hexadecimal or base32; true for unknown algorithms."""
+    name, _, value = digest.rpartition(":")
+    name = name.lower().replace("-", "") or "sha256"
+    if name not in ("md5", "sha1", "sha224", "sha256", "sha384", "sha512"):
+        return True
+    own = hashlib.new(name, payload).digest()
+    return value.lower() == own.hex() or value.upper().rstrip("=") == base64.b32encode(own).decode().rstrip("=")
+
+
 def _plain(data: bytes, start: int) -> Record | None:
     """The record at ``start`` if it passes every check."""
     if not data.startswith(VERSION, start):
@@ -99,29 +112,43 @@ def _plain(data: bytes, start: int) -> Record | None:
     kind, digest = fields.get("warc-type", ""), fields.get("warc-payload-digest", "").removeprefix("sha256:") or None
     if kind == "revisit":
         payload = None
-    elif digest and hashlib.sha256(payload).hexdigest() != digest:
+    elif digest and not _intact(payload, digest):
         return None
     name = lambda key: fields[key].strip("<>").removeprefix(RECORD_ID) if key in fields else None
     return Record(start, end + 4, kind, name("warc-record-id"), name("warc-refers-to"), digest, payload)
 
 
-def _member(data: bytes, start: int) -> list[Record]:
-    """The records of the gzip member at ``start``; none if it is damaged."""
-    unpack = zlib.decompressobj(31)
-    try:
-        content = unpack.decompress(memoryview(data)[start:])
-    except zlib.error:
-        return []
-    if not unpack.eof:
-        return []
-    end, out, at = len(data) - len(unpack.unused_data), [], 0
-    while at < len(content):
+def _unpacked(data: bytes, start: int) -> tuple[bytes, int | None]:
+    """The content of the gzip member at ``start`` up to any damage, and the member's end if there is none."""
+    unpack, out = zlib.decompressobj(31), []
+    for at in range(start, len(data), CHUNK):
+        before = unpack.copy()
+        try:
+            out.append(unpack.decompress(data[at : at + CHUNK]))
+        except zlib.error:
+            try:
+                for i in range(at, at + CHUNK):
+                    out.append(before.decompress(data[i : i + 1]))
+            except zlib.error:
+                break
+        if unpack.eof:
+            return b"".join(out), min(at + CHUNK, len(data)) - len(unpack.unused_data)
+    return b"".join(out), None
+
+
+def _member(data: bytes, start: int) -> tuple[list[Record], int | None, bool]:
+    """The valid records of the gzip member at ``start``, its end if known, and whether they are all it holds."""
+    content, end = _unpacked(data, start)
+    out, at, whole = [], 0, end is not None
+    while 0 <= at < len(content):
         record = _plain(content, at)
-        if record is None:
-            return []
-        out.append(record._replace(start=start, end=end))
-        at = record.end
-    return out
+        if record:
+            out.append(record._replace(start=start, end=end or len(data)))
+            at = record.end
+        else:
+            whole = False
+            at = content.find(VERSION, at + 1)
+    return out, end, whole
 
 
 def salvage(data: bytes) -> Iterator[Record]:
@@ -129,14 +156,19 @@ def salvage(data: bytes) -> Iterator[Record]:
     at, gap = 0, None
     while at < len(data):
         plain = _plain(data, at)
-        found = [plain] if plain else _member(data, at) if data.startswith(GZIP, at) else []
+        found, end, whole = ([plain], plain.end, True) if plain else ([], None, False)
+        if not plain and data.startswith(GZIP, at):
+            found, end, whole = _member(data, at)
         if found:
             if gap is not None:
                 yield Record(gap, at, "gap")
             yield from found
-            at, gap = found[-1].end, None
+            gap = None if whole else at
+        elif gap is None:
+            gap = at
+        if found and end is not None:
+            at = end
         else:
-            gap = at if gap is None else gap
             after = [x for x in (data.find(VERSION, at + 1), data.find(GZIP, at + 1)) if x > 0]
             at = min(after, default=len(data))
     if gap is not None:

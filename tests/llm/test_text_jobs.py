@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import math
@@ -327,6 +328,36 @@ def test_salvage_recovers_records_after_damage(spark):
         assert sum(r.kind == "response" for r in found) == 4
 
 
+def _record(i: int, digest: str | None = None) -> bytes:
+    # Made up for the test, in the form that crawlers write.
+    body = hashlib.sha512(b"%d" % i).hexdigest().encode() * 20
+    digest = digest or "sha1:" + base64.b32encode(hashlib.sha1(body).digest()).decode()
+    block = b"HTTP/1.1 200 OK\r\n\r\n" + body
+    head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <{i}>\r\nWARC-Payload-Digest: {digest}\r\nContent-Length: {len(block)}"
+    return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_salvage_checks_digests_of_other_kinds():
+    wrong = "sha1:" + "A" * 32
+    data = _record(0) + _record(1, "blake9:xyz") + _record(2, wrong) + _record(3)
+    assert [r.record_id for r in warc.salvage(data)] == ["0", "1", None, "3"]
+
+
+def test_salvage_reads_a_damaged_member_up_to_the_damage():
+    records = [_record(i) for i in range(200)]
+    bad = gzip.compress(b"".join([*records[:5], _record(5, "sha1:" + "A" * 32), *records[6:9]]))
+    after = gzip.compress(records[9])
+    found = list(warc.salvage(bad + after))
+    assert [r.record_id for r in found] == [*"01234678", None, "9"]
+    assert (found[8].start, found[8].end) == (0, len(bad))
+    packed = gzip.compress(b"".join(records))
+    broken = bytearray(packed)
+    broken[len(packed) // 2 : len(packed) // 2 + 50] = b"\xff" * 50
+    for data in (packed[: len(packed) // 2], bytes(broken)):
+        found = [r.record_id for r in warc.salvage(data + after)]
+        assert found[:80] == [str(i) for i in range(80)] and found[-2:] == [None, "9"]
+
+
 def test_main_text_of_made_up_pages():
     long = "A sentence of the article that says something. " * 6
     page = f"""<html><head><title>T</title></head><body><header><h1>Site</h1></header><nav><a href=x>Home</a></nav>
