@@ -128,17 +128,25 @@ def pack_pieces(pieces: DataFrame, sequence: int = SEQUENCE, part_pieces: int =
     part_type = pieces.schema.simpleString()[7:-1].replace(":", " ").replace(",", ", ")
     schema = f"{part_type}, part long, own long, offset long, used long, bound long"
     done, todo, first = [], pieces, 0
+    held, fewest = None, None  # the best packing of ``todo`` so far, and its sequences
     for turn in range(EXCHANGES):
         parts = max(1, -(-n // part_pieces))
         deal = F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(parts)) + first
         packed = stored(todo.withColumn("part", deal).groupBy("part").applyInPandas(_pack_part(sequence), schema), "packed")
-        gap = packed.where("used > bound")
-        left = gap.agg(F.count("*"), F.countDistinct("part")).first()
-        if left[1] < 2 or turn == EXCHANGES - 1:
-            done.append(packed)
-            break
+        first += parts
+        each = packed.groupBy("part").agg(F.first("used").alias("used"), F.first("bound").alias("bound"), F.count("*").alias("n"))
+        open_ = F.col("used") > F.col("bound")
+        used, used_open, parts_open, n_open = each.agg(
+            F.sum("used"), F.sum(F.when(open_, F.col("used"))), F.count_if(open_), F.sum(F.when(open_, F.col("n")))
+        ).first()
+        if held is not None and used > fewest:
+            continue
         done.append(packed.where("used <= bound"))
-        todo, n, first = gap.select(pieces.columns), left[0], first + parts
+        held, fewest, n = packed.where("used > bound"), used_open, n_open
+        todo = held.select(pieces.columns)
+        if parts_open < 2:
+            break
+    done.append(held)
     out = done[0]
     for more in done[1:]:
         out = out.union(more)

@@ -175,6 +175,20 @@ def test_packing_restores_every_document(docs, texts, nothing):
     assert packing.pack_pieces(packing.token_pieces(nothing).drop("ids")).count() == 0
 
 
+def test_exchanges_never_cost_sequences(spark, monkeypatch):
+    lengths = np.random.default_rng(11).integers(200, 700, 200).tolist()
+    pieces = spark.createDataFrame([(i, 0, n) for i, n in enumerate(lengths)], "doc_id long, piece int, length long")
+
+    def sequences() -> int:
+        placed = packing.pack_pieces(pieces, part_pieces=20)
+        assert placed.count() == len(lengths)
+        return placed.select("sequence_id").distinct().count()
+
+    exchanged = sequences()
+    monkeypatch.setattr(packing, "EXCHANGES", 1)
+    assert exchanged <= sequences()
+
+
 def test_token_ids_match_the_tokenizers_library(texts):
     tokenizers = pytest.importorskip("tokenizers")
     whole = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
