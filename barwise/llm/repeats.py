@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm.steps import read_corpus, stored
-from barwise.llm.text import mix, powers, slices
+from barwise.llm.text import mix, powers, slices, smallest
 
 LENGTH = 400
 ANCHOR = 64
@@ -56,15 +56,6 @@ class PrefixHashes:
         return mix((self.sums[end] - self.sums[start]) * self.shift[start] + (end - start).astype(np.uint64))
 
 
-def _smallest(keys: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of every ``width`` neighbours, by doubling."""
-    reach = 1
-    while 2 * reach <= width:
-        keys = np.minimum(keys[:-reach], keys[reach:])
-        reach *= 2
-    return np.minimum(keys[: len(keys) - width + reach], keys[width - reach :]) if width > reach else keys
-
-
 def _columns(ids: pa.Array, owner: np.ndarray, *numbers: np.ndarray) -> pa.RecordBatch:
     arrays = [ids.take(pa.array(owner)), *(pa.array(x.view(np.int64) if x.dtype == np.uint64 else x) for x in numbers)]
     return pa.RecordBatch.from_arrays(arrays, ["doc_id", "first", "last", "at", "part", "whole", "whole_too"])
@@ -80,7 +71,7 @@ def _anchored(length: int, anchor: int) -> Callable:
                 begins = np.arange(len(data) - anchor + 1)
                 bits = np.uint64(len(data).bit_length())
                 keys = one.of(begins, begins + anchor) >> bits << bits | begins.astype(np.uint64)
-                at = (_smallest(keys, length - anchor + 1) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+                at = (smallest(keys, length - anchor + 1) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
                 sizes = np.diff(offsets)
                 owner = np.repeat(np.arange(len(sizes)), sizes)[: len(at)]
                 inside = np.arange(len(at)) + length <= offsets[1:][owner]

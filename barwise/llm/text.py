@@ -19,8 +19,10 @@ SHINGLE_WORDS = 5
 
 _RNG = np.random.default_rng(20240607)
 _BYTE_CODES = _RNG.integers(1, 2**64, 256, dtype=np.uint64)
+# For words that differ by case.
+CASED_CODES = _BYTE_CODES.copy()
 _BYTE_CODES[np.arange(65, 91)] = _BYTE_CODES[np.arange(97, 123)]
-_BYTE_CODES[list(WHITE_SPACE)] = 0
+_BYTE_CODES[list(WHITE_SPACE)] = CASED_CODES[list(WHITE_SPACE)] = 0
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[list(WHITE_SPACE)] = False
 _STEP = 0x9E3779B97F4A7C15
@@ -44,6 +46,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def smallest(keys: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` neighbours, by doubling."""
+    reach = 1
+    while 2 * reach <= width:
+        keys = np.minimum(keys[:-reach], keys[reach:])
+        reach *= 2
+    return np.minimum(keys[: len(keys) - width + reach], keys[width - reach :]) if width > reach else keys
+
+
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Parts of an Arrow batch with their texts as one byte array and its offsets.
 
@@ -66,8 +77,8 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES)
         start = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash per word, A-Z counting as a-z, and per text the number of words before it."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = _BYTE_CODES) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash per word, A-Z counting as a-z by default, and per text the number of words before it."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     inside = _IS_WORD[data]
@@ -81,8 +92,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         return np.zeros(0, np.uint64), before
     lengths = np.diff(np.append(starts, len(data)))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    codes = _BYTE_CODES[data[starts[0] :]] * powers(_STEP, int(lengths.max()))[place]
-    return mix(np.add.reduceat(codes, starts - starts[0])), before
+    sums = codes[data[starts[0] :]] * powers(_STEP, int(lengths.max()))[place]
+    return mix(np.add.reduceat(sums, starts - starts[0])), before
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
