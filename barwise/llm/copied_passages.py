@@ -129,7 +129,7 @@ def _runs(length: int, anchor: int) -> Callable:
                 stops = np.flatnonzero(np.append(change | ~inside, True))
                 last = stops[np.searchsorted(stops, first, "right")] - 1
                 own, at = owner[first], at[first]
-                base, ids = before[:-1][own], part.take(pa.array(own))
+                base, ids = before[:-1][own], part.select(_DOC).take(pa.array(own))
                 whole = hashes.of(first, last + length) + mix((at - first).astype(np.uint64))
                 numbers = [first - base, last - base, hashes.of(at, at + anchor).view(np.int64), whole.view(np.int64)]
                 arrays = [ids.column("doc_id"), ids.column("mark"), *map(pa.array, numbers)]
@@ -152,7 +152,7 @@ def _starts(length: int) -> Callable:
                 place = np.repeat(first, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
                 own = np.repeat(own, n)
                 at = place + before[:-1][own]
-                ids = part.take(pa.array(own))
+                ids = part.select(_DOC).take(pa.array(own))
                 arrays = [ids.column("doc_id"), ids.column("mark"), pa.array(place), pa.array(hashes.of(at, at + length).view(np.int64))]
                 yield pa.RecordBatch.from_arrays(arrays, [*_DOC, "first", "whole"])
 
