@@ -166,14 +166,16 @@ def _first_copies(texts: DataFrame, length: int) -> DataFrame:
         searched.mapInArrow(_runs(length, min(ANCHOR, length)), "doc_id long, mark long, first long, last long, anchor long, whole long"),
         "runs",
     )
+    # Written first, so that the joins read both sides from a shuffle and can split a frequent anchor over tasks.
     anchors = runs.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+    anchors = stored(anchors.select("anchor"), "anchors")
     shared = stored(runs.join(anchors, "anchor", "left_semi"), "shared")
     source = F.min(F.struct("doc_id", "mark", "first")).alias("s")
     named = [F.col("s.doc_id").alias("source"), F.col("s.mark").alias("source_mark"), F.col("s.first").alias("source_first")]
     kinds = stored(shared.groupBy("anchor", "whole").agg(source), "kinds")
     copies = shared.join(kinds, ["anchor", "whole"]).where("doc_id > s.doc_id").select(*_DOC, "first", "last", *named)
     # Runs that stand here first, but whose anchor has other runs too, may still share a part with them.
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    mixed = stored(kinds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "mixed")
     firsts = kinds.join(mixed, "anchor", "left_semi").select("anchor", "whole", F.col("s.doc_id").alias("doc_id"))
     unsettled = shared.join(firsts, ["anchor", "whole", "doc_id"], "left_semi").groupBy(*_DOC)
     unsettled = texts.join(unsettled.agg(F.collect_list(F.struct("first", "last")).alias("runs")), _DOC)

@@ -7,10 +7,11 @@ like the target. A document's own words are taken out of the counts before it
 is scored, so that no text is judged by a model that has seen it.
 
 The models grow with the corpus and never meet in one place. Documents are
-dealt over blocks of bounded size. A block counts its own words and pairs and
-sends the counts to cells, each responsible for a range of the keys. A cell sums
-over all blocks and answers every block with what the others counted for its
-keys, in the block's own order, so that keys travel only once.
+dealt once over blocks of bounded size, and the ids of the target texts with them.
+A block counts its own words and pairs and sends the counts to cells, each
+responsible for a range of the keys. A cell sums over all blocks and answers every
+block with what the others counted for its keys, in the block's own order, so that
+keys travel only once, and with its share of the corpus and vocabulary sizes.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +32,16 @@ BLOCK_BYTES = 16 << 20
 BACK_OFF = 16.0
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 _ONE = np.uint64(1)
+_TOTALS = ["words", "target_words", "vocabulary"]
+_SCORES = {
+    "doc_id": pa.int64(), "n_words": pa.int64(), "target_loss": pa.float64(), "corpus_loss": pa.float64(), "difference": pa.float64()
+}
 
 
 class BlockCounts:
     """The words (even keys) and pairs of neighbouring words (odd keys) of a block's texts."""
 
-    def __init__(self, texts: pa.Table) -> None:
+    def __init__(self, texts: pa.Table, targets: pa.Table) -> None:
         words, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for batch in texts.combine_chunks().to_batches():
             for _, data, offsets in slices(batch):
@@ -49,7 +55,7 @@ class BlockCounts:
         pairs = mix(word[self.second - 1] * _PAIR + word[self.second]) | _ONE
         self.keys, self.at = np.unique(np.concatenate([word << _ONE, pairs]), return_inverse=True)
         self.owners = np.concatenate([self.owner, self.owner[self.second]])
-        self.is_target = texts.column("target").to_numpy().astype(bool)
+        self.is_target = pc.is_in(texts.column("doc_id"), targets.column("doc_id"), skip_nulls=True).to_numpy()
 
     def totals(self) -> tuple[np.ndarray, np.ndarray]:
         """How often each key occurs in all texts and in the target texts."""
@@ -70,16 +76,6 @@ class BlockCounts:
         return loss / np.maximum(self.sizes, 1)
 
 
-def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part, data, offsets in slices(batch):
-            words, before = word_hashes(data, offsets)
-            target = np.repeat(part.column("target").to_numpy(), np.diff(before))
-            word, at = np.unique(words, return_inverse=True)
-            counts = np.bincount(at, minlength=len(word)), np.bincount(at[target == 1], minlength=len(word))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (word.view(np.int64), *counts)], ["word", "n", "n_target"])
-
-
 def pack(numbers: np.ndarray) -> bytes:
     """Whole numbers from 0 on, compressed: all lowest bytes first, the mostly empty highest ones last."""
     planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
@@ -92,16 +88,17 @@ def unpack(packed: bytes, n: int) -> np.ndarray:
 
 
 def _ranges(keys: np.ndarray, cells: int) -> Iterator[tuple[int, int, int]]:
-    """Each cell that holds some of the sorted ``keys``, with the places where they start and end."""
+    """Every cell with the places where its part of the sorted ``keys`` starts and ends."""
     half = np.uint64(32)
-    cell = (keys >> half) * np.uint64(cells) >> half
-    starts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1])[: len(keys)])
-    yield from zip(cell[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(keys)])
+    starts = np.searchsorted((keys >> half) * np.uint64(cells) >> half, np.arange(cells + 1, dtype=np.uint64)).tolist()
+    yield from zip(range(cells), starts, starts[1:])
 
 
 def _count(cells: int) -> Callable:
-    def count(texts: pa.Table) -> pa.Table:
-        block = BlockCounts(texts)
+    def count(texts: pa.Table, targets: pa.Table) -> pa.Table:
+        if not len(texts):
+            return _table([], ["block", "cell", "n", "keys", "everything", "target"])
+        block = BlockCounts(texts, targets)
         number, (everything, target) = texts.column("block")[0].as_py(), block.totals()
         rows = [
             (number, cell, b - a, pack(np.diff(block.keys[a:b], prepend=np.uint64(0))), pack(everything[a:b]), pack(target[a:b]))
@@ -113,27 +110,37 @@ def _count(cells: int) -> Callable:
 
 
 def _elsewhere(counts: pa.Table) -> pa.Table:
-    """Per block, the counts of its keys in all other blocks."""
+    """Per block, the counts of its keys in all other blocks, and the cell's words, words of target texts and vocabulary."""
     blocks, cells, sizes = (counts.column(c).to_pylist() for c in ("block", "cell", "n"))
     keys = [np.cumsum(unpack(x, n), dtype=np.uint64) for x, n in zip(counts.column("keys").to_pylist(), sizes)]
-    _, at = np.unique(np.concatenate(keys), return_inverse=True)
-    ends, answers = np.cumsum(sizes)[:-1], []
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    is_word = distinct & _ONE == 0
+    ends, answers, totals = np.cumsum(sizes)[:-1], [], []
     for name in ("everything", "target"):
         own = np.concatenate([unpack(x, n) for x, n in zip(counts.column(name).to_pylist(), sizes)]).astype(np.int64)
-        others = np.bincount(at, own).astype(np.int64)[at] - own
+        sums = np.bincount(at, own, len(distinct)).astype(np.int64)
+        totals.append([int(sums[is_word].sum())] * len(blocks))
+        others = sums[at] - own
         answers.append([pack(x) for x in np.split(others, ends)])
-    return _table(list(zip(blocks, cells, sizes, *answers)), ["block", "cell", "n", "everything", "target"])
+    totals.append([int(is_word.sum())] * len(blocks))
+    return _table(list(zip(blocks, cells, *totals, *answers)), ["block", "cell", *_TOTALS, "everything", "target"])
 
 
 def _table(rows: list[tuple], names: list[str]) -> pa.Table:
-    kinds = [pa.int64()] * 3 + [pa.binary()] * (len(names) - 3)
+    kinds = [pa.binary() if name in ("keys", "everything", "target") else pa.int64() for name in names]
     columns = zip(*rows) if rows else [[]] * len(names)
     return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
-def _score(words: int, target_words: int, vocabulary: int, cells: int) -> Callable:
-    def score(texts: pa.Table, elsewhere: pa.Table) -> pa.Table:
-        block = BlockCounts(texts)
+def _score(cells: int) -> Callable:
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        # Answers and the ids of target texts come in one table, ids without a cell.
+        targets = answers.filter(pc.is_null(answers.column("cell")))
+        elsewhere = answers.filter(pc.is_valid(answers.column("cell")))
+        if not len(texts):
+            return pa.table({c: pa.array([], k) for c, k in _SCORES.items()})
+        block = BlockCounts(texts, targets)
+        words, target_words, vocabulary = (pc.sum(elsewhere.column(c)).as_py() for c in _TOTALS)
         places = {cell: (a, b) for cell, a, b in _ranges(block.keys, cells)}
         own, losses = block.in_own_text(), []
         for counts, name, n, inside in zip(
@@ -143,7 +150,7 @@ def _score(words: int, target_words: int, vocabulary: int, cells: int) -> Callab
                 a, b = places[cell]
                 counts[a:b] += unpack(packed, b - a).astype(np.int64)
             seen = counts[block.at] - own * inside[block.owners]
-            losses.append(block.mean_losses(seen, n - block.sizes * inside, vocabulary))
+            losses.append(block.mean_losses(seen, n - block.sizes * inside, max(vocabulary, 1)))
         return pa.table({
             "doc_id": texts.column("doc_id"), "n_words": block.sizes, "target_loss": losses[1], "corpus_loss": losses[0],
             "difference": losses[1] - losses[0],
@@ -161,29 +168,20 @@ def score_by_domain(docs: DataFrame, targets: DataFrame, block_bytes: int = BLOC
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    known = targets.select(F.col("doc_id").cast("long")).dropna().distinct().withColumn("target", F.lit(1))
-    parts = size // block_bytes + 1
-    blocks = (
-        rows.join(known, "doc_id", "left")
-        .withColumn("target", F.coalesce("target", F.lit(0)))
-        .withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
-    )
-    vocabulary = blocks.select("text", "target").mapInArrow(_vocabulary, "word long, n long, n_target long")
-    vocabulary = vocabulary.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
-    words, target_words, distinct = vocabulary.agg(F.sum("n"), F.sum("n_target"), F.count("*")).first()
-    counts = blocks.groupBy("block").applyInArrow(
+    parts = int(size // block_bytes + 1)
+    block = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(parts)).alias("block")
+    texts = rows.select("*", block).groupBy("block")
+    known = targets.select(F.col("doc_id").cast("long")).dropna().distinct()
+    known = known.select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("block"))
+    counts = texts.cogroup(known.groupBy("block")).applyInArrow(
         _count(parts), "block long, cell long, n long, keys binary, everything binary, target binary"
     )
+    totals = ", ".join(f"{c} long" for c in _TOTALS)
     elsewhere = counts.groupBy("cell").applyInArrow(
-        _elsewhere, "block long, cell long, n long, everything binary, target binary"
+        _elsewhere, f"block long, cell long, {totals}, everything binary, target binary"
     )
-    return (
-        blocks.groupBy("block")
-        .cogroup(elsewhere.groupBy("block"))
-        .applyInArrow(
-            _score(words or 0, target_words or 0, max(distinct, 1), parts),
-            "doc_id long, n_words long, target_loss double, corpus_loss double, difference double",
-        )
+    return texts.cogroup(elsewhere.unionByName(known, allowMissingColumns=True).groupBy("block")).applyInArrow(
+        _score(parts), "doc_id long, n_words long, target_loss double, corpus_loss double, difference double"
     )
 
 

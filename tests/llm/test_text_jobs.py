@@ -235,6 +235,20 @@ def test_repeats_are_removed_to_the_byte(docs, texts, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_repeats_of_rows_that_share_an_id(spark, tmp_path):
+    rng = random.Random(12)
+    a, b, c = (_prose(rng, 150) for _ in range(3))
+    # One id with two texts, a row landed twice, and one without an id; "ü" is cut in the middle by the second copy.
+    rows = [(1, a + "x" + b), (1, c + "ü"), (2, b + "y"), (3, c + "û"), (4, "own " * 3), (4, "own " * 3), (None, a)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = sorted(((r.doc_id or 0, r.n_bytes, r.n_removed, r.n_spans, r.kept_text) for r in repeats.strip_corpus(spark, str(tmp_path)).collect()))
+    expected = [
+        (0, len(a), 0, 0, a), (1, len(a + b) + 1, len(b), 1, a + "x"), (1, len(c) + 2, len(c) + 1, 1, "\ufffd"),
+        (2, len(b) + 1, len(b), 1, "y"), (3, len(c) + 2, len(c) + 1, 1, "\ufffd"), (4, 12, 0, 0, "own " * 3), (4, 12, 0, 0, "own " * 3),
+    ]
+    assert got == expected
+
+
 def test_fingerprints(docs, texts, nothing):
     rows = {r.doc_id: r for r in fingerprints.compare_with_edits(docs, neighbours=9).collect()}
     order = sorted(texts, reverse=True)
