@@ -246,7 +246,7 @@ def test_repeats_of_rows_that_share_an_id(spark, tmp_path):
         (0, len(a), 0, 0, a), (1, len(a + b) + 1, len(b), 1, a + "x"), (1, len(c) + 2, len(c) + 1, 1, "\ufffd"),
         (2, len(b) + 1, len(b), 1, "y"), (3, len(c) + 2, len(c) + 1, 1, "\ufffd"), (4, 12, 0, 0, "own " * 3), (4, 12, 0, 0, "own " * 3),
     ]
-    assert got == expected
+    assert got == sorted(expected)
 
 
 def test_fingerprints(docs, texts, nothing):
