@@ -93,9 +93,9 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / micros_per_day).cast("int"))
 
 
-def series_window(key: str = "symbol", order: str | list[str] = "date") -> WindowSpec:
-    orders = [order] if isinstance(order, str) else list(order)
-    return Window.partitionBy(key).orderBy(*orders)
+def series_window(key: str | list[str] = "symbol", order: str | list[str] = "date") -> WindowSpec:
+    keys, orders = ([x] if isinstance(x, str) else list(x) for x in (key, order))
+    return Window.partitionBy(*keys).orderBy(*orders)
 
 
 def rolling(

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from barwise.functions import sql_text as q
@@ -87,6 +87,12 @@ class FeatureSettings:
         """Longest frame among the windowed features (lags excluded)."""
         return max([*self.ma_windows, *self.volatility_windows, *self.volume_windows], default=1)
 
+    @property
+    def rows_needed(self) -> int:
+        """How many last bars of a symbol decide the features of its latest one."""
+        returns = [k + 1 for k in self.lags] + list(self.volatility_windows)
+        return max([self.max_window, *(n + 1 for n in returns)])
+
     def feature_names(self) -> list[str]:
         """Model-input feature names in their fixed order."""
         names = [f"return_lag_{k}" for k in self.lags]
@@ -212,10 +218,14 @@ def latest_feature_snapshot(
 ) -> DataFrame:
     """Each symbol's most recent bar with its features, when all of them are present.
 
-    The last bar has no label yet, which is exactly the bar a model scores.
+    The last bar has no label yet, which is exactly the bar a model scores. Only
+    as many last bars per symbol as its features look back on reach their windows.
     """
-    names = settings.feature_names()
-    all_rows = feature_matrix_all(clean, settings, key, order)
+    names = settings.validate().feature_names()
+    bars, whole = series_window(key, order), Window.partitionBy(key).orderBy(order)
+    after = F.count("*").over(whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) - F.row_number().over(bars)
+    tail = clean.withColumn("_after", after).where(F.col("_after") < settings.rows_needed).drop("_after")
+    all_rows = feature_matrix_all(tail, settings, key, order)
     complete = F.lit(True)
     for n in names:
         complete = complete & F.col(n).isNotNull()
@@ -463,60 +473,42 @@ ROW_ACCOUNTING_SQL = (
 # --- Several settings at once -----------------------------------------------
 
 
-# One long feature cell: the settings row, the feature name and its value.
-LONG_CELLS_TYPE = "array<struct<config_id:bigint,feature:string,value:double>>"
+def shared_column(settings: FeatureSettings, feature: str) -> str:
+    """Where ``features_of_all`` holds a feature: averages of prices differ by price column, the rest by name."""
+    return f"{settings.price_col}__{feature}" if feature.startswith(("ma_", "price_to_ma_")) else feature
 
 
-def features_long_by_settings(
-    clean: DataFrame,
-    settings_list: list[FeatureSettings],
-    key: str = "symbol",
-    order: str = "date",
+def features_of_all(
+    clean: DataFrame, settings_list: list[FeatureSettings], key: str = "symbol", order: str = "date"
 ) -> DataFrame:
-    """Long feature rows ``(config_id, symbol, date, feature, value)`` for several settings.
+    """Labeled bars without a missing value, with every feature that any of the settings asks for.
 
-    Every settings row's features are computed in the same window pass over
-    the labeled bars (identical window expressions are computed once). A
-    row is kept for a settings row when all labeled columns and all of that
-    row's features are present, exactly as ``generate_features`` would keep
-    it; kept rows are emitted in long form in one ``explode``.
+    Each distinct lag and window is computed once, whatever number of settings
+    shares it (see ``shared_column``). Features may be missing.
     """
+
+    def every(name: str, among: list[FeatureSettings]) -> tuple[int, ...]:
+        return tuple(sorted({x for s in among for x in getattr(s.validate(), name)}))
+
+    rest = {name: every(name, settings_list) for name in ("lags", "volatility_windows", "volume_windows")}
+    first, second = feature_columns(FeatureSettings(ma_windows=(), **rest), key, order)
+    for price in sorted({s.price_col for s in settings_list}):
+        windows = every("ma_windows", [s for s in settings_list if s.price_col == price])
+        averages = FeatureSettings((), windows, (), (), price, False)
+        for columns, more in zip((first, second), feature_columns(averages, key, order, f"{price}__")):
+            columns |= more
     labeled = add_labels(clean, key, order)
-    base = [c for c in labeled.columns if c != HAS_NEXT]
-    exprs: dict[str, Column] = {}
-    ratios: dict[str, Column] = {}
-    for s in settings_list:
-        s.validate()
-        first, second = feature_columns(s, key, order, prefix=f"_c{s.config_id}__")
-        exprs.update(first)
-        ratios.update(second)
-    wide = labeled.withColumns(exprs).withColumns(ratios).where(F.col(HAS_NEXT))
-    base_complete = F.lit(True)
-    for c in base:
-        base_complete = base_complete & F.col(c).isNotNull()
-    entries = []
-    for s in settings_list:
-        prefix = f"_c{s.config_id}__"
-        names = s.feature_names()
-        complete = base_complete
-        for n in names:
-            complete = complete & F.col(prefix + n).isNotNull()
-        cells = F.array(
-            *[
-                F.struct(
-                    F.lit(s.config_id).cast("bigint").alias("config_id"),
-                    F.lit(n).alias("feature"),
-                    F.col(prefix + n).alias("value"),
-                )
-                for n in names
-            ]
-        )
-        entries.append(F.when(complete, cells).otherwise(F.array().cast(LONG_CELLS_TYPE)))
-    exploded = wide.select(key, order, F.explode(F.concat(*entries)).alias("_cell"))
-    return exploded.select(
-        F.col("_cell.config_id").alias("config_id"),
-        key,
-        order,
-        F.col("_cell.feature").alias("feature"),
-        F.col("_cell.value").alias("value"),
-    )
+    wide = keep_labeled(labeled.withColumns(first).withColumns(second))
+    return wide.na.drop(how="any", subset=[c for c in labeled.columns if c != HAS_NEXT])
+
+
+def matrix_of(features: DataFrame, settings: FeatureSettings, key: str = "symbol", order: str = "date") -> DataFrame:
+    """The feature matrix of one of the settings, complete rows only, from ``features_of_all``."""
+    names = settings.feature_names()
+    return features.select(key, order, *[F.col(shared_column(settings, n)).alias(n) for n in names]).na.drop(how="any")
+
+
+def long_features(matrices: DataFrame, names: list[str], keys: list[str]) -> DataFrame:
+    """Matrices with different features, absent ones missing, as rows ``(*keys, feature, value)``."""
+    cells = F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).alias("value")) for n in names])
+    return matrices.select(*keys, F.inline(F.filter(cells, lambda c: c["value"].isNotNull())))

@@ -27,15 +27,16 @@ def clean_bars(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 
     What cleaning found is written beside the bars, in the same committed
     version of ``out_dir``: missing cells per column before filling, rows that
-    share a date, and negative values.
+    share a date, and negative values. Bars and reports come from one pass over the
+    feed, which sums up every day of a symbol.
     """
-    norm = feed(spark, tables_dir)
+    days = storage.cut_lineage(cleaning.day_summary(feed(spark, tables_dir)))
     target = out_dir or storage.job_dir(spark, "clean_bars")
     token, version = storage.begin_version(target)
-    storage.write_parquet(cleaning.clean_bars(norm), f"{version}/clean", ["symbol", "date"])
+    storage.write_parquet(cleaning.fill_forward(days), f"{version}/clean", ["symbol", "date"])
     bars = spark.read.parquet(f"{version}/clean")
-    storage.write_parquet(cleaning.missing_cells(norm), f"{version}/missing_cells")
-    storage.write_parquet(cleaning.duplicate_dates(norm), f"{version}/duplicate_dates")
+    storage.write_parquet(cleaning.missing_cells(days), f"{version}/missing_cells")
+    storage.write_parquet(cleaning.repeated_dates(days), f"{version}/duplicate_dates")
     storage.write_parquet(cleaning.negative_values(bars), f"{version}/negative_values")
     storage.commit_version(spark, target, token)
     return bars

@@ -5,6 +5,9 @@ Published tables are written as one committed version (see
 place, and a rerun writes a complete new one. Each written table is read
 back for the next step, which cuts the lineage so later steps read the
 small clean table instead of recomputing it from the raw feed.
+
+Exported tables lie in fixed folders, ``clean`` and ``labeled``, for readers that
+know no versions; an export replaces what the folders held.
 """
 
 from __future__ import annotations
@@ -46,19 +49,34 @@ def read_bars(spark: SparkSession, path: str, fmt: str = "parquet", labeled: boo
     return spark.read.parquet(path)
 
 
-def _publish_bars(
-    spark: SparkSession, norm: DataFrame, target: str, extra: dict[str, DataFrame], fmt: str = "parquet"
-) -> str:
-    """Clean, label and write both tables plus ``extra`` as one version; return its folder."""
+def _write_tables(spark: SparkSession, norm: DataFrame, folder: str, fmt: str = "parquet") -> DataFrame:
+    """Clean, label and write both tables to new folders; return the labeled rows with the last bars."""
     if fmt not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}")
+    write_bars(cleaning.clean_bars(norm), f"{folder}/clean", fmt)
+    with_labels = labels.add_labels(read_bars(spark, f"{folder}/clean", fmt))
+    write_bars(labels.keep_labeled(with_labels), f"{folder}/labeled", fmt)
+    return with_labels
+
+
+def write_bar_tables(spark: SparkSession, norm: DataFrame, out_dir: str, fmt: str = "parquet") -> None:
+    """Write the tables ``clean`` and ``labeled`` of normalized deliveries, replacing these folders of ``out_dir``.
+
+    Both are complete before either is replaced, so a failed run changes nothing.
+    """
+    staged = f"{out_dir.rstrip('/')}/_staged-{storage.new_token()}"
+    _write_tables(spark, norm, staged, fmt)
+    for name in ("clean", "labeled"):
+        storage.replace_folder(spark, f"{staged}/{name}", f"{out_dir.rstrip('/')}/{name}")
+    storage.remove_path(spark, staged)
+
+
+def _publish_bars(spark: SparkSession, norm: DataFrame, target: str, extra: dict[str, DataFrame]) -> str:
+    """Clean, label and write both tables plus ``extra`` as one version; return its folder."""
     token, version = storage.begin_version(target)
     for name, df in extra.items():
         storage.write_parquet(df, f"{version}/{name}")
-    write_bars(cleaning.clean_bars(norm), f"{version}/clean", fmt)
-    clean = read_bars(spark, f"{version}/clean", fmt)
-    with_labels = labels.add_labels(clean)
-    write_bars(labels.keep_labeled(with_labels), f"{version}/labeled", fmt)
+    with_labels = _write_tables(spark, norm, version)
     report = with_labels.groupBy("symbol").agg(
         F.count("*").alias("rows_before"), F.count_if(labels.HAS_NEXT).alias("rows_after")
     )
@@ -96,14 +114,16 @@ def daily_ingest(
 def bar_table_export(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """Publish the clean and labeled tables of the whole feed; report rows and symbols of each.
+    """Write the clean and labeled tables of the whole feed to folders; report rows and symbols of each.
 
-    ``fmt`` is ``parquet`` or ``csv`` (headed, empty fields for missing values).
+    They are ``<out_dir>/clean`` and ``<out_dir>/labeled``; earlier content of these
+    folders is replaced. ``fmt`` is ``parquet`` or ``csv`` (headed, empty fields for
+    missing values).
     """
     target = out_dir or storage.job_dir(spark, "bar_table_export")
-    version = _publish_bars(spark, feed(spark, tables_dir), target, {}, fmt)
+    write_bar_tables(spark, feed(spark, tables_dir), target, fmt)
     parts = [
-        read_bars(spark, f"{version}/{name}", fmt, labeled=name == "labeled")
+        read_bars(spark, f"{target}/{name}", fmt, labeled=name == "labeled")
         .agg(F.count("*").alias("rows"), F.count_distinct("symbol").alias("symbols"))
         .select(F.lit(label).alias("table_name"), "rows", "symbols")
         for name, label in (("clean", "clean"), ("labeled", "labeled"))
@@ -111,6 +131,21 @@ def bar_table_export(
     return parts[0].unionByName(parts[1])
 
 
+def vendor_csv_backfill(
+    spark: SparkSession, csv_path: str, out_dir: str | None = None, symbol: str | None = None
+) -> DataFrame:
+    """Load raw vendor CSV files, whose headers may differ, into the clean and labeled bar tables.
+
+    Lines count as delivered in the order of file names and line numbers (see
+    ``sources.csv_io.read_raw_bars_csv``). The folders ``clean`` and ``labeled`` of
+    ``out_dir`` are replaced. Fails, and changes neither, when a file lacks a required
+    field. Returns the labeled table as written.
+    """
+    target = out_dir or storage.job_dir(spark, "vendor_csv_backfill")
+    write_bar_tables(spark, csv_io.read_raw_bars_csv(spark, csv_path, symbol), target)
+    return spark.read.parquet(f"{target}/labeled")
+
+
 # --- SQL restatement (DuckDB) ----------------------------------------------
 
 _USABLE = "usable AS (SELECT * FROM feed WHERE symbol IS NOT NULL AND date IS NOT NULL)"

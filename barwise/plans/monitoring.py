@@ -158,9 +158,9 @@ def valid_settings(configs: DataFrame) -> Iterator[FeatureSettings]:
 def features_by_config(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The feature matrix of every valid settings row, in long form; invalid rows reported.
 
-    Clean bars are made once. Each settings row then gets its own plan and its
-    own ``config_id=`` folder, so their number has no limit. The matrices and
-    the report of rejected rows are committed together.
+    Every distinct lag and window is computed once for all settings rows. Each of
+    them then gets its own matrix in a ``config_id=`` folder, which is turned long
+    on reading. The matrices and the report of rejected rows are committed together.
     """
     configs = read_table(spark, tables_dir, "feature_configs")
     rejected = features.invalid_settings(configs)
@@ -168,18 +168,20 @@ def features_by_config(spark: SparkSession, tables_dir: str, out_dir: str | None
         log.warning("feature settings %s (%s) rejected: %s", row["config_id"], row["name"], "; ".join(row["problems"]))
     target = out_dir or storage.job_dir(spark, "features_by_config")
     token, version = storage.begin_version(target)
-    bars, written = None, 0
-    for settings in valid_settings(configs):
-        bars = bars or storage.cut_lineage(clean(spark, tables_dir))
-        long = features.features_long_by_settings(bars, [settings])
-        long.drop("config_id").write.parquet(f"{version}/matrices/config_id={settings.config_id}")
-        written += 1
+    valid = list(valid_settings(configs))
+    names = list(dict.fromkeys(n for s in valid for n in s.feature_names()))
+    if valid:
+        shared = storage.cut_lineage(features.features_of_all(clean(spark, tables_dir), valid))
+    for settings in valid:
+        matrix = features.matrix_of(shared, settings)
+        storage.write_parquet(matrix, f"{version}/matrices/config_id={settings.config_id}")
     rejected.write.mode("overwrite").parquet(f"{version}/rejected_settings")
     storage.commit_version(spark, target, token)
-    if not written:
+    if not names:
         return spark.createDataFrame([], "config_id bigint, symbol string, date date, feature string, value double")
-    back = spark.read.parquet(f"{version}/matrices")
-    return back.select(F.col("config_id").cast("bigint").alias("config_id"), "symbol", "date", "feature", "value")
+    schema = ", ".join(["config_id bigint", "symbol string", "date date", *(f"{n} double" for n in names)])
+    matrices = spark.read.schema(schema).parquet(f"{version}/matrices")
+    return features.long_features(matrices, names, ["config_id", "symbol", "date"])
 
 
 # --- SQL restatements (DuckDB) ---------------------------------------------

@@ -7,10 +7,13 @@ accepts ``inf``/``-inf`` and integral values written like ``1200.0``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.expressions import DATE_FORMAT, nan_to_null, normalize_symbol, trim_space
+from barwise.sources import storage
 from barwise.sources.vendor import conform_schema, standard_name
 
 # Column types of a labeled bar table.
@@ -40,26 +43,27 @@ def write_bars_csv(df: DataFrame, path: str, sort_within: list[str] | None = Non
     out.write.mode("overwrite").option("header", True).option("emptyValue", "").csv(path)
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every field as text, columns named by each file's own header.
+def read_by_header(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The headed CSV files under ``path``, one table of texts per different header.
 
-    Spark takes one header for a whole folder, so files whose headers differ
-    are read apart and joined by column name.
+    Spark takes one header for a whole read, so files are read together only where
+    their headers agree. Only the first line of each file is read to find out.
+    Columns are named by the files' own headers.
     """
+    files = sorted(spark.read.option("recursiveFileLookup", True).text(path).inputFiles())
+    by_head: dict[str, list[str]] = {}
+    for file, head in storage.first_lines(spark, files).items():
+        if head.strip():
+            by_head.setdefault(head, []).append(file)
     reader = spark.read.option("header", True).option("inferSchema", False)
-    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
-    heads = lines.where("file_block_start = 0").groupBy("file_path").agg(F.first("value").alias("head"))
-    headers = [r["head"] for r in heads.select("head").distinct().collect()]
-    if len(headers) < 2:
-        return reader.csv(path)
-    tables = []
-    for head in sorted(headers):
-        files = [r["file_path"] for r in heads.where(F.col("head") == head).toLocalIterator()]
-        tables.append(reader.csv(files))
-    out = tables[0]
-    for table in tables[1:]:
-        out = out.unionByName(table, allowMissingColumns=True)
-    return out
+    if not by_head:
+        return [reader.csv(path)]
+    return [reader.csv(own) for _, own in sorted(by_head.items())]
+
+
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Every field as text, columns bound by name over all files; a column that a file lacks is missing there."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), read_by_header(spark, path))
 
 
 def _typed(c: str, kind: str) -> Column:
@@ -137,57 +141,66 @@ def infer_column_types(spark: SparkSession, path: str) -> DataFrame:
     return counts.select(stacked).select(F.col("position").cast("int"), "column_name", "inferred_type")
 
 
-def with_file_order(df: DataFrame) -> DataFrame:
-    """Attach ``seq``: the row's 0-based position in file order (files by path, then offset).
+def with_file_order(tables: list[DataFrame]) -> list[DataFrame]:
+    """Attach ``seq``: the row's 0-based position in file order (files by path, then offset) over all tables.
 
-    ``df`` must come straight from a file scan. Without a global sort: a row's
+    The tables must come straight from file scans. Without a global sort: a row's
     position inside its file split follows from ``monotonically_increasing_id``
     (which counts up within a scan task), each split's first row and row
     count come from one aggregate with a row per split, and the splits'
-    offsets are a running sum over that small table, joined back by
-    broadcast (its size is bounded by the number of splits).
+    offsets are a running sum over that small table, joined back. It is part of the
+    same plan, as files may be split otherwise the next time they are read.
     """
-    tagged = df.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_mid"),
-    )
-    splits = tagged.groupBy("_file", "_block").agg(
-        F.min("_mid").alias("_first"), F.count("*").alias("_rows")
+    split = ["_file", "_block"]
+    tagged = [
+        table.select(
+            "*",
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_mid"),
+        )
+        for table in tables
+    ]
+    splits = [t.groupBy(*split).agg(F.min("_mid").alias("_first"), F.count("*").alias("_rows")) for t in tagged]
+    before = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = reduce(DataFrame.unionByName, splits).select(
+        *split, "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
     )
-    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        "_file", "_block", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
-    )
-    joined = tagged.join(F.broadcast(offsets), ["_file", "_block"])
     seq = (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("bigint")
-    return joined.select(*df.columns, seq.alias("seq"))
-
-
-def read_raw_bars_csv(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
-    """Raw bars from headed vendor CSV files, in delivery (file) order, ready for cleaning.
-
-    Column names are standardized and the bar columns conformed (required
-    columns must exist); ``seq`` numbers rows in file order; a file without a
-    ticker column takes ``symbol``. The result has the columns that
-    ``sources.tables.normalize_feed`` produces, so all cleaning jobs apply.
-    """
-    raw = read_raw_csv(spark, path)
-    ordered = with_file_order(raw)
-    names = {standard_name(c): c for c in raw.columns}
-    sym = names.get("symbol") or names.get("ticker")
-    if sym is None and symbol is None:
-        raise ValueError(f"CSV at {path} has no symbol column and no symbol was given")
-    raw_symbol = F.col(sym) if sym is not None else F.lit(symbol)
-    conformed = conform_schema(
-        ordered.withColumn("_raw_symbol", raw_symbol).withColumn("_raw_date", F.col(names.get("date", "date"))),
-        carried=("seq", "_raw_symbol", "_raw_date"),
-    )
+    return [t.join(offsets, split).select(*table.columns, seq.alias("seq")) for t, table in zip(tagged, tables)]
+
+
+def _raw_bars(table: DataFrame, path: str, symbol: str | None) -> DataFrame:
+    names = {standard_name(c): c for c in table.columns}
+    ticker = names.get("symbol") or names.get("ticker")
+    if ticker is None and symbol is None:
+        raise ValueError(f"a CSV file at {path} has no symbol column and no symbol was given")
+    own = {
+        "_raw_symbol": F.col(f"`{ticker}`") if ticker is not None else F.lit(symbol),
+        "_raw_date": F.col(f"`{names['date']}`") if "date" in names else F.lit(None),
+    }
+    conformed = conform_schema(table.withColumns(own), carried=("seq", *own))
+    adjusted = [] if "adj_close" in conformed.columns else [F.lit(None).cast("double").alias("adj_close")]
     return conformed.select(
         normalize_symbol("_raw_symbol").alias("symbol"),
         "seq",
-        *[c for c in conformed.columns if c not in ("seq", "_raw_symbol", "_raw_date")],
+        *[c for c in conformed.columns if c not in ("seq", *own)],
+        *adjusted,
         F.col("_raw_symbol").alias("raw_symbol"),
         F.col("_raw_date").alias("raw_date"),
     )
+
+
+def read_raw_bars_csv(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
+    """Raw bars from headed vendor CSV files, in delivery (file) order, ready for cleaning.
+
+    Files may differ in field order, in the case of their headers and in further
+    fields, which are dropped. Names are standardized and the bar columns conformed
+    file by file: a file that lacks a required column is an error, one without
+    ``adj_close`` has none, one without a ticker takes ``symbol``. ``seq`` numbers rows
+    in file order over all files, so equal lines stay separate deliveries. The
+    result has the columns that ``sources.tables.normalize_feed`` produces, so all
+    cleaning jobs apply.
+    """
+    tables = with_file_order(read_by_header(spark, path))
+    return reduce(DataFrame.unionByName, [_raw_bars(table, path, symbol) for table in tables])

@@ -12,6 +12,9 @@ data, so a job stopped midway leaves the previous version as the current
 one; a rerun simply writes a new version. Several tables (and a job's state)
 can share one version folder and one marker, which commits them together.
 Old versions are kept; removing them is left to the storage's retention.
+
+Fixed folders. A table that others read by path is finished in a folder of its
+own and then put in place (``replace_folder``). What was there moves aside.
 """
 
 from __future__ import annotations
@@ -19,10 +22,13 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 COMMITS = "_commits"
+REPLACED = "_replaced"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -124,6 +130,43 @@ def remove_path(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def replace_folder(spark: SparkSession, finished: str, target: str) -> None:
+    """Put the ``finished`` folder in place of ``target``, so that reading it gives the new content only.
+
+    Earlier content is not deleted: it moves to ``_replaced/`` beside the target, which
+    readers of the parent folder skip, until its owner removes it. A stop between the
+    two moves leaves it there, and a rerun puts the new folder in place.
+    """
+    parent, name = target.rstrip("/").rsplit("/", 1)
+    new, fs = _fs(spark, finished)
+    old, _ = _fs(spark, target)
+    if fs.exists(old):
+        aside, _ = _fs(spark, f"{parent}/{REPLACED}/{name}-{new_token()}")
+        fs.mkdirs(aside.getParent())
+        if not fs.rename(old, aside):
+            raise OSError(f"could not move {target} aside")
+    if not fs.rename(new, old):
+        raise OSError(f"could not move {finished} to {target}")
+
+
+def first_lines(spark: SparkSession, paths: Iterable[str]) -> dict[str, str]:
+    """The first line of every text file, reading no further; compressed files too."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def first(path: str) -> str:
+        p, fs = _fs(spark, path)
+        stream, codec = fs.open(p), codecs.getCodec(p)
+        try:
+            text = stream if codec is None else codec.createInputStream(stream)
+            return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(text, "UTF-8")).readLine() or ""
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor(16) as pool:
+        return dict(zip(paths, pool.map(first, paths)))
+
+
 def write_parquet(df: DataFrame, path: str, sort_within: list[str] | None = None) -> None:
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
     out.write.mode("overwrite").parquet(path)

@@ -59,16 +59,6 @@ def usable_rows(norm: DataFrame) -> DataFrame:
     return norm.where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
 
 
-def distinct_deliveries(norm: DataFrame) -> DataFrame:
-    """One row per delivery: exact replays share ``seq`` and collapse to one.
-
-    Implemented as an aggregate so that replays are combined map-side before
-    the shuffle, however many copies one delivery has.
-    """
-    others = [c for c in norm.columns if c != "seq"]
-    return norm.groupBy("seq").agg(*[F.first(c).alias(c) for c in others]).select(*norm.columns)
-
-
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The normalized bar feed of a tables folder."""
     return normalize_feed(read_table(spark, tables_dir, "bar_feed"))

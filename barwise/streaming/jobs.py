@@ -213,17 +213,17 @@ class BarUpsertSink:
             )
             best = self._best(usable(batch).select(*UPSERT_COLUMNS))
             n = store.buckets
-            touched = [r[0] for r in best.select(bucket_of("symbol", n)).distinct().collect()]
-            previous = bar_store.read_store_table(spark, store, "bars", touched)
+            touched, whole, previous = bar_store.rows_to_merge(spark, store, "bars", best)
             merged = best if previous is None else self._best(best.unionByName(previous.select(*UPSERT_COLUMNS)))
             key = spark.createDataFrame([(batch_id,)], "key bigint")
             processed = key if done is None else done.unionByName(key)
             self._store = bar_store.commit_update(
                 spark,
                 store,
-                {"bars": lambda _f: merged.withColumn("bucket", bucket_of("symbol", n))},
+                {"bars": lambda _f: merged.withColumn("bucket", bucket_of("symbol", n))} if touched else {},
                 touched,
                 processed,
+                whole,
             )
         finally:
             batch.unpersist()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import math
 import os
 import tempfile
@@ -52,6 +53,22 @@ def test_bar_table_export_counts(spark, sf001):
     assert_same_rows(ingest.bar_table_export(spark, sf001, out_dir=out), sf001, ingest.BAR_TABLE_EXPORT_SQL)
 
 
+def test_export_replaces_the_content_of_its_folders(spark, sf001, tmp_path):
+    from barwise.operators import cleaning, labels
+
+    out = str(tmp_path)
+    norm = read_feed(spark, sf001)
+    ingest.write_bar_tables(spark, norm.where("date < '2020-01-01'"), out)
+    earlier = spark.read.parquet(f"{out}/clean").count()
+    ingest.write_bar_tables(spark, norm, out)
+    assert_same_rows(spark.read.parquet(f"{out}/clean"), sf001, cleaning.CLEAN_BARS_SQL)
+    assert_same_rows(spark.read.parquet(f"{out}/labeled"), sf001, labels.LABEL_BARS_SQL)
+    # Earlier content stays aside, and nothing else is left.
+    assert sorted(os.listdir(out)) == ["_replaced", "clean", "labeled"]
+    aside = [d for d in os.listdir(f"{out}/_replaced") if d.startswith("clean")]
+    assert len(aside) == 1 and spark.read.parquet(f"{out}/_replaced/{aside[0]}").count() == earlier
+
+
 def test_csv_round_trip_keeps_nulls_infinities_and_dates(spark):
     # Made-up rows covering missing values, infinities and a zero price.
     rows = [
@@ -112,9 +129,8 @@ def test_bar_table_export_csv_round_trip(spark, odd):
 
     out = tempfile.mkdtemp(prefix="export-")
     counts = {r.table_name: r.rows for r in ingest.bar_table_export(spark, odd, out_dir=out, fmt="csv").collect()}
-    version = storage.current_version(spark, out)
-    back_clean = ingest.read_bars(spark, f"{version}/clean", "csv")
-    back_labeled = ingest.read_bars(spark, f"{version}/labeled", "csv", labeled=True)
+    back_clean = ingest.read_bars(spark, f"{out}/clean", "csv")
+    back_labeled = ingest.read_bars(spark, f"{out}/labeled", "csv", labeled=True)
     expected_clean = clean(spark, odd)
     expected_labeled = labels.label_bars(expected_clean)
     assert counts == {"clean": expected_clean.count(), "labeled": expected_labeled.count()}
@@ -144,7 +160,7 @@ def test_raw_csv_rows_keep_file_order(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
         bars = csv_io.read_raw_bars_csv(spark, path, symbol=" abc ")
-        raw = csv_io.with_file_order(csv_io.read_raw_csv(spark, path))
+        (raw,) = csv_io.with_file_order(csv_io.read_by_header(spark, path))
         assert raw.where(F.col("seq") != F.col("n").cast("bigint")).isEmpty()
         assert bars.select("seq").distinct().count() == 3000
     finally:
@@ -167,3 +183,31 @@ def test_cleaning_and_labeling_write_their_reports(spark, odd, tmp_path):
     assert sum(r.class_0 + r.class_1 for r in counts) == rows
     report = storage.read_current(spark, out, "label_report").collect()
     assert sum(r.labeled_rows for r in report) == rows and all(r.passed == (r.labeled_rows > 0) for r in report)
+
+
+def _write_csv(folder, name: str, lines: list[str]) -> None:
+    folder.mkdir(exist_ok=True)
+    data = "\n".join(lines).encode() + b"\n"
+    (folder / name).write_bytes(gzip.compress(data) if name.endswith(".gz") else data)
+
+
+def test_raw_files_with_different_headers(spark, tmp_path):
+    # Made-up vendor files: other field order and case, further fields, no adjusted close, and an equal line twice.
+    _write_csv(tmp_path / "in", "1.csv", ["Symbol,Date,Open,High,Low,Close,Volume", "a,2024-01-02,1,2,0.5,1.5,10", "a,2024-01-02,1,2,0.5,1.5,10"])
+    _write_csv(tmp_path / "in", "2.csv.gz", ["ADJ CLOSE,CLOSE,DATE,Extra,SYMBOL,LOW,HIGH,VOLUME,OPEN", "1.4,1.6,2024-01-02,x, A ,0.4,2.1,11,1.1"])
+    _write_csv(tmp_path / "in", "3.csv", ["Symbol,Date,Open,High,Low,Close,Volume", "A,2024-01-02,,,,1.7,12", "A,2024-01-03,1,2,0.5,3.4,13"])
+    rows = csv_io.read_raw_bars_csv(spark, str(tmp_path / "in")).orderBy("seq").collect()
+    assert [(r.seq, r.symbol, r.open, r.close, r.volume, r.adj_close) for r in rows] == [
+        (0, "A", 1.0, 1.5, 10.0, None), (1, "A", 1.0, 1.5, 10.0, None), (2, "A", 1.1, 1.6, 11.0, 1.4),
+        (3, "A", None, 1.7, 12.0, None), (4, "A", 1.0, 3.4, 13.0, None),
+    ]
+    labeled = ingest.vendor_csv_backfill(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+    assert [(r.symbol, r.open, r.close, r.adj_close, r.next_day_return, r.target) for r in labeled] == [("A", 1.1, 1.7, 1.4, 1.0, 1)]
+
+
+def test_a_raw_file_without_a_required_field_changes_nothing(spark, tmp_path):
+    _write_csv(tmp_path / "in", "1.csv", ["Symbol,Date,Open,High,Low,Close,Volume", "a,2024-01-02,1,2,0.5,1.5,10"])
+    _write_csv(tmp_path / "in", "2.csv", ["Symbol,Date,Open,High,Low,Close", "a,2024-01-03,1,2,0.5,1.5"])
+    with pytest.raises(ValueError, match="volume"):
+        ingest.vendor_csv_backfill(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
