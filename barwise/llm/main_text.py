@@ -10,6 +10,7 @@ content; their short lines are returned too, but lists of links are not.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -88,6 +89,7 @@ class Lines(HTMLParser):
         self.pieces: list[tuple[int, bool, str]] = []
         self.tags = 0
         self.open = [Open("body", 0, 0, False)]
+        self.opened = Counter(["body"])  # open elements by tag
         self.boxes = [(0, "body")]
         self.marks = [0]
 
@@ -100,9 +102,12 @@ class Lines(HTMLParser):
 
     def end(self, tags: frozenset[str], limits: frozenset[str] | None) -> None:
         """End the nearest open element of ``tags``, unless one of ``limits`` (or any block) is nearer."""
+        if not any(self.opened[tag] for tag in tags):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             tag = self.open[i].tag
             if tag in tags:
+                self.opened.subtract(x.tag for x in self.open[i:])
                 del self.open[i:]
                 return
             if tag in limits if limits is not None else tag not in INLINE:
@@ -126,7 +131,7 @@ class Lines(HTMLParser):
         if tag in VOID or tag in ("html", "head", "body"):
             return
         if mark != GONE:
-            if tag in LEFT_OUT or (tag == "header" and not any(x.tag in PARTS for x in self.open)):
+            if tag in LEFT_OUT or (tag == "header" and not any(self.opened[x] for x in PARTS)):
                 mark = GONE
             elif tag == "form" or (attrs and _marked(attrs)):
                 self.marks.append(mark)
@@ -135,6 +140,14 @@ class Lines(HTMLParser):
                 self.boxes.append((box, tag))
                 box = len(self.boxes) - 1
         self.open.append(Open(tag, box, mark, link or tag == "a"))
+        self.opened[tag] += 1
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...]>``; a section of an unknown kind counts as a comment, as in browsers."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, report)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:

@@ -109,13 +109,13 @@ def mix_sources(
 
     ``size`` is the document's number of words (null text: 0), ``repeats`` how
     often the mix takes it (0 to ``most``), ``taken`` the words that makes. The choice depends on ids, lengths and ``seed`` alone. A null source
-    is a source of its own; rows that share an id are told apart by their
-    length only. Other columns are ignored.
+    is a source of its own. Rows without an id and rows that share one count one by
+    one. Other columns are ignored.
     """
     words = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
     rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), words.alias("size"))
-    # A join key that a null source has as well.
-    rows = stored(rows.withColumn("origin", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))), "sizes")
+    # A join key that a null source has as well, and a number that tells rows with one id apart.
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()).withColumn("origin", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))), "sizes")
     lengths = stored(rows.groupBy("origin", "source", "size").agg(F.count("*").alias("have")), "lengths")
     totals = lengths.groupBy("origin", "source").agg(F.sum(F.col("size") * F.col("have")).alias("source_size"))
     rounds = F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0)).cast("long")
@@ -137,9 +137,9 @@ def mix_sources(
 
     # Where a length is taken in part, the documents with the smallest hashes go in.
     # Hash ranges of bounded size are ranked apart, so one common length fills many tasks.
-    ticket = F.xxhash64(F.lit(seed), "doc_id")
+    ticket = F.xxhash64(F.lit(seed), F.coalesce("doc_id", "row"))
     parts = F.ceil(F.col("have") / RANKED_TOGETHER)
-    drawn = rows.select("doc_id", "origin", "size").join(chosen.where("take > 0").drop("every"), ["origin", "size"])
+    drawn = rows.select("row", "doc_id", "origin", "size").join(chosen.where("take > 0").drop("every"), ["origin", "size"])
     drawn = drawn.withColumn("ticket", ticket).withColumn("range", F.pmod(F.xxhash64("ticket"), parts))
     by_range = Window.partitionBy("origin", "size").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ahead = (
@@ -148,20 +148,19 @@ def mix_sources(
         .withColumn("ahead", F.coalesce(F.sum("n").over(by_range), F.lit(0)))
         .drop("n")
     )
-    place = F.row_number().over(Window.partitionBy("origin", "size", "range").orderBy("ticket", "doc_id"))
+    place = F.row_number().over(Window.partitionBy("origin", "size", "range").orderBy("ticket", "doc_id", "row"))
     winners = (
         drawn.withColumn("place", place)
         .join(ahead, ["origin", "size", "range"])
         .where("ahead + place <= take")
-        .select("doc_id", "origin", "size", F.lit(1).alias("won"))
-        .distinct()
+        .select("row", F.lit(1).alias("won"))
     )
     every = chosen.where("every > 0").select("origin", "size", "every")
     repeats = F.col("rounds") + F.coalesce("every", F.lit(0)) + F.coalesce("won", F.lit(0))
     return (
         rows.join(sources, "origin")
         .join(every, ["origin", "size"], "left")
-        .join(winners, ["doc_id", "origin", "size"], "left")
+        .join(winners, "row", "left")
         .withColumn("repeats", repeats)
         .withColumn("taken", F.col("size") * F.col("repeats"))
         .select("doc_id", "source", "size", "source_size", "target", "taken", "repeats")

@@ -20,6 +20,9 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_WORDS = 300_000
 
+# White space of at least this length is encoded apart: it would exhaust the splitter's stack.
+LONG_SPACE = 4096
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_SPACE)
 _LOOSE_SPACE = re.compile(r" (?=\s)")
 _WORD_START = re.compile(r" (?=\S)")
 
@@ -27,8 +30,9 @@ _WORD_START = re.compile(r" (?=\S)")
 class _Words(dict):
     """Ids of words that follow a space, encoded when first seen."""
 
-    def __init__(self, encoding: tiktoken.Encoding) -> None:
-        self.encoding = encoding
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.encoding = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.uncut = tiktoken.Encoding("uncut", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
@@ -37,7 +41,13 @@ class _Words(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), np.uint32).tobytes()
+        ids, at = [], 0
+        for space in _LONG_SPACE.finditer(text) if len(text) >= LONG_SPACE else ():
+            # The last one belongs to what follows.
+            end = space.end() - (space.end() < len(text))
+            ids += self.encoding.encode_ordinary(text[at : space.start()]) + self.uncut.encode_ordinary(text[space.start() : end])
+            at = end
+        return np.array(ids + self.encoding.encode_ordinary(text[at:]), np.uint32).tobytes()
 
 
 class TokenIds:
@@ -51,7 +61,7 @@ class TokenIds:
     def __init__(self, path: str) -> None:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.words = _Words(tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}))
+        self.words = _Words(ranks)
         with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as file:
             added = json.load(file)["added_tokens"]
         if any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added):

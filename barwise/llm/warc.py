@@ -52,10 +52,10 @@ def page_records(pages: DataFrame, date: str = DATE) -> DataFrame:
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("html"))
-    digest = F.sha2("html", 256)
-    keys = pages.where((F.octet_length("html") >= REVISIT_BYTES) & F.col("page_id").isNotNull()).select("page_id", digest.alias("digest"))
+    pages = pages.withColumn("digest", F.sha2("html", 256))
+    keys = pages.where((F.octet_length("html") >= REVISIT_BYTES) & F.col("page_id").isNotNull()).select("page_id", "digest")
     shared = keys.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    later = keys.join(shared, "digest").where("page_id > refers_to").select("page_id", "refers_to")
+    later = keys.join(shared, "digest").where("page_id > refers_to").distinct().drop("n")
     revisit = F.col("refers_to").isNotNull()
 
     def line(name: str, value) -> F.Column:
@@ -69,12 +69,12 @@ def page_records(pages: DataFrame, date: str = DATE) -> DataFrame:
         line("WARC-Record-ID", urn("page_id")),
         line("WARC-Date", F.lit(date)),
         F.coalesce(line("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20]+", "%20")), F.lit("")),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), digest)),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         F.when(revisit, line("WARC-Refers-To", urn("refers_to"))).otherwise(""),
         F.lit("Content-Type: application/http;msgtype=response\r\n"),
         line("Content-Length", F.octet_length(block).cast("string")),
     )
-    return pages.join(later, "page_id", "left").select(F.concat(head, F.lit("\r\n"), block, F.lit("\r\n")).alias("record"))
+    return pages.join(later, ["page_id", "digest"], "left").select(F.concat(head, F.lit("\r\n"), block, F.lit("\r\n")).alias("record"))
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
@@ -205,18 +205,24 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What the archives say about every page after writing all pages and reading them back."""
+    """What the archives say about every page after writing all pages and reading them back.
+
+    Rows that share a ``page_id`` stay rows of their own, equal ones all with their
+    content. A page without an id has a record that nothing refers to.
+    """
     path = f"{job_dir(spark, 'llm')}/archives"
     write_archives(read_corpus(spark, tables_dir, "pages"), path)
     records = read_archives(spark, path).where("kind != 'gap'")
     rows = records.select(
-        F.col("record_id").cast("long").alias("page_id"),
+        F.col("record_id").try_cast("long").alias("page_id"),
         F.octet_length("payload").cast("long").alias("own_bytes"),
         F.coalesce(F.sha2("payload", 256), "digest").alias("payload_digest"),
         F.col("kind").alias("record_type"),
         F.col("refers_to").cast("long").alias("refers_to"),
     )
-    first = rows.where("own_bytes IS NOT NULL").select(F.col("page_id").alias("refers_to"), F.col("own_bytes").alias("bytes"))
-    return rows.join(first, "refers_to", "left").select(
+    first = rows.where("own_bytes IS NOT NULL").select(
+        F.col("page_id").alias("refers_to"), "payload_digest", F.col("own_bytes").alias("bytes")
+    )
+    return rows.join(first.distinct(), ["refers_to", "payload_digest"], "left").select(
         "page_id", F.coalesce("own_bytes", "bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
     )
