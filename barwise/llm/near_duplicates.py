@@ -143,7 +143,9 @@ def _pairs_apart(texts: DataFrame, share: int) -> DataFrame:
 
     ``texts`` has ``doc``, ``component`` and ``grams``. Sets are ordered by how
     many texts have a run. From the first run that two sets share, both must
-    have as many runs left as they need to have in common.
+    have as many runs left as they need to have in common. A text is addressed to
+    the other components that have its run, so that members of one large group
+    never meet each other.
     """
     runs = texts.select("doc", "component", "grams").mapInArrow(_runs, "run long, doc long, component long, size long")
     common = runs.groupBy("run").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
@@ -156,14 +158,18 @@ def _pairs_apart(texts: DataFrame, share: int) -> DataFrame:
     keys = ordered.select("doc", "component", "size", F.size("runs").alias("n"), F.posexplode("runs.run").alias("at", "run"))
     keys = keys.withColumn("rest", F.col("n") - F.col("at")).where(100 * F.col("rest") >= share * F.col("size"))
     keys = stored(keys.select("run", "doc", "component", "size", "rest"), "keys")
-    small, large = keys.where((100 + share) * F.col("rest") >= 2 * share * F.col("size")).alias("s"), keys.alias("l")
-    fits = (
-        (F.col("s.run") == F.col("l.run"))
-        & (F.col("s.component") != F.col("l.component"))
-        & (F.col("s.size") <= F.col("l.size"))
-        & ((100 + share) * F.least("s.rest", "l.rest") >= share * (F.col("s.size") + F.col("l.size")))
+    groups = keys.groupBy("run", F.col("component").alias("other")).agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    groups = stored(groups, "groups")
+    need = lambda rest, size: (100 + share) * rest >= share * (F.col("size") + size)
+    small = (
+        keys.join(groups, "run")
+        .where((F.col("component") != F.col("other")) & (F.col("size") <= F.col("most")))
+        .where(need(F.col("rest"), F.greatest("least", "size")))
+        .select("run", "other", "doc", "size", "rest")
     )
-    return small.join(large, fits).select(F.col("s.doc").alias("doc"), F.col("l.doc").alias("hub"))
+    large = keys.select("run", F.col("component").alias("other"), F.col("doc").alias("hub"), F.col("size").alias("larger"), F.col("rest").alias("left"))
+    fits = (F.col("size") <= F.col("larger")) & need(F.least("rest", "left"), F.col("larger"))
+    return small.join(large, ["run", "other"]).where(fits).select("doc", "hub")
 
 
 def near_duplicates(docs: DataFrame, share: int = SHARE) -> DataFrame:
