@@ -2,20 +2,24 @@
 
 Every window of 64 bytes has an entropy, measured by how many of its byte pairs
 are equal. Entropies that are rare in the corpus rank first. A window that
-ranks first among its neighbours again and again is a feature. Short texts and
-those that repeat a few bytes may have none; there every window that ranks first
-at least once is a feature, and so is the whole text. Features go into Bloom filters of 2,048 bits, a new one whenever 160 features fill the last, and
-the chain of filters is the fingerprint. Two fingerprints are as alike as the
-bits that their filters share beyond chance.
+ranks first among its neighbours again and again is a feature. Texts that repeat a
+few bytes may have none; there every window that ranks first at least once is a
+feature, and so is the whole text. In a short text few windows outlast an edit, so
+there windows of 16 bytes are the features, drawn by their hashes, and the whole
+text. Features go into Bloom filters of 2,048 bits, a new one whenever 160 features
+fill the last, and the chain of filters is the fingerprint. Two fingerprints are as
+alike as the bits that their filters share beyond chance.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +34,11 @@ FILTER_FEATURES = 160
 BITS_PER_FEATURE = 5
 SLICE = 256 << 10
 NEIGHBOURS = 4_000
+# Texts of up to so many bytes have all their short windows as features.
+SHORT_TEXT = 320
+SHORT_WINDOW = 16
+# Features that stand for a whole text, enough to tell it from one that goes on after it.
+WHOLE = 3
 _FACTORS = powers(0x9E3779B97F4A7C15, WINDOW // 8 + 1)[1:]
 
 
@@ -95,6 +104,16 @@ def _features(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> tuple
     return at, mix((mix(np.ascontiguousarray(bytes_).view(np.uint64)) * _FACTORS).sum(axis=1, dtype=np.uint64)), plain
 
 
+def _short_features(data: np.ndarray) -> np.ndarray:
+    """Hashes of the distinct short windows of a text: the smallest ones, so many as fill one filter with the whole text."""
+    parts = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, SHORT_WINDOW)).view(np.uint64)
+    return np.unique(mix((mix(parts) * _FACTORS[:2]).sum(axis=1, dtype=np.uint64)))[: FILTER_FEATURES - WHOLE]
+
+
+def _whole(data: np.ndarray) -> np.ndarray:
+    return np.frombuffer(hashlib.blake2b(data.tobytes(), digest_size=8 * WHOLE).digest(), np.uint64)
+
+
 def _filters(features: np.ndarray) -> bytes:
     chain = np.zeros((-(-len(features) // FILTER_FEATURES), FILTER_BITS), bool)
     row = np.arange(len(features)) // FILTER_FEATURES
@@ -104,16 +123,18 @@ def _filters(features: np.ndarray) -> bytes:
 
 
 def fingerprints(texts: list[bytes], ranks: np.ndarray) -> list[bytes]:
-    """The filters of every text. A text shorter than a window is one feature; only an empty one has no filter."""
+    """The filters of every text. A text below 16 bytes is one feature; only an empty one has no filter."""
     out = []
     batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_binary())], ["text"])
     for part, data, offsets in slices(batch, size=SLICE):
         at, hashes, plain = _features(data, offsets, ranks)
         ends = np.searchsorted(at, offsets)
         for i, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
-            if plain[i] and offsets[i] < offsets[i + 1]:
-                own = hashlib.blake2b(data[offsets[i] : offsets[i + 1]].tobytes(), digest_size=8).digest()
-                out.append(_filters(np.append(np.unique(hashes[a:b]), np.frombuffer(own, np.uint64))))
+            text = data[offsets[i] : offsets[i + 1]]
+            if SHORT_WINDOW <= len(text) <= SHORT_TEXT:
+                out.append(_filters(np.append(_short_features(text), _whole(text))))
+            elif plain[i] and len(text):
+                out.append(_filters(np.append(np.unique(hashes[a:b]), _whole(text))))
             else:
                 out.append(_filters(hashes[a:b]))
     return out
@@ -175,12 +196,17 @@ def compare_with_edits(docs: DataFrame, neighbours: int = NEIGHBOURS) -> DataFra
     order = F.coalesce(F.col("doc_id"), F.lit(-(2**63)))
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     ranks = rarity_ranks(docs)
-    # Ranges of neighbours; each also gets the first document of the range after it.
-    parts = max(1, docs.count() // neighbours)
+    # One range of neighbours per task; each also gets the first document of the range after it.
+    parts = max(1, min(docs.count() // neighbours, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     steps = [i / parts for i in range(1, parts)]
     limits = docs.agg(F.percentile_approx(order, steps)).first()[0] if steps else []
-    limits = F.array(*[F.lit(x).cast("long") for x in sorted(set(limits or []))]) if limits else F.array().cast("array<long>")
-    ranged = docs.withColumn("order", order).withColumn("range", F.size(F.filter(limits, lambda x: x >= F.col("order"))))
+    splits = [-math.inf, *sorted({float(x) for x in limits or []}), math.inf]
+    ranged = docs.withColumn("order", order).withColumn("place", F.col("order").cast("double"))
+    if len(splits) > 2:
+        ranged = Bucketizer(splits=splits, inputCol="place", outputCol="bucket").transform(ranged)
+        ranged = ranged.withColumn("range", (F.lit(len(splits)) - F.col("bucket")).cast("int")).drop("bucket")
+    else:
+        ranged = ranged.withColumn("range", F.lit(0))
     heads = ranged.groupBy("range").agg(F.max("order").alias("order"))
     along = Window.orderBy("range")
     last = F.max("range").over(Window.partitionBy())

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import time
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from barwise.llm import warc
+from barwise.llm import fingerprints, warc
 from barwise.llm.main_text import main_text
 from barwise.llm.mixing import mix_sources
 from barwise.llm.tokens import token_ids
@@ -52,3 +53,14 @@ def test_mix_counts_rows_without_or_with_one_id(spark):
     for source in ("s", "t"):
         own = [r for r in got if r.source == source]
         assert abs(sum(r.taken for r in own) - own[0].target) <= 30
+
+
+def test_edited_short_texts_are_recognised():
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 8)))
+    ranks = np.random.default_rng(4).permutation(fingerprints.PAIRS + 1).astype(np.uint64)
+    for n in range(60, 320, 10):
+        text, other = (" ".join(word() for _ in range(80))[:n] for _ in range(2))
+        edited = text[: n - n // 3] + other[: n // 3]
+        own, changed, unlike = fingerprints.fingerprints([x.encode() for x in (text, edited, other)], ranks)
+        assert fingerprints.likeness(own, changed) > 0.4 and fingerprints.likeness(own, unlike) < 0.2
