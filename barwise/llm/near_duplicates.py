@@ -23,6 +23,7 @@ few pairs. Every pair is confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ BANDS = 32
 ROWS = 4
 BINS = BANDS * ROWS
 SHARE = 75
+# Texts of one component with a run in common, from which on they are kept apart.
+CROWD = 64
 
 _BIN_STARTS = np.arange(BINS, dtype=np.uint64) << np.uint64(57)
 _BORROW = np.argsort(np.random.default_rng(5).random((BINS, BINS)), axis=1)
@@ -143,9 +146,9 @@ def _pairs_apart(texts: DataFrame, share: int) -> DataFrame:
 
     ``texts`` has ``doc``, ``component`` and ``grams``. Sets are ordered by how
     many texts have a run. From the first run that two sets share, both must
-    have as many runs left as they need to have in common. A text is addressed to
-    the other components that have its run, so that members of one large group
-    never meet each other.
+    have as many runs left as they need to have in common. Where a run is common
+    to many texts of a component, these are only addressed to other components, so
+    that members of one large group never meet each other.
     """
     runs = texts.select("doc", "component", "grams").mapInArrow(_runs, "run long, doc long, component long, size long")
     common = runs.groupBy("run").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
@@ -158,18 +161,24 @@ def _pairs_apart(texts: DataFrame, share: int) -> DataFrame:
     keys = ordered.select("doc", "component", "size", F.size("runs").alias("n"), F.posexplode("runs.run").alias("at", "run"))
     keys = keys.withColumn("rest", F.col("n") - F.col("at")).where(100 * F.col("rest") >= share * F.col("size"))
     keys = stored(keys.select("run", "doc", "component", "size", "rest"), "keys")
-    groups = keys.groupBy("run", F.col("component").alias("other")).agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    groups = stored(groups, "groups")
-    need = lambda rest, size: (100 + share) * rest >= share * (F.col("size") + size)
-    small = (
-        keys.join(groups, "run")
-        .where((F.col("component") != F.col("other")) & (F.col("size") <= F.col("most")))
-        .where(need(F.col("rest"), F.greatest("least", "size")))
-        .select("run", "other", "doc", "size", "rest")
+    crowds = keys.groupBy("run", "component").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).drop("n")
+    crowds = stored(crowds.withColumn("crowd", F.lit(True)), "crowds")
+    keys = stored(keys.join(crowds, ["run", "component"], "left").withColumn("crowd", F.coalesce("crowd", F.lit(False))), "keys")
+    small, large = keys.where((100 + share) * F.col("rest") >= 2 * share * F.col("size")), keys
+    fits = (
+        (F.col("s.component") != F.col("l.component"))
+        & (F.col("s.size") <= F.col("l.size"))
+        & ((100 + share) * F.least("s.rest", "l.rest") >= share * (F.col("s.size") + F.col("l.size")))
     )
-    large = keys.select("run", F.col("component").alias("other"), F.col("doc").alias("hub"), F.col("size").alias("larger"), F.col("rest").alias("left"))
-    fits = (F.col("size") <= F.col("larger")) & need(F.least("rest", "left"), F.col("larger"))
-    return small.join(large, ["run", "other"]).where(fits).select("doc", "hub")
+    same_run = F.col("s.run") == F.col("l.run")
+    others = crowds.select("run", F.col("component").alias("other"))
+    addressed = small.where("crowd").join(others, "run").where("component != other")
+    pairs = [
+        small.where("NOT crowd").alias("s").join(large.alias("l"), same_run & fits),
+        small.where("crowd").alias("s").join(large.where("NOT crowd").alias("l"), same_run & fits),
+        addressed.alias("s").join(large.where("crowd").alias("l"), same_run & (F.col("s.other") == F.col("l.component")) & fits),
+    ]
+    return reduce(DataFrame.union, [p.select(F.col("s.doc").alias("doc"), F.col("l.doc").alias("hub")) for p in pairs])
 
 
 def near_duplicates(docs: DataFrame, share: int = SHARE) -> DataFrame:
