@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions import sql_text as q
 from barwise.functions.expressions import series_window, trim_space
-from barwise.sources.tables import CLEAN_COLUMNS, usable_rows, value_columns
+from barwise.sources.tables import CLEAN_COLUMNS, distinct_deliveries, usable_rows, value_columns
 
 CHECKED_NEGATIVE_COLUMNS = ["open", "high", "low", "close", "volume"]
 
@@ -113,21 +113,16 @@ def normalize_dates_report(norm: DataFrame) -> DataFrame:
 def day_summary(norm: DataFrame, key: str = "symbol", order: str = "date") -> DataFrame:
     """Per (symbol, date): latest non-missing values as in ``per_day_last_values``, and what was delivered.
 
-    ``deliveries`` counts the day's deliveries, replays once. Per value column,
-    ``<c>__nulls`` counts those without a value and ``<c>__lead`` those of them that
-    come before the day's first value. One exchange on (symbol, date) serves all
-    three steps: replays collapse, a window finds leading gaps, the day is summed up.
+    ``deliveries`` counts the day's deliveries, replays once, and ``<c>__nulls`` those
+    without a value in column ``c``. Replays collapse first, spread by delivery; the
+    days are then summed up before they move, so no day's deliveries meet in one task.
     """
     values = value_columns(norm)
-    rows = usable_rows(norm).select(key, order, "seq", *values).repartition(key, order)
-    rows = rows.groupBy(key, order, "seq").agg(*[F.first(c).alias(c) for c in values])
-    so_far = series_window([key, order], "seq").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.select("*", *[(F.count(c).over(so_far) == 0).alias(f"{c}__lead") for c in values])
+    rows = usable_rows(norm).groupBy(key, order, "seq").agg(*[F.first(c).alias(c) for c in values])
     return rows.groupBy(key, order).agg(
         *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("seq"))).alias(c) for c in values],
         F.count("*").alias("deliveries"),
         *[F.count_if(F.col(c).isNull()).alias(f"{c}__nulls") for c in values],
-        *[F.count_if(f"{c}__lead").alias(f"{c}__lead") for c in values],
     )
 
 
@@ -135,16 +130,48 @@ def forward_fill_report(norm: DataFrame, key: str = "symbol") -> DataFrame:
     """Per symbol and value column: missing cells, how many filling fills, how many stay.
 
     A missing cell is filled when an earlier row, in (date, seq) order, has
-    a value. Within a day ``day_summary`` counts the cells before the first value;
-    a window over its one row per symbol and date tells whether an earlier day
-    already had one.
+    a value. Plan, with no window over raw deliveries: per (symbol, date), an
+    aggregate finds each column's first ``seq`` with a value; joining it back
+    on (symbol, date) (adaptive execution splits a hot day) marks the
+    missing cells that come before it in their day; a window over the per-day
+    summary, one row per symbol and date, then tells whether an earlier day
+    already had a value.
     """
     values = value_columns(norm)
+    rows = distinct_deliveries(usable_rows(norm).select(key, "date", "seq", *values))
+    firsts = rows.groupBy(key, "date").agg(
+        *[F.min(F.when(F.col(c).isNotNull(), F.col("seq"))).alias(f"{c}__first") for c in values]
+    )
+    marked = rows.join(firsts, [key, "date"]).select(
+        key,
+        "date",
+        *[F.col(c).isNull().alias(f"{c}__null") for c in values],
+        *[
+            (
+                F.col(c).isNull()
+                & (F.col(f"{c}__first").isNull() | (F.col("seq") < F.col(f"{c}__first")))
+            ).alias(f"{c}__lead")
+            for c in values
+        ],
+    )
+    days = marked.groupBy(key, "date").agg(
+        *[F.count_if(f"{c}__null").alias(f"{c}__nulls") for c in values],
+        *[F.count_if(f"{c}__lead").alias(f"{c}__lead") for c in values],
+        *[(F.count_if(~F.col(f"{c}__null")) > 0).alias(f"{c}__has") for c in values],
+    )
     before = series_window(key, "date").rowsBetween(Window.unboundedPreceding, -1)
-    days = day_summary(norm, key).select(
+    days = days.select(
         key,
         *[F.col(f"{c}__nulls") for c in values],
-        *[F.when(F.count(c).over(before) > 0, F.lit(0)).otherwise(F.col(f"{c}__lead")).alias(f"{c}__left") for c in values],
+        *[
+            F.when(
+                F.coalesce(F.max(F.col(f"{c}__has").cast("int")).over(before), F.lit(0)) == 1,
+                F.lit(0),
+            )
+            .otherwise(F.col(f"{c}__lead"))
+            .alias(f"{c}__left")
+            for c in values
+        ],
     )
     per_symbol = days.groupBy(key).agg(
         *[F.sum(f"{c}__nulls").alias(f"{c}__nulls") for c in values],
