@@ -39,6 +39,17 @@ def models_with_settings(spark: SparkSession, tables_dir: str) -> Iterator[tuple
         yield model, next(valid_settings(configs.where(F.col("config_id") == F.lit(model["config_id"]))), None)
 
 
+def scoring_weights(terms: DataFrame, names: Sequence[str]) -> dict[str, float]:
+    """The intercept and each feature's weight from one model's scoring terms; terms of one name add up."""
+    used = terms.where(F.col("term").isin("intercept", *names)).groupBy("term").agg(F.sum("coefficient"))
+    return {term: weight or 0.0 for term, weight in used.collect()}
+
+
+def linear_score(weights: dict[str, float], names: Sequence[str]) -> Column:
+    """The log odds that a linear model gives a row of features."""
+    return sum((F.col(n) * F.lit(weights.get(n, 0.0)) for n in names), F.lit(weights.get("intercept", 0.0)))
+
+
 class _Matrices:
     """Feature matrices over the whole feed, written once for each settings row."""
 
@@ -73,10 +84,9 @@ def feature_importance(rows: DataFrame, names: Sequence[str], terms: dict[str, f
     training = F.col("date").between(F.lit(model["train_start"]), F.lit(model["train_end"]))
     later = F.col("date") > F.lit(model["train_end"])
     values = F.struct(*names)
-    score = sum((F.col(n) * F.lit(terms.get(n, 0.0)) for n in names), F.lit(terms.get("intercept", 0.0)))
     exchanged = (
         rows.where(training | later)
-        .withColumn("_score", score)
+        .withColumn("_score", linear_score(terms, names))
         .withColumn("_next", F.coalesce(F.lead(values).over(by_symbol), F.first(values).over(by_symbol)))
     )
 
@@ -110,8 +120,7 @@ def feature_importance_report(spark: SparkSession, tables_dir: str, out_dir: str
         names = settings.feature_names()
         if not names:
             continue
-        used = own.where(F.col("term").isin("intercept", *names)).groupBy("term").agg(F.sum("coefficient"))
-        terms = {term: weight or 0.0 for term, weight in used.collect()}
+        terms = scoring_weights(own, names)
         rows = matrices.of(settings)
         for name in names:
             rows = rows.where(F.abs(name) < float("inf"))

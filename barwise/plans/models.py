@@ -9,10 +9,13 @@ training makes several passes over it.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import asdict
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.functions.expressions import series_window
 from barwise.operators import evaluation, features
 from barwise.operators import direction_model as dm
 from barwise.operators.features import FeatureSettings
@@ -28,6 +31,10 @@ METRICS_SCHEMA = (
     "split string, start_date date, end_date date, rows bigint, positive_rate double, "
     "accuracy double, brier double, log_loss double, auc double"
 )
+PROMOTED_SCHEMA = (
+    "model_id string, lags array<int>, ma_windows array<int>, volatility_windows array<int>, volume_windows array<int>, "
+    "price_col string, price_features boolean, config_id bigint"
+)
 
 
 def settings_for(spark: SparkSession, tables_dir: str, *, name: str | None = None, config_id: int | None = None) -> FeatureSettings:
@@ -125,23 +132,48 @@ def _fit_model_spec(spark: SparkSession, tables_dir: str, model_id: str):
     return dm.fit_direction_model(train, settings.feature_names()), settings, rows
 
 
+def promote_model(
+    spark: SparkSession, models_dir: str, model_id: str, settings: FeatureSettings, model: PipelineModel
+) -> None:
+    """Store a fitted model and its feature settings as the champion in service of ``models_dir``."""
+    token, version = storage.begin_version(models_dir)
+    model.write().save(f"{version}/model")
+    registration = spark.createDataFrame([{"model_id": model_id, **asdict(settings)}], PROMOTED_SCHEMA)
+    storage.write_parquet(registration, f"{version}/registration")
+    storage.commit_version(spark, models_dir, token)
+
+
+def champion_in_service(
+    spark: SparkSession, tables_dir: str, models_dir: str | None = None
+) -> tuple[str, FeatureSettings, PipelineModel]:
+    """The model last promoted in ``models_dir``; without one, the registered champion, refit from its registration."""
+    version = storage.current_version(spark, models_dir) if models_dir else None
+    if version:
+        row = spark.read.parquet(f"{version}/registration").first()
+        return row["model_id"], FeatureSettings.from_row(row).validate(), PipelineModel.load(f"{version}/model")
+    champion = model_for_role(spark, tables_dir, "champion")
+    if champion is None:
+        raise ValueError("no champion model is registered")
+    model, settings, _ = _fit_model_spec(spark, tables_dir, champion)
+    return champion, settings, model
+
+
 def batch_scoring(
     spark: SparkSession,
     tables_dir: str,
     as_of: dt.date | str | None = None,
     out_dir: str | None = None,
+    models_dir: str | None = None,
 ) -> DataFrame:
     """Score each symbol's latest complete feature snapshot before ``as_of`` with the champion; log the predictions.
 
-    The champion is refit from its registered settings and training dates.
-    Predictions are added to the log in ``out_dir`` (see ``prediction_log``)
-    and this run's are returned. Their ids name the model, the bar and the
-    run day, so scoring a bar on another day gives a prediction of its own.
+    The champion is the model last promoted in ``models_dir`` (see
+    ``gated_retraining``), or else the registered one. Predictions are added to
+    the log in ``out_dir`` (see ``prediction_log``) and this run's are returned.
+    Their ids name the model, the bar and the run day, so scoring a bar on
+    another day gives a prediction of its own.
     """
-    champion = model_for_role(spark, tables_dir, "champion")
-    if champion is None:
-        raise ValueError("no champion model is registered")
-    model, settings, _ = _fit_model_spec(spark, tables_dir, champion)
+    champion, settings, model = champion_in_service(spark, tables_dir, models_dir)
     day = as_date(as_of) or default_as_of(spark, tables_dir)
     bars = clean(spark, tables_dir).where(F.col("date") < F.lit(day))
     snapshot = dm.model_inputs(features.latest_feature_snapshot(bars, settings), settings.feature_names())
@@ -175,41 +207,49 @@ def gated_retraining(
     margin: float = 0.0,
     evaluation_days: int = EVALUATION_DAYS,
     as_of: dt.date | str | None = None,
+    models_dir: str | None = None,
+    log_dir: str | None = None,
 ) -> DataFrame:
     """Retrain a challenger when the champion's monitored accuracy degrades; promote it only if it wins.
 
-    Monitoring: the champion's trailing accuracy on its logged predictions
-    (as ``rolling_accuracy_monitor``) at its latest evaluated bar date. If it
-    is below ``threshold``, a challenger with the champion's settings is
-    trained on all bars before the evaluation window (the last
-    ``evaluation_days`` before the run day), and both models are scored on
-    that window; the challenger is promoted when its accuracy beats the
-    champion's by more than ``margin``. One row describes the decision.
+    Monitoring: the trailing accuracy of the champion in service on its logged
+    predictions (as ``rolling_accuracy_monitor``), those of ``batch_scoring`` in
+    ``log_dir`` included, at its latest evaluated bar date. If it is below
+    ``threshold``, a challenger with the champion's settings is trained on all
+    bars whose outcome was known before the evaluation window (the last
+    ``evaluation_days`` before the run day), and both models are scored on that
+    window. When the challenger's accuracy beats the champion's by more than
+    ``margin``, it becomes the champion of ``models_dir``, which later runs and
+    ``batch_scoring`` load. One row describes the decision.
     """
-    champion = model_for_role(spark, tables_dir, "champion")
-    if champion is None:
-        raise ValueError("no champion model is registered")
-    scored_log = evaluation.scored_predictions(read_table(spark, tables_dir, "predictions"), labeled(spark, tables_dir))
-    monitor = evaluation.rolling_accuracy_monitor(scored_log, threshold).where(F.col("model_id") == champion)
+    target = models_dir or storage.job_dir(spark, "gated_retraining")
+    champion, settings, model = champion_in_service(spark, tables_dir, target)
+    logged = read_table(spark, tables_dir, "predictions")
+    if log_dir and storage.committed_tokens(spark, log_dir):
+        logged = logged.unionByName(prediction_log(spark, log_dir))
+    own = logged.where(F.col("model_id") == champion)
+    monitor = evaluation.rolling_accuracy_monitor(evaluation.scored_predictions(own, labeled(spark, tables_dir)), threshold)
     latest = monitor.orderBy(F.desc("bar_date")).select("trailing_accuracy").first()
     trailing = latest[0] if latest else None
     degraded = trailing is not None and trailing < threshold
-    champion_acc = challenger_acc = None
+    champion_acc = challenger_acc = promoted = None
     eval_rows = 0
     if degraded:
         day = as_date(as_of) or default_as_of(spark, tables_dir)
         start = day - dt.timedelta(days=evaluation_days)
-        champ_model, settings, rows = _fit_model_spec(spark, tables_dir, champion)
+        rows = training_rows(spark, tables_dir, settings)
         window = rows.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(day)))
-        challenger = dm.fit_direction_model(rows.where(F.col("date") < F.lit(start)), settings.feature_names())
-        a = dm.score(champ_model, window).agg(*dm.metric_columns()).first()
+        next_dates = clean(spark, tables_dir).select("symbol", "date", F.lead("date").over(series_window()).alias("_known"))
+        known = next_dates.where(F.col("_known") < F.lit(start)).select("symbol", "date")
+        challenger = dm.fit_direction_model(rows.join(known, ["symbol", "date"], "left_semi"), settings.feature_names())
+        a = dm.score(model, window).agg(*dm.metric_columns()).first()
         b = dm.score(challenger, window).agg(*dm.metric_columns()).first()
         champion_acc, challenger_acc, eval_rows = a["accuracy"], b["accuracy"], a["rows"]
-    promote = bool(
-        degraded and champion_acc is not None and challenger_acc is not None and challenger_acc > champion_acc + margin
-    )
+        if champion_acc is not None and challenger_acc > champion_acc + margin:
+            promoted = f"{champion.split('@')[0]}@{start}"
+            promote_model(spark, target, promoted, settings, challenger)
     return spark.createDataFrame(
-        [(champion, trailing, degraded, degraded, eval_rows, champion_acc, challenger_acc, promote)],
-        "champion_id string, trailing_accuracy double, degraded boolean, retrained boolean, "
-        "evaluation_rows bigint, champion_accuracy double, challenger_accuracy double, promote boolean",
+        [(champion, trailing, degraded, degraded, eval_rows, champion_acc, challenger_acc, promoted is not None, promoted)],
+        "champion_id string, trailing_accuracy double, degraded boolean, retrained boolean, evaluation_rows bigint, "
+        "champion_accuracy double, challenger_accuracy double, promote boolean, promoted_id string",
     )

@@ -57,14 +57,24 @@ def test_batch_scoring_one_prediction_per_symbol(spark, sf001):
     assert preds.where((F.col("prob_up") < 0) | (F.col("prob_up") > 1)).isEmpty()
 
 
-def test_gated_retraining_decision(spark, sf001):
-    row = models.gated_retraining(spark, sf001).first()
-    assert row.champion_id == "dir-gbm-v1"
-    if row.degraded:
-        assert row.retrained and row.evaluation_rows > 0
-        assert row.promote == (row.challenger_accuracy > row.champion_accuracy)
-    else:
-        assert not row.promote
+def test_promotion_changes_the_model_that_scores(spark, sf001, tmp_path):
+    models_dir = str(tmp_path / "models")
+    healthy = models.gated_retraining(spark, sf001, threshold=0.0, models_dir=models_dir).first()
+    assert not healthy.degraded and not healthy.promote and healthy.challenger_accuracy is None
+    beaten = models.gated_retraining(spark, sf001, threshold=1.1, margin=1.0, models_dir=models_dir).first()
+    assert beaten.retrained and beaten.evaluation_rows > 0 and not beaten.promote
+    before = models.champion_in_service(spark, sf001, models_dir)
+    assert before[0] == beaten.champion_id == "dir-gbm-v1"
+
+    won = models.gated_retraining(spark, sf001, threshold=1.1, margin=-1.0, models_dir=models_dir).first()
+    assert won.promote and won.promoted_id.startswith("dir-gbm-v1@")
+    champion, settings, _ = models.champion_in_service(spark, sf001, models_dir)
+    assert (champion, settings) == (won.promoted_id, before[1])
+    log_dir = str(tmp_path / "log")
+    scored = models.batch_scoring(spark, sf001, out_dir=log_dir, models_dir=models_dir).collect()
+    assert scored and {r.model_id for r in scored} == {won.promoted_id}
+    again = models.gated_retraining(spark, sf001, models_dir=models_dir, log_dir=log_dir).first()
+    assert again.champion_id == won.promoted_id and not again.degraded  # its predictions have no outcome yet
 
 
 def test_two_scoring_days_share_one_log(spark, sf001, tmp_path):
