@@ -17,12 +17,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.operators import cleaning, labels
+from barwise.operators import cleaning, labels, merging
 from barwise.operators.cleaning import CLEAN_CTE, FEED_CTE
 from barwise.operators.labels import LABELED_CTE
 from barwise.plans.common import as_date, default_as_of, feed
-from barwise.sources import csv_io, storage
-from barwise.sources.tables import CLEAN_COLUMNS, usable_rows
+from barwise.sources import csv_io, storage, vendor
+from barwise.sources.tables import CLEAN_COLUMNS, read_table, usable_rows
 
 HISTORY_DAYS = 730
 SORT_KEYS = ["symbol", "date"]
@@ -49,23 +49,28 @@ def read_bars(spark: SparkSession, path: str, fmt: str = "parquet", labeled: boo
     return spark.read.parquet(path)
 
 
-def _write_tables(spark: SparkSession, norm: DataFrame, folder: str, fmt: str = "parquet") -> DataFrame:
-    """Clean, label and write both tables to new folders; return the labeled rows with the last bars."""
+def _write_tables(spark: SparkSession, clean: DataFrame, folder: str, fmt: str = "parquet") -> DataFrame:
+    """Write clean bars and their labels to new folders; return the labeled rows with the last bars."""
     if fmt not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}")
-    write_bars(cleaning.clean_bars(norm), f"{folder}/clean", fmt)
+    write_bars(clean, f"{folder}/clean", fmt)
     with_labels = labels.add_labels(read_bars(spark, f"{folder}/clean", fmt))
     write_bars(labels.keep_labeled(with_labels), f"{folder}/labeled", fmt)
     return with_labels
 
 
 def write_bar_tables(spark: SparkSession, norm: DataFrame, out_dir: str, fmt: str = "parquet") -> None:
-    """Write the tables ``clean`` and ``labeled`` of normalized deliveries, replacing these folders of ``out_dir``.
+    """Clean and label normalized deliveries, and write both tables (see ``replace_bar_tables``)."""
+    replace_bar_tables(spark, cleaning.clean_bars(norm), out_dir, fmt)
+
+
+def replace_bar_tables(spark: SparkSession, clean: DataFrame, out_dir: str, fmt: str = "parquet") -> None:
+    """Write clean bars and their labels as ``clean`` and ``labeled``, replacing these folders of ``out_dir``.
 
     Both are complete before either is replaced, so a failed run changes nothing.
     """
     staged = f"{out_dir.rstrip('/')}/_staged-{storage.new_token()}"
-    _write_tables(spark, norm, staged, fmt)
+    _write_tables(spark, clean, staged, fmt)
     for name in ("clean", "labeled"):
         storage.replace_folder(spark, f"{staged}/{name}", f"{out_dir.rstrip('/')}/{name}")
     storage.remove_path(spark, staged)
@@ -76,7 +81,7 @@ def _publish_bars(spark: SparkSession, norm: DataFrame, target: str, extra: dict
     token, version = storage.begin_version(target)
     for name, df in extra.items():
         storage.write_parquet(df, f"{version}/{name}")
-    with_labels = _write_tables(spark, norm, version)
+    with_labels = _write_tables(spark, cleaning.clean_bars(norm), version)
     report = with_labels.groupBy("symbol").agg(
         F.count("*").alias("rows_before"), F.count_if(labels.HAS_NEXT).alias("rows_after")
     )
@@ -146,6 +151,20 @@ def vendor_csv_backfill(
     return spark.read.parquet(f"{target}/labeled")
 
 
+def merge_vendor_downloads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add refetched vendor downloads to the bar history, and label all bars anew.
+
+    Downloads give the bars that the feed lacks and the cells that deliveries left
+    empty (see ``operators.merging``). The folders ``clean`` and ``labeled`` of
+    ``out_dir`` are replaced. Returns the labeled table as written.
+    """
+    target = out_dir or storage.job_dir(spark, "merge_vendor_downloads")
+    downloads = vendor.flatten_frames(read_table(spark, tables_dir, "vendor_frames"), with_place=True)
+    replace_bar_tables(spark, merging.merge_downloads(feed(spark, tables_dir), downloads), target)
+    rows = spark.read.parquet(f"{target}/labeled")
+    return rows.select(*[c for c in rows.columns if c != "vendor_cells"], "vendor_cells")
+
+
 # --- SQL restatement (DuckDB) ----------------------------------------------
 
 _USABLE = "usable AS (SELECT * FROM feed WHERE symbol IS NOT NULL AND date IS NOT NULL)"

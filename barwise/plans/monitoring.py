@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.operators import diagnostics, drift, evaluation, features, outcomes, sketches
+from barwise.operators import diagnostics, drift, evaluation, features, outcomes, segments, sketches
 from barwise.operators.cleaning import CLEAN_CTE, FEED_CTE
 from barwise.operators.features import DEFAULT_SETTINGS, FeatureSettings
 from barwise.operators.labels import LABELED_CTE
@@ -40,6 +40,13 @@ def calibration_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.calibration_reliability(_scored(spark, tables_dir))
 
 
+def model_accuracy_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model: accuracy by exchange, sector, market trend and volatility."""
+    bars = storage.cut_lineage(labeled(spark, tables_dir))
+    scored = evaluation.scored_predictions(read_table(spark, tables_dir, "predictions"), bars)
+    return segments.model_accuracy_by_segment(scored, bars, read_table(spark, tables_dir, "instruments"))
+
+
 def model_for_role(spark: SparkSession, tables_dir: str, role: str) -> str | None:
     """The most recently registered model with ``role``, if any."""
     row = (

@@ -81,9 +81,10 @@ def column_names_table(spark: SparkSession, frames: DataFrame) -> DataFrame:
     )
 
 
-def flatten_frames(frames: DataFrame, require_rows: bool = True) -> DataFrame:
+def flatten_frames(frames: DataFrame, require_rows: bool = True, with_place: bool = False) -> DataFrame:
     """One raw bar per (frame row, quote), with standardized names and the bar schema.
 
+    ``with_place`` adds ``place``, the quote's position in its frame.
     Fails when a required field is missing from the schema, and (unless
     ``require_rows`` is false, as for a stream) when there are no rows.
     """
@@ -97,7 +98,7 @@ def flatten_frames(frames: DataFrame, require_rows: bool = True) -> DataFrame:
         F.col("frame_id").alias("seq"),
         "run_id",
         F.col(top.get("date", "Date")).alias("_date"),
-        F.explode(QUOTES).alias("_q"),
+        F.posexplode(QUOTES).alias("place", "_q"),
     )
     values = [
         nan_to_null(quote[by_std[c]]).alias(c) if c in by_std else null_double().alias(c)
@@ -109,6 +110,7 @@ def flatten_frames(frames: DataFrame, require_rows: bool = True) -> DataFrame:
         F.col("run_id").cast("bigint").alias("run_id"),
         parse_bar_date("_date").alias("date"),
         *values,
+        *(["place"] if with_place else []),
     )
     if require_rows and out.isEmpty():
         raise ValueError("vendor frames have no rows")

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from barwise.operators import coverage, market, outcomes, sessions
-from barwise.plans import monitoring, operations, training_data
+from barwise.operators import coverage, market, merging, outcomes, segments, sessions
+from barwise.plans import ingest, monitoring, operations, training_data
 from barwise.sources import vendor
 from compare import assert_same_rows
 
@@ -20,6 +20,8 @@ CASES = [
         training_data.STORED_BARS_CHECKS_AND_FEATURES_SQL,
     ),
     ("training_split_export", training_data.training_split_export, training_data.TRAINING_SPLIT_EXPORT_SQL),
+    ("model_accuracy_by_segment", monitoring.model_accuracy_by_segment, segments.MODEL_ACCURACY_BY_SEGMENT_SQL),
+    ("merge_vendor_downloads", ingest.merge_vendor_downloads, merging.MERGE_VENDOR_DOWNLOADS_SQL),
     ("symbol_coverage", operations.symbol_coverage, coverage.SYMBOL_COVERAGE_SQL),
     ("stale_symbols", operations.stale_symbols, coverage.STALE_SYMBOLS_SQL),
     ("revision_audit", operations.revision_audit, coverage.REVISION_AUDIT_SQL),
