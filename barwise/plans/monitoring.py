@@ -9,10 +9,11 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.operators import diagnostics, drift, evaluation, features, outcomes, segments, sketches
+from barwise.functions.expressions import series_window
+from barwise.operators import diagnostics, drift, evaluation, features, outcomes, recalibration, segments, sketches
 from barwise.operators.cleaning import CLEAN_CTE, FEED_CTE
 from barwise.operators.features import DEFAULT_SETTINGS, FeatureSettings
-from barwise.operators.labels import LABELED_CTE
+from barwise.operators.labels import LABELED_CTE, add_labels
 from barwise.plans.common import as_date, clean, default_as_of, feed, labeled
 from barwise.sources import storage
 from barwise.sources.tables import read_table
@@ -47,6 +48,19 @@ def model_accuracy_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame
     return segments.model_accuracy_by_segment(scored, bars, read_table(spark, tables_dir, "instruments"))
 
 
+def recalibrated_predictions(
+    spark: SparkSession, tables_dir: str, cutoff: dt.date | str = recalibration.CUTOFF
+) -> DataFrame:
+    """Predictions for bars from ``cutoff`` on, corrected by those whose outcome lies before it."""
+    day = F.lit(as_date(cutoff))
+    counted = storage.cut_lineage(outcomes.counted_predictions(read_table(spark, tables_dir, "predictions")))
+    following = F.lead("date").over(series_window())
+    bars = add_labels(clean(spark, tables_dir)).select("symbol", F.col("date").alias("bar_date"), "target", following.alias("known"))
+    past = counted.join(bars.where(F.col("known") < day), ["symbol", "bar_date"]).where(F.col("bar_date") < day)
+    later = counted.where(F.col("bar_date") >= day).select("pred_id", "model_id", "symbol", "bar_date", "prob_up")
+    return recalibration.recalibrated_predictions(later, past.select("model_id", "prob_up", "target"))
+
+
 def model_for_role(spark: SparkSession, tables_dir: str, role: str) -> str | None:
     """The most recently registered model with ``role``, if any."""
     row = (
