@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.functions.expressions import series_window
-from barwise.operators import diagnostics, drift, evaluation, features, outcomes, recalibration, segments, sketches
+from barwise.operators import diagnostics, drift, evaluation, features, outcomes, promotion, recalibration, segments, sketches
 from barwise.operators.cleaning import CLEAN_CTE, FEED_CTE
 from barwise.operators.features import DEFAULT_SETTINGS, FeatureSettings
 from barwise.operators.labels import LABELED_CTE, add_labels
@@ -91,6 +91,18 @@ def champion_challenger_gate(
     )
 
 
+def promotion_replay(spark: SparkSession, tables_dir: str, margin: float = 0.0) -> DataFrame:
+    """Per month: the model in charge, its best rival by what was known then, and whether that one took over."""
+    predictions, models = read_table(spark, tables_dir, "predictions"), read_table(spark, tables_dir, "models")
+    gates = promotion.gate_range(predictions)
+    rows = []
+    if gates:
+        champion = models.where("role = 'champion'").agg(F.min("model_id")).first()[0]
+        judged = storage.cut_lineage(promotion.judged_bars(predictions, feed(spark, tables_dir), models, *gates))
+        rows = promotion.promotion_replay(judged, champion, *gates, margin)
+    return spark.createDataFrame(rows, promotion.REPLAY_SCHEMA)
+
+
 def rolling_accuracy_monitor(
     spark: SparkSession, tables_dir: str, threshold: float = evaluation.UP_THRESHOLD
 ) -> DataFrame:
