@@ -7,14 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.functions.expressions import is_finite, series_window
-from barwise.operators import features, quality
+from barwise.functions.expressions import is_finite, normalize_symbol, series_window
+from barwise.operators import features, point_in_time, quality
 from barwise.operators.cleaning import CLEAN_CTE, FEED_CTE
 from barwise.operators.features import DEFAULT_SETTINGS, FeatureSettings
 from barwise.operators.labels import LABELED_CTE, keep_labeled
-from barwise.plans.common import as_date, clean, labeled
+from barwise.plans.common import as_date, clean, feed, labeled
 from barwise.sources import storage
-from barwise.sources.tables import CLEAN_COLUMNS, LABEL_COLUMNS
+from barwise.sources.tables import CLEAN_COLUMNS, LABEL_COLUMNS, read_table
 
 VALID_FROM = "2025-01-01"
 TEST_FROM = "2026-01-01"
@@ -118,6 +118,28 @@ def training_split_export(
     return spark.read.parquet(*(f"{version}/{s}" for s in SPLITS))
 
 
+def point_in_time_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged prediction with its features as the feed stood when it was made, and the outcome known since.
+
+    ``bar_known`` is false, and all features NULL, where the scored bar had not
+    been delivered yet. ``target`` is NULL while the prediction is pending.
+    """
+    logged = read_table(spark, tables_dir, "predictions").withColumn("symbol", normalize_symbol("symbol"))
+    known = point_in_time.features_known_then(logged, feed(spark, tables_dir)).withColumn("_known", F.lit(True))
+    truth = labeled(spark, tables_dir).select("symbol", F.col("date").alias("bar_date"), "target")
+    return logged.join(known, "pred_id", "left").join(truth, ["symbol", "bar_date"], "left").select(
+        "pred_id",
+        "model_id",
+        "symbol",
+        "bar_date",
+        "predicted_at",
+        "prob_up",
+        F.coalesce("_known", F.lit(False)).alias("bar_known"),
+        *DEFAULT_SETTINGS.feature_names(),
+        "target",
+    )
+
+
 # --- SQL restatements (DuckDB) ---------------------------------------------
 
 _NAMES = DEFAULT_SETTINGS.feature_names()
