@@ -77,9 +77,14 @@ def page_records(pages: DataFrame, date: str = DATE) -> DataFrame:
     return pages.join(later, ["page_id", "digest"], "left").select(F.concat(head, F.lit("\r\n"), block, F.lit("\r\n")).alias("record"))
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
-    """Write the pages' records to new archive files in ``path``."""
-    page_records(pages).write.option("lineSep", "\r\n").text(path)
+def write_archives(pages: DataFrame, path: str, compression: str = "gzip") -> None:
+    """Write the pages' records to new archive files in ``path``.
+
+    A compressed file is one gzip member, so damage costs the records after it.
+    With ``compression="none"`` files take several times the space, but only
+    damaged records are lost.
+    """
+    page_records(pages).write.option("lineSep", "\r\n").option("compression", compression).text(path)
 
 
 def _intact(payload: bytes, digest: str) -> bool:

@@ -328,9 +328,10 @@ def _pages():
             (7, "w", "WARC/1.1\r\n\r\nfake " * 20)]
 
 
-def test_archives_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("compression", ["gzip", "none"])
+def test_archives_round_trip(spark, tmp_path, compression):
     pages = spark.createDataFrame(_pages(), "page_id long, url string, html string")
-    warc.write_archives(pages, str(tmp_path / "w"))
+    warc.write_archives(pages, str(tmp_path / "w"), compression)
     got = {int(r.record_id): r for r in warc.read_archives(spark, str(tmp_path / "w")).collect()}
     assert len(got) == 7 and {i: (r.kind, r.refers_to) for i, r in got.items() if r.kind != "response"} == {
         5: ("revisit", "2"), 9: ("revisit", "2")
