@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.functions.expressions import series_window
-from barwise.operators import evaluation, features
+from barwise.operators import evaluation, expanding_fit, features
 from barwise.operators import direction_model as dm
 from barwise.operators.features import FeatureSettings
 from barwise.plans.common import as_date, clean, default_as_of, labeled
@@ -101,26 +101,41 @@ def walk_forward_evaluation(
 ) -> DataFrame:
     """Retrain on all bars before each period and score that period; ``periods`` keeps the last ones only.
 
-    One metrics row per period: the model never sees the period it scores.
+    One metrics row per period: the model never sees the period it scores. The
+    models of all periods are fitted together (see ``operators.expanding_fit``).
     """
     settings = settings_for(spark, tables_dir, name=config_name)
-    rows = storage.cut_lineage(training_rows(spark, tables_dir, settings).withColumn("_period", F.trunc("date", unit)))
-    starts = sorted(r[0] for r in rows.select("_period").distinct().collect())
-    results = []
-    for start in starts[-periods:] if periods else starts:
-        train = rows.where(F.col("date") < F.lit(start))
-        test = rows.where(F.col("_period") == F.lit(start))
-        if train.isEmpty():
-            continue
-        model = dm.fit_direction_model(train, settings.feature_names())
-        end = test.agg(F.max("date")).first()[0]
-        results.append(_metrics_row(dm.score(model, test), "period", start, end))
-    if not results:
+    names = settings.feature_names()
+    rows = training_rows(spark, tables_dir, settings)
+    period = F.trunc("date", unit)
+    starts = sorted(r[0] for r in rows.select(period).distinct().collect())
+    scored_starts = [s for s in (starts[-periods:] if periods else starts) if s > starts[0]]
+    if not scored_starts:
         return spark.createDataFrame([], METRICS_SCHEMA)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    fitted = expanding_fit.fit_before(rows, names, scored_starts)
+    models = spark.createDataFrame(
+        [(start, [float(w) for w in weights]) for start, weights in zip(scored_starts, fitted)],
+        "_period date, _weights array<double>",
+    )
+    weight = F.col("_weights")
+    odds = sum((F.col(name) * weight[i] for i, name in enumerate(names)), weight[len(names)])
+    scored = storage.cut_lineage(
+        rows.withColumn("_period", period)
+        .join(F.broadcast(models), "_period")
+        .select("_period", "date", "label", (1 / (1 + F.exp(-odds))).alias("prob_up"))
+    )
+    metrics = scored.groupBy("_period").agg(F.max("date").alias("end_date"), *dm.metric_columns())
+    return metrics.join(expanding_fit.area_under_roc(scored, "_period"), "_period").select(
+        F.lit("period").alias("split"),
+        F.col("_period").alias("start_date"),
+        "end_date",
+        "rows",
+        "positive_rate",
+        "accuracy",
+        "brier",
+        "log_loss",
+        "auc",
+    )
 
 
 def _fit_model_spec(spark: SparkSession, tables_dir: str, model_id: str):

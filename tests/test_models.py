@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from barwise.operators import direction_model as dm
@@ -49,6 +50,31 @@ def test_walk_forward_never_trains_on_its_period(spark, sf001):
         assert r.start_date <= r.end_date and r.rows > 0
 
 
+def test_periods_fitted_together_equal_single_fits(spark, sf001):
+    settings = models.settings_for(spark, sf001, name="default")
+    names = settings.feature_names()
+    rows = models.training_rows(spark, sf001, settings)
+    out = sorted(models.walk_forward_evaluation(spark, sf001, periods=2).collect(), key=lambda r: r.start_date)
+    assert len(out) == 2
+    for r in out:
+        model = dm.fit_direction_model(rows.where(F.col("date") < F.lit(r.start_date)), names)
+        held = dm.score(model, rows.where(F.col("date").between(F.lit(r.start_date), F.lit(r.end_date))))
+        alone = held.agg(*dm.metric_columns()).first()
+        assert r.rows == alone["rows"] and r.positive_rate == pytest.approx(alone["positive_rate"])
+        assert r.brier == pytest.approx(alone["brier"], abs=1e-4) and r.log_loss == pytest.approx(alone["log_loss"], abs=1e-4)
+        assert r.auc == pytest.approx(dm.area_under_roc(held), abs=2e-3)
+
+
+def test_walk_forward_passes_do_not_grow_with_periods(spark, sf001):
+    jobs, periods = [], []
+    for unit in ("quarter", "month"):
+        spark.sparkContext.setJobGroup(unit, "walk forward")
+        periods.append(models.walk_forward_evaluation(spark, sf001, unit=unit).count())
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(unit)))
+    spark.sparkContext.setJobGroup("", "")
+    assert periods[1] > 2 * periods[0] and jobs[1] < 1.5 * jobs[0]
+
+
 def test_batch_scoring_one_prediction_per_symbol(spark, sf001):
     preds = models.batch_scoring(spark, sf001)
     snapshot = features.latest_feature_snapshot(clean(spark, sf001))
