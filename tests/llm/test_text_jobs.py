@@ -218,6 +218,15 @@ def test_quality_ranks_held_out_documents(spark):
     assert unlabelled.where("predicted = 1").count() == 402
 
 
+def test_quality_learns_from_every_label(spark):
+    # Made-up features: one of 600 documents is bad, and it alone has any digits.
+    rows = [(i, i != 77, *(float(f == "digits" and i == 77) for f in quality.FEATURES)) for i in range(600)]
+    known = spark.createDataFrame(rows, "doc_id long, good boolean, " + ", ".join(f"{f} double" for f in quality.FEATURES))
+    weights, limit = quality.fit_pairs(known, block=50)
+    digits = weights[quality.FEATURES.index("digits")]
+    assert digits < 0 and digits < limit < 0
+
+
 def test_repeats_are_removed_to_the_byte(docs, texts, nothing):
     seen = defaultdict(int)
     data = {i: t.encode() for i, t in texts.items()}
