@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from barwise.functions.ranks import exact_quantile_edges
 from barwise.operators import evaluation, features
 from barwise.plans import bars, monitoring
+from barwise.sources import storage
 from compare import assert_same_rows, duck_rows
 
 CASES = [
@@ -102,3 +104,22 @@ def test_approx_distinct_symbols_within_tolerance(spark, sf01):
 def test_approx_volume_quantiles(spark, sf001):
     got = monitoring.approx_volume_quantiles_by_exchange(spark, sf001).collect()
     assert got and all(r.n > 0 and r.median <= r.p95 for r in got)
+
+
+def test_settings_matrices_leave_no_shared_copy(spark, sf001, tmp_path):
+    rows = monitoring.features_by_config(spark, sf001, str(tmp_path))
+    version = storage.current_version(spark, str(tmp_path))
+    assert sorted(os.listdir(version)) == ["matrices", "rejected_settings"]
+    assert not rows.isEmpty()
+
+
+def test_an_intermediate_result_is_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    kept = storage.cut_lineage(spark.range(100).mapInArrow(count, "id long"))
+    assert kept.count() == 100 and seen.value == 100
