@@ -127,7 +127,7 @@ def point_in_time_training_set(spark: SparkSession, tables_dir: str) -> DataFram
     logged = read_table(spark, tables_dir, "predictions").withColumn("symbol", normalize_symbol("symbol"))
     known = point_in_time.features_known_then(logged, feed(spark, tables_dir)).withColumn("_known", F.lit(True))
     truth = labeled(spark, tables_dir).select("symbol", F.col("date").alias("bar_date"), "target")
-    return logged.join(known, "pred_id", "left").join(truth, ["symbol", "bar_date"], "left").select(
+    return logged.join(truth, ["symbol", "bar_date"], "left").join(known, "pred_id", "left").select(
         "pred_id",
         "model_id",
         "symbol",

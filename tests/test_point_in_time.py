@@ -51,3 +51,29 @@ def test_length_of_stretch_does_not_matter(spark, odd):
     )
     assert short.keys() == long.keys() and short
     assert all(_same(short[i][n], long[i][n]) for i in short for n in NAMES)
+
+
+def test_predictions_do_not_meet_every_delivery_of_a_day(spark):
+    """400 deliveries of each of 5 days and 300 predictions: no step may pair them all (600,000 rows)."""
+    sent = spark.range(2000).selectExpr(
+        "'AA' AS symbol", "date_add(DATE'2025-01-06', CAST(id % 5 AS INT)) AS date", "id AS seq",
+        "timestamp_seconds(1736500000 + id) AS received_at",
+        *(f"CAST(100 + id AS DOUBLE) AS {c}" for c in ("open", "high", "low", "close", "volume", "adj_close")),
+    )
+    asked = spark.range(300).selectExpr(
+        "id AS pred_id", "'aa' AS symbol", "DATE'2025-01-10' AS bar_date", "timestamp_seconds(1736500000 + 5 * id) AS predicted_at"
+    )
+    views = point_in_time.feed_views(asked.withColumnRenamed("bar_date", "date").selectExpr("pred_id", "upper(symbol) AS symbol", "date", "predicted_at"), sent)
+    assert views.where("seen_at = predicted_at").count() == 300
+    known = point_in_time.days_known_then(views.selectExpr("pred_id AS view", "symbol", "date", "seen_at"), sent, ["close"])
+    # The fifth day's deliveries are 4, 9, 14 ...; the first prediction came before any of them.
+    assert {r.view: r.close for r in known.collect()} == {i: 99.0 + 5 * i for i in range(1, 300)}
+    got = {r.pred_id: r.high_low_spread for r in point_in_time.features_known_then(asked, sent).collect()}
+    assert got == {i: 0.0 for i in range(1, 300)}
+
+
+def test_predictions_that_see_the_same_feed_share_a_view(spark):
+    sent = spark.sql("SELECT 'AA' AS symbol, timestamp_seconds(1736500000) AS received_at")
+    asked = spark.range(6).selectExpr("id AS pred_id", "'AA' AS symbol", "timestamp_seconds(1736499998 + id) AS predicted_at")
+    seen = [r.seen_at.timestamp() for r in point_in_time.feed_views(asked, sent).orderBy("pred_id").collect()]
+    assert seen == [1736467200, 1736467200, *[1736500000] * 4]
