@@ -52,17 +52,17 @@ def prediction_backfill(spark: SparkSession, tables_dir: str, out_dir: str | Non
         due = features.feature_matrix_all(bars, settings).where(F.col("date") >= utc_date(F.lit(model["registered_at"])))
         for n in names:
             due = due.where(is_finite(n))
-        missing = due.withColumnRenamed("date", "bar_date").join(
-            counted.where(F.col("model_id") == name), ["symbol", "bar_date"], "left_anti"
-        )
+        # Scored first, so that no features move to meet the log.
         score = linear_score(scoring_weights(terms, names), names)
+        scored = due.select("symbol", F.col("date").alias("bar_date"), (1 / (1 + F.exp(-score))).alias("prob_up"))
+        missing = scored.join(counted.where(F.col("model_id") == name), ["symbol", "bar_date"], "left_anti")
         missing.select(
             F.xxhash64(name, "symbol", "bar_date", F.lit("backfill"), scored_at).alias("pred_id"),
             name.alias("model_id"),
             "symbol",
             "bar_date",
             scored_at.alias("predicted_at"),
-            (1 / (1 + F.exp(-score))).alias("prob_up"),
+            "prob_up",
         ).write.mode("append").parquet(path)
     storage.commit_version(spark, target, token)
     return spark.read.schema(BACKFILL_SCHEMA).parquet(path).select("model_id", "symbol", "bar_date", "prob_up")
