@@ -51,7 +51,7 @@ def linear_score(weights: dict[str, float], names: Sequence[str]) -> Column:
 
 
 class _Matrices:
-    """Feature matrices over the whole feed, written once for each settings row."""
+    """Features and target of the complete rows over the whole feed, written once for each settings row."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, folder: str) -> None:
         self.spark, self.tables_dir, self.folder = spark, tables_dir, folder
@@ -63,7 +63,8 @@ class _Matrices:
         if settings.config_id not in self.written:
             if self.bars is None:
                 self.bars = storage.cut_lineage(clean(self.spark, self.tables_dir))
-            storage.write_parquet(features.generate_features(self.bars, settings), path)
+            matrix = features.generate_features(self.bars, settings)
+            storage.write_parquet(matrix.select("symbol", "date", *settings.feature_names(), "target"), path)
             self.written.add(settings.config_id)
         return self.spark.read.parquet(path)
 
@@ -82,26 +83,30 @@ def feature_importance(rows: DataFrame, names: Sequence[str], terms: dict[str, f
     """
     by_symbol = Window.partitionBy("date").orderBy("symbol")
     training = F.col("date").between(F.lit(model["train_start"]), F.lit(model["train_end"]))
-    later = F.col("date") > F.lit(model["train_end"])
     values = F.struct(*names)
+    # Only later rows meet the others of their date; training rows are summed up where they lie.
+    spreads = rows.where(training).agg(F.struct(*(F.stddev_samp(name).alias(name) for name in names)).alias("_spread"))
     exchanged = (
-        rows.where(training | later)
+        rows.where(F.col("date") > F.lit(model["train_end"]))
         .withColumn("_score", linear_score(terms, names))
         .withColumn("_next", F.coalesce(F.lead(values).over(by_symbol), F.first(values).over(by_symbol)))
     )
 
     def loss(z: Column) -> Column:
-        return F.avg(F.when(later, F.pow(1 / (1 + F.exp(-z)) - F.col("target"), 2)))
-
-    per_feature = []
-    for name in names:
-        weight = F.lit(terms.get(name, 0.0))
-        moved = F.col("_score") + weight * (F.col("_next")[name] - F.col(name))
-        spread = F.stddev_samp(F.when(training, F.col(name)))
-        per_feature.append(
-            F.struct(F.lit(name).alias("feature"), (weight * spread).alias("standardized_coefficient"), loss(moved).alias("permuted_loss"))
+        return F.avg(F.pow(1 / (1 + F.exp(-z)) - F.col("target"), 2))
+
+    weights = {name: F.lit(terms.get(name, 0.0)) for name in names}
+    moved = [loss(F.col("_score") + w * (F.col("_next")[n] - F.col(n))).alias(n) for n, w in weights.items()]
+    losses = exchanged.agg(F.count("*").alias("n"), loss(F.col("_score")).alias("loss"), F.struct(*moved).alias("_moved"))
+    per_feature = [
+        F.struct(
+            F.lit(n).alias("feature"),
+            (w * F.col("_spread")[n]).alias("standardized_coefficient"),
+            F.col("_moved")[n].alias("permuted_loss"),
         )
-    found = exchanged.agg(F.count_if(later).alias("n"), loss(F.col("_score")).alias("loss"), F.array(*per_feature).alias("each"))
+        for n, w in weights.items()
+    ]
+    found = losses.crossJoin(spreads).withColumn("each", F.array(*per_feature))
     return found.select(F.lit(model["model_id"]).alias("model_id"), "n", "loss", F.inline("each")).select(
         "model_id", "feature", "standardized_coefficient", "n", "loss", "permuted_loss"
     )

@@ -72,3 +72,9 @@ def test_compared_infinities_and_missing_rows(spark):
     row = model_audits.compare_matrices(then, now, ["x"]).first()
     assert (row.rows_then, row.rows_now, row.added, row.removed, row.changed) == (4, 4, 1, 1, 1)
     assert model_audits.compare_matrices(then.limit(0), now.limit(0), ["x"]).first().rows_now == 0
+
+
+def test_matrices_hold_only_what_models_use(spark, sf001, tmp_path):
+    settings = features.FeatureSettings(config_id=1)
+    kept = model_audits._Matrices(spark, sf001, str(tmp_path)).of(settings)
+    assert kept.columns == ["symbol", "date", *settings.feature_names(), "target"]
