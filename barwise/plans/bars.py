@@ -71,37 +71,42 @@ def generate_features(
     The matrix is written as Parquet or, with ``fmt="csv"``, as headed CSV
     (read back by header name with its types); audits are Parquet.
 
-    The windows run once: labeled bars with all features, before incomplete
-    rows are dropped, are written first, and the matrix, the warm-up audit
-    and the row accounting are all read from that table. Everything,
+    The windows run once and write every row once: labeled bars with all features
+    go to the matrix or, where a value is missing, to ``incomplete_rows`` beside it.
+    The warm-up audit and the row accounting read both. In a Parquet matrix,
+    ``position`` is the row's number among its symbol's labeled bars. Everything,
     including the ordered feature names, is committed together as one
     version of ``out_dir`` (a new folder under the shared folder by default).
     """
     cleaned = clean(spark, tables_dir)
     target = out_dir or storage.job_dir(spark, "generate_features")
     token, version = storage.begin_version(target)
-    storage.write_parquet(
-        features.with_position(keep_labeled(features.feature_matrix_all(cleaned, settings))),
-        f"{version}/labeled_with_features",
-        ["symbol", "date"],
-    )
-    full = spark.read.parquet(f"{version}/labeled_with_features")
+    rows = features.with_position(keep_labeled(features.feature_matrix_all(cleaned, settings)))
+    lacking = F.when(features.is_complete(rows), 0).otherwise(1)
+    written = f"{version}/labeled_with_features"
+    storage.write_parquet(rows.withColumn("lacking", lacking), written, ["lacking", "symbol", "date"], ["lacking"])
+    full = spark.read.schema(rows.schema).parquet(written).select(rows.columns)
     names = spark.createDataFrame(
         [(i + 1, n) for i, n in enumerate(settings.feature_names())], "position int, feature string"
     )
-    matrix = features.complete_rows(full.drop(features.POSITION))
-    if fmt == "csv":
-        csv_io.write_bars_csv(matrix, f"{version}/features", ["symbol", "date"])
-    else:
-        storage.write_parquet(matrix, f"{version}/features", ["symbol", "date"])
     storage.write_parquet(features.warmup_audit_of(full, settings), f"{version}/warmup_audit")
     storage.write_parquet(features.row_accounting_of(full, settings), f"{version}/row_accounting")
     storage.write_parquet(names, f"{version}/feature_names")
+    complete = "complete_rows" if fmt == "csv" else "features"
+    for part, name in ((0, complete), (1, "incomplete_rows")):
+        if storage.path_exists(spark, f"{written}/lacking={part}"):
+            storage.replace_folder(spark, f"{written}/lacking={part}", f"{version}/{name}")
+        else:
+            storage.write_parquet(rows.limit(0), f"{version}/{name}")
+    storage.remove_path(spark, written)
+    matrix = spark.read.schema(rows.schema).parquet(f"{version}/{complete}").drop(features.POSITION)
+    if fmt == "csv":
+        csv_io.write_bars_csv(matrix, f"{version}/features", ["symbol", "date"])
     storage.commit_version(spark, target, token)
     if fmt == "csv":
         types = {**csv_io.LABELED_TYPES, **{n: "double" for n in settings.feature_names()}}
         return csv_io.read_bars_csv(spark, f"{version}/features", types)
-    return spark.read.parquet(f"{version}/features")
+    return matrix
 
 
 def features_without_price_group(spark: SparkSession, tables_dir: str) -> DataFrame:

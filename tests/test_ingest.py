@@ -7,6 +7,7 @@ import gzip
 import math
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -211,3 +212,14 @@ def test_a_raw_file_without_a_required_field_changes_nothing(spark, tmp_path):
     with pytest.raises(ValueError, match="volume"):
         ingest.vendor_csv_backfill(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_feature_rows_are_written_once(spark, sf001, tmp_path):
+    out = str(tmp_path / "features")
+    matrix = bars.generate_features(spark, sf001, out_dir=out)
+    assert storage.read_current(spark, out, "features").drop("position").columns == matrix.columns
+    written = {p.name for p in Path(storage.current_version(spark, out)).iterdir()}
+    assert written == {"features", "incomplete_rows", "warmup_audit", "row_accounting", "feature_names"}
+    total = storage.read_current(spark, out, "row_accounting").where("symbol IS NULL").first()
+    assert storage.read_current(spark, out, "incomplete_rows").count() == total.dropped_rows
+    assert matrix.count() == total.output_rows
