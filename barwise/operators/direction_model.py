@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -85,6 +86,8 @@ def area_under_roc(scored: DataFrame) -> float | None:
 
 
 def date_at_fraction(rows: DataFrame, fraction: float) -> dt.date:
-    """The date before which about ``fraction`` of the rows lie (a mergeable quantile sketch)."""
-    day = rows.agg(F.percentile_approx(F.unix_date("date"), fraction, 10_000)).first()[0]
-    return dt.date(1970, 1, 1) + dt.timedelta(days=int(day))
+    """The date before which about ``fraction`` of the rows lie, from the number of rows per date."""
+    days = sorted(rows.groupBy("date").count().collect())
+    wanted = fraction * sum(n for _, n in days)
+    reached = accumulate(n for _, n in days)
+    return next(day for (day, _), total in zip(days, reached) if total >= wanted)

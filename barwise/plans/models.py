@@ -53,6 +53,8 @@ def training_rows(spark: SparkSession, tables_dir: str, settings: FeatureSetting
 
 
 def _metrics_row(scored: DataFrame, split: str, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    # Several passes follow; the model scores each row once.
+    scored = storage.cut_lineage(scored.select("label", "prob_up"))
     auc = dm.area_under_roc(scored)
     return scored.agg(*dm.metric_columns()).select(
         F.lit(split).alias("split"),

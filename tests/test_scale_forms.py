@@ -7,9 +7,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from barwise.functions.expressions import safe_div
 from barwise.functions.scans import prior_max
+from barwise.operators import direction_model as dm
 from barwise.plans import incremental
-from barwise.sources import csv_io
+from barwise.sources import csv_io, storage
 from barwise.streaming import feed_stream
 
 
@@ -43,3 +45,24 @@ def test_merge_without_usable_rows_is_an_empty_table(spark, sf001, tmp_path):
     feed = spark.read.parquet(os.path.join(sf001, "bar_feed.parquet")).withColumn("symbol", F.lit(None).cast("string"))
     feed.write.parquet(str(tmp_path / "bar_feed.parquet"))
     assert incremental.merge_late_deliveries(spark, str(tmp_path), dt.datetime(2024, 1, 1)).count() == 0
+
+
+def test_writes_keep_the_session_setting_for_generated_code(spark):
+    before = spark.conf.get(storage.METHOD_LIMIT)
+    with storage.compiled_methods(spark):
+        assert int(spark.conf.get(storage.METHOD_LIMIT)) <= storage.COMPILED_BYTES
+    assert spark.conf.get(storage.METHOD_LIMIT) == before
+
+
+def test_cutoff_date_counts_the_rows_of_each_date(spark):
+    day = dt.date(2024, 1, 1)
+    rows = spark.createDataFrame([(day + dt.timedelta(days=i),) for i in range(4) for _ in range(i + 1)], "date date")
+    assert [dm.date_at_fraction(rows, f) for f in (0.05, 0.3, 0.31, 0.6, 0.8)] == [day + dt.timedelta(days=i) for i in (0, 1, 2, 2, 3)]
+
+
+def test_division_by_zero_and_missing_values(spark):
+    inf, nan = float("inf"), float("nan")
+    cases = [(1.0, 0.0, inf), (-1.0, 0.0, -inf), (1.0, -0.0, inf), (0.0, 0.0, None), (nan, 0.0, None), (1.0, nan, None),
+             (None, 0.0, None), (1.0, None, None), (inf, 0.0, inf), (inf, inf, None), (3.0, 2.0, 1.5)]
+    rows = spark.createDataFrame(cases, "n double, d double, expected double")
+    assert rows.where(~safe_div("n", "d").eqNullSafe(F.col("expected"))).count() == 0
