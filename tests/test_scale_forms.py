@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from barwise.functions.expressions import safe_div
 from barwise.functions.scans import prior_max
 from barwise.operators import direction_model as dm
+from barwise.operators import features
 from barwise.plans import incremental
 from barwise.sources import csv_io, storage
+from barwise.sources.tables import BAR_VALUE_COLUMNS
 from barwise.streaming import feed_stream
 
 
@@ -47,6 +49,24 @@ def test_merge_without_usable_rows_is_an_empty_table(spark, sf001, tmp_path):
     assert incremental.merge_late_deliveries(spark, str(tmp_path), dt.datetime(2024, 1, 1)).count() == 0
 
 
+def test_bars_since_decide_the_same_features(spark):
+    settings = features.FeatureSettings(lags=(1, 2), ma_windows=(3,), volatility_windows=(3,), volume_windows=(2,))
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=2 * i) for i in range(40)]
+    rows = [
+        (symbol, day, *(float(1 + (7 * i + k) % 11) for k in range(6)))
+        for symbol, own in (("LONG", days), ("NEW", days[-3:]), ("OLD", days[:12]))
+        for i, day in enumerate(own)
+    ]
+    bars = spark.createDataFrame(rows, "symbol string, date date, " + ", ".join(f"{c} double" for c in BAR_VALUE_COLUMNS))
+    start = days[30]
+    kept = features.bars_since(bars, start, settings)
+    # Ten bars from the start on, and those that the first of them looks back on.
+    assert kept.where("symbol = 'LONG'").count() == 10 + settings.rows_needed - 1
+    late = F.col("date") >= F.lit(start)
+    whole = features.generate_features(bars, settings).where(late).orderBy("symbol", "date").collect()
+    assert whole and features.generate_features(kept, settings).where(late).orderBy("symbol", "date").collect() == whole
+
+
 def test_writes_keep_the_session_setting_for_generated_code(spark):
     before = spark.conf.get(storage.METHOD_LIMIT)
     with storage.compiled_methods(spark):
