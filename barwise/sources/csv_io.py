@@ -167,7 +167,8 @@ def with_file_order(tables: list[DataFrame]) -> list[DataFrame]:
         *split, "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
     )
     seq = (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("bigint")
-    return [t.join(offsets, split).select(*table.columns, seq.alias("seq")) for t, table in zip(tagged, tables)]
+    # One row per file split is small, so the rows themselves need not move.
+    return [t.join(F.broadcast(offsets), split).select(*table.columns, seq.alias("seq")) for t, table in zip(tagged, tables)]
 
 
 def _raw_bars(table: DataFrame, path: str, symbol: str | None) -> DataFrame:

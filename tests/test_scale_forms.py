@@ -67,6 +67,19 @@ def test_bars_since_decide_the_same_features(spark):
     assert whole and features.generate_features(kept, settings).where(late).orderBy("symbol", "date").collect() == whole
 
 
+def test_numbering_csv_lines_moves_no_lines(spark, tmp_path):
+    spark.range(20).withColumn("x", F.lit("a")).write.option("header", True).csv(str(tmp_path / "lines"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        (numbered,) = csv_io.with_file_order(csv_io.read_by_header(spark, str(tmp_path / "lines")))
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(r.seq for r in numbered.collect()) == list(range(20))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_writes_keep_the_session_setting_for_generated_code(spark):
     before = spark.conf.get(storage.METHOD_LIMIT)
     with storage.compiled_methods(spark):
