@@ -7,19 +7,22 @@ their matrices is limited.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.operators import features
-from barwise.operators.cleaning import clean_bars
+from barwise.operators.cleaning import fill_forward, per_day_values_at
 from barwise.operators.features import FeatureSettings
+from barwise.operators.labels import HAS_NEXT
 from barwise.plans.common import clean, feed
 from barwise.plans.monitoring import valid_settings
 from barwise.sources import storage
-from barwise.sources.tables import read_table
+from barwise.sources.tables import CLEAN_COLUMNS, read_table, value_columns
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +33,8 @@ REPRODUCTION_SCHEMA = (
     "model_id string, column_name string, rows_then bigint, rows_now bigint, added bigint, removed bigint, changed bigint"
 )
 SAME_WITHIN = 1e-9
+# Each model adds columns to the table of days that a group of models shares.
+MODELS_AT_ONCE = 8
 
 
 def models_with_settings(spark: SparkSession, tables_dir: str) -> Iterator[tuple[Row, FeatureSettings | None]]:
@@ -133,27 +138,83 @@ def feature_importance_report(spark: SparkSession, tables_dir: str, out_dir: str
     return _report(spark, f"{version}/report", IMPORTANCE_SCHEMA)
 
 
+def comparison_counts(columns: Sequence[str]) -> dict[str, Column]:
+    """Aggregates over rows with structs ``then`` and ``now``, null where a matrix lacks the row.
+
+    Rows of both matrices, rows only in one of them, and per column, as
+    ``changed_<i>``, the values that differ.
+    """
+    old, new = F.col("then").isNotNull(), F.col("now").isNotNull()
+
+    def differs(name: str) -> Column:
+        a, b = F.col("then")[name].cast("double"), F.col("now")[name].cast("double")
+        size = F.greatest(F.lit(1.0), F.abs(a), F.abs(b))
+        return (a != b) & ((size == F.lit(float("inf"))) | (F.abs(a - b) > SAME_WITHIN * size))
+
+    return {
+        "rows_then": F.count_if(old),
+        "rows_now": F.count_if(new),
+        "added": F.count_if(new & ~old),
+        "removed": F.count_if(old & ~new),
+        **{f"changed_{i}": F.count_if(differs(c)) for i, c in enumerate(columns)},
+    }
+
+
 def compare_matrices(then: DataFrame, now: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: rows of both matrices, rows only in one of them, and values that differ."""
     keys = ["symbol", "date"]
     both = then.select(*keys, F.struct(*columns).alias("then")).join(
         now.select(*keys, F.struct(*columns).alias("now")), keys, "full"
     )
-    old, new = F.col("then").isNotNull(), F.col("now").isNotNull()
+    counts = both.agg(*(count.alias(name) for name, count in comparison_counts(columns).items()))
+    changed = [F.struct(F.lit(c).alias("column_name"), F.col(f"changed_{i}").alias("changed")) for i, c in enumerate(columns)]
+    return counts.select("rows_then", "rows_now", "added", "removed", F.inline(F.array(*changed)))
 
-    def differs(name: str) -> Column:
-        a, b = F.col("then")[name].cast("double"), F.col("now")[name].cast("double")
-        size = F.greatest(F.lit(1.0), F.abs(a), F.abs(b))
-        return (a != b) & ((size == F.lit(float("inf"))) | (F.abs(a - b) > SAME_WITHIN * size))
 
-    changed = [F.struct(F.lit(c).alias("column_name"), F.count_if(differs(c)).alias("changed")) for c in columns]
-    return both.agg(
-        F.count_if(old).alias("rows_then"),
-        F.count_if(new).alias("rows_now"),
-        F.count_if(new & ~old).alias("added"),
-        F.count_if(old & ~new).alias("removed"),
-        F.array(*changed).alias("each"),
-    ).select("rows_then", "rows_now", "added", "removed", F.inline("each"))
+def days_until(days: DataFrame, end: dt.date) -> DataFrame:
+    """The days up to ``end`` and each symbol's next one, which labels the last: the next of all and the next ``known``."""
+    later = days.where(F.col("date") > F.lit(end))
+    values = [c for c in days.columns if c not in ("symbol", "date")]
+
+    def following(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("symbol").agg(F.min("date").alias("date"), *(F.min_by(c, "date").alias(c) for c in values))
+
+    out = days.where(F.col("date") <= F.lit(end)).unionByName(following(later))
+    return out.unionByName(following(later.where("known")))
+
+
+def with_matrix_row(days: DataFrame, settings: FeatureSettings, key: list[str], name: str) -> DataFrame:
+    """``days`` with struct ``name`` instead of their values: features and target, null where the matrix has no such row."""
+    carried = [c for c in days.columns if c not in (*CLEAN_COLUMNS, *key)]
+    wide = features.feature_matrix_all(fill_forward(days, key, carried=carried), settings, key)
+    complete = F.col(HAS_NEXT) & features.is_complete(wide.drop(HAS_NEXT, *carried))
+    return wide.select(*key, "date", *carried, F.when(complete, F.struct(*settings.feature_names(), "target")).alias(name))
+
+
+def matrices_side_by_side(days: DataFrame, place: int, settings: FeatureSettings, start: dt.date, end: dt.date) -> DataFrame:
+    """Rows of a feature matrix from ``start`` to ``end``: ``then`` as of one time, and ``now``.
+
+    ``days`` and ``place`` are the result of ``per_day_values_at`` and the number of its time. Rows
+    move once, by symbol: days unknown at that time are a series of their own, which is left out.
+    """
+    values = value_columns(days)
+    then = F.col(f"then_{place}")
+    both = days.select(
+        "symbol",
+        "date",
+        F.col(f"known_{place}").alias("known"),
+        *values,
+        *(F.when(then.isNotNull(), then[c]).otherwise(F.col(c)).alias(f"then_{c}") for c in values),
+    )
+    moved = days_until(both, end).repartition("symbol")
+    old = moved.select(
+        "symbol", "known", "date", F.struct(*values).alias("now"), *(F.col(f"then_{c}").alias(c) for c in values)
+    )
+    old = with_matrix_row(old, settings, ["symbol", "known"], "then")
+    new = with_matrix_row(old.select("symbol", "date", "known", "then", "now.*"), settings, ["symbol"], "now")
+    return new.where(F.col("date").between(F.lit(start), F.lit(end))).select(
+        "symbol", "date", F.when(F.col("known"), F.col("then")).alias("then"), "now"
+    )
 
 
 def training_data_reproduction(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -165,22 +226,28 @@ def training_data_reproduction(spark: SparkSession, tables_dir: str, out_dir: st
     """
     target = out_dir or storage.job_dir(spark, "training_data_reproduction")
     token, version = storage.begin_version(target)
-    matrices, rejected = _Matrices(spark, tables_dir, f"{version}/now"), []
-    for place, (model, settings) in enumerate(models_with_settings(spark, tables_dir)):
-        if settings is None:
-            log.warning("model %s has no valid feature settings", model["model_id"])
-            rejected.append((model["model_id"], model["config_id"]))
+    report, rejected = [], []
+    for group in batched(enumerate(models_with_settings(spark, tables_dir)), MODELS_AT_ONCE):
+        for _, (model, settings) in group:
+            if settings is None:
+                log.warning("model %s has no valid feature settings", model["model_id"])
+                rejected.append((model["model_id"], model["config_id"]))
+        usable = [(place, model, settings) for place, (model, settings) in group if settings is not None]
+        if not usable:
             continue
-        dates = F.col("date").between(F.lit(model["train_start"]), F.lit(model["train_end"]))
-        delivered = feed(spark, tables_dir).where(F.col("received_at") <= F.lit(model["registered_at"]))
-        path = f"{version}/then/model_{place}"
-        storage.write_parquet(features.generate_features(clean_bars(delivered), settings).where(dates), path)
-        compared = compare_matrices(
-            spark.read.parquet(path), matrices.of(settings).where(dates), [*settings.feature_names(), "target"]
-        )
-        counts = ["column_name", "rows_then", "rows_now", "added", "removed", "changed"]
-        report = compared.select(F.lit(model["model_id"]).alias("model_id"), *counts)
-        report.write.mode("append").parquet(f"{version}/report")
+        times = [model["registered_at"] for _, model, _ in usable]
+        days = storage.cut_lineage(per_day_values_at(feed(spark, tables_dir), times))
+        for i, (place, model, settings) in enumerate(usable):
+            columns = [*settings.feature_names(), "target"]
+            both = matrices_side_by_side(days, i, settings, model["train_start"], model["train_end"])
+            # The rows are counted while those of then are written, so neither matrix moves for the comparison.
+            seen = Observation()
+            counted = both.observe(seen, *(count.alias(name) for name, count in comparison_counts(columns).items()))
+            matrix = counted.where(F.col("then").isNotNull()).select("symbol", "date", "then.*")
+            storage.write_parquet(matrix, f"{version}/then/model_{place}")
+            counts = [seen.get[name] for name in ("rows_then", "rows_now", "added", "removed")]
+            report += [(model["model_id"], c, *counts, seen.get[f"changed_{n}"]) for n, c in enumerate(columns)]
+    storage.write_parquet(spark.createDataFrame(report, REPRODUCTION_SCHEMA).coalesce(1), f"{version}/report")
     storage.write_parquet(spark.createDataFrame(rejected, "model_id string, config_id bigint"), f"{version}/rejected_models")
     storage.commit_version(spark, target, token)
     return _report(spark, f"{version}/report", REPRODUCTION_SCHEMA)

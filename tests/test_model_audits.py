@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import defaultdict
 from statistics import stdev
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barwise.operators import direction_model as dm
 from barwise.operators import features
-from barwise.operators.cleaning import clean_bars
+from barwise.operators.cleaning import clean_bars, per_day_values_at
 from barwise.plans import model_audits
 from barwise.plans.common import clean, feed
 from barwise.sources.tables import read_table
@@ -78,3 +79,43 @@ def test_matrices_hold_only_what_models_use(spark, sf001, tmp_path):
     settings = features.FeatureSettings(config_id=1)
     kept = model_audits._Matrices(spark, sf001, str(tmp_path)).of(settings)
     assert kept.columns == ["symbol", "date", *settings.feature_names(), "target"]
+
+
+def test_only_the_matrices_of_registration_are_stored(spark, tmp_path):
+    # Bars made up for the test: one symbol, and a close that is revised after the first model's registration.
+    def at(day, hour=22):
+        return dt.datetime(2024, 1, 1, hour, tzinfo=dt.timezone.utc) + dt.timedelta(days=day)
+
+    bars = [(i, "AAA", str(at(i).date()), *[10.0 + i % 3] * 4, 100, 5.0, at(i)) for i in range(12)]
+    bars.append((99, "AAA", str(at(5).date()), *[20.0] * 4, 100, 5.0, at(40)))
+    columns = "seq bigint, symbol string, date string, open double, high double, low double, close double, volume bigint"
+    spark.createDataFrame(bars, f"{columns}, adj_close double, received_at timestamp").write.parquet(f"{tmp_path}/bar_feed.parquet")
+    models = [("early", 1, at(0).date(), at(8).date(), at(30)), ("empty", 1, dt.date(1990, 1, 1), dt.date(1990, 2, 1), at(30))]
+    columns = "model_id string, config_id bigint, train_start date, train_end date, registered_at timestamp"
+    spark.createDataFrame(models, columns).write.parquet(f"{tmp_path}/models.parquet")
+    columns = "lags array<int>, ma_windows array<int>, volatility_windows array<int>, volume_windows array<int>"
+    spark.createDataFrame(
+        [(1, "short", [1], [2], [], [], "close", False)],
+        f"config_id bigint, name string, {columns}, price_col string, price_features boolean",
+    ).write.parquet(f"{tmp_path}/feature_configs.parquet")
+
+    report = model_audits.training_data_reproduction(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    got = {(r.model_id, r.column_name): tuple(r)[2:] for r in report}
+    # Complete rows are days 2 to 8; day 5's new close changes the returns of days 5 and 6, each the lag of the next day.
+    assert got["early", "return_lag_1"] == (7, 7, 0, 0, 2)
+    assert got["early", "ma_2"] == (7, 7, 0, 0, 2)
+    assert got["empty", "ma_2"] == (0, 0, 0, 0, 0)
+    (version,) = (tmp_path / "out").glob("v-*")
+    assert {p.name for p in version.iterdir()} == {"then", "report", "rejected_models"}
+
+
+def test_days_keep_what_was_known_at_a_time(spark):
+    # Made up for the test: a late value, a revised one, and a day first delivered after the time.
+    time = dt.datetime(2024, 1, 10, tzinfo=dt.timezone.utc)
+    rows = [("A", 1, 1, 5.0, -1), ("A", 1, 2, None, 1), ("A", 2, 3, 6.0, -1), ("A", 2, 4, 7.0, 1), ("A", 3, 5, 8.0, 1)]
+    norm = spark.createDataFrame(
+        [(s, dt.date(2024, 1, d), seq, close, time + dt.timedelta(days=days)) for s, d, seq, close, days in rows],
+        "symbol string, date date, seq bigint, close double, received_at timestamp",
+    )
+    got = {r.date.day: (r.close, r.known_0, r.then_0 and r.then_0.close) for r in per_day_values_at(norm, [time]).collect()}
+    assert got == {1: (5.0, True, None), 2: (7.0, True, 6.0), 3: (8.0, False, None)}
