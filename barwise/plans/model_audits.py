@@ -217,6 +217,18 @@ def matrices_side_by_side(days: DataFrame, place: int, settings: FeatureSettings
     )
 
 
+def _session_for_counts(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark``, to observe counts in.
+
+    Once a session has observed any, Spark can't send its fitted models to tasks any more.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 def training_data_reproduction(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each model's training data as the feed stood at its registration, compared with today's.
 
@@ -227,6 +239,7 @@ def training_data_reproduction(spark: SparkSession, tables_dir: str, out_dir: st
     target = out_dir or storage.job_dir(spark, "training_data_reproduction")
     token, version = storage.begin_version(target)
     report, rejected = [], []
+    counting = _session_for_counts(spark)
     for group in batched(enumerate(models_with_settings(spark, tables_dir)), MODELS_AT_ONCE):
         for _, (model, settings) in group:
             if settings is None:
@@ -236,7 +249,7 @@ def training_data_reproduction(spark: SparkSession, tables_dir: str, out_dir: st
         if not usable:
             continue
         times = [model["registered_at"] for _, model, _ in usable]
-        days = storage.cut_lineage(per_day_values_at(feed(spark, tables_dir), times))
+        days = storage.cut_lineage(per_day_values_at(feed(counting, tables_dir), times))
         for i, (place, model, settings) in enumerate(usable):
             columns = [*settings.feature_names(), "target"]
             both = matrices_side_by_side(days, i, settings, model["train_start"], model["train_end"])

@@ -107,6 +107,9 @@ def test_only_the_matrices_of_registration_are_stored(spark, tmp_path):
     assert got["empty", "ma_2"] == (0, 0, 0, 0, 0)
     (version,) = (tmp_path / "out").glob("v-*")
     assert {p.name for p in version.iterdir()} == {"then", "report", "rejected_models"}
+    # The session can still fit and apply models afterwards.
+    rows = spark.createDataFrame([(float(i), float(i % 2)) for i in range(8)], "x double, label double")
+    assert len(dm.score(dm.fit_direction_model(rows, ["x"]), rows).collect()) == 8
 
 
 def test_days_keep_what_was_known_at_a_time(spark):
