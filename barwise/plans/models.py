@@ -141,12 +141,13 @@ def walk_forward_evaluation(
 
 
 def _fit_model_spec(spark: SparkSession, tables_dir: str, model_id: str):
-    """Refit a registered model from its settings row and training dates."""
+    """Refit a registered model from its settings row and training dates; later bars are left out before features are built."""
     spec = read_table(spark, tables_dir, "models").where(F.col("model_id") == model_id).first()
     settings = settings_for(spark, tables_dir, config_id=spec["config_id"])
-    rows = training_rows(spark, tables_dir, settings)
-    train = rows.where((F.col("date") >= F.lit(spec["train_start"])) & (F.col("date") <= F.lit(spec["train_end"])))
-    return dm.fit_direction_model(train, settings.feature_names()), settings, rows
+    matrix = features.generate_features(features.bars_until(clean(spark, tables_dir), spec["train_end"]), settings)
+    train = matrix.where(F.col("date").between(F.lit(spec["train_start"]), F.lit(spec["train_end"])))
+    train = storage.cut_lineage(dm.model_inputs(train, settings.feature_names()))
+    return dm.fit_direction_model(train, settings.feature_names()), settings
 
 
 def promote_model(
@@ -171,7 +172,7 @@ def champion_in_service(
     champion = model_for_role(spark, tables_dir, "champion")
     if champion is None:
         raise ValueError("no champion model is registered")
-    model, settings, _ = _fit_model_spec(spark, tables_dir, champion)
+    model, settings = _fit_model_spec(spark, tables_dir, champion)
     return champion, settings, model
 
 

@@ -99,3 +99,17 @@ def test_division_by_zero_and_missing_values(spark):
              (None, 0.0, None), (1.0, None, None), (inf, 0.0, inf), (inf, inf, None), (3.0, 2.0, 1.5)]
     rows = spark.createDataFrame(cases, "n double, d double, expected double")
     assert rows.where(~safe_div("n", "d").eqNullSafe(F.col("expected"))).count() == 0
+
+
+def test_rows_up_to_a_date_need_one_later_bar_of_each_symbol(spark):
+    # Bars made up for the test; symbol 2 has none up to the last date wanted.
+    day, end = dt.date(2024, 1, 1), dt.date(2024, 2, 20)
+    values = [(10.0 + F.pmod(F.xxhash64("symbol", "date", F.lit(c)), F.lit(50)) / 10).alias(c) for c in BAR_VALUE_COLUMNS]
+    dates = F.date_add(F.lit(day), (F.col("id") * 2 + F.when(F.col("symbol") == "2", 60).otherwise(0)).cast("int"))
+    bars = spark.range(60).crossJoin(spark.range(3).select(F.col("id").cast("string").alias("symbol"))).select("symbol", dates.alias("date"))
+    bars = bars.select("*", *values)
+    kept = features.bars_until(bars, end)
+    assert sorted(r.symbol for r in kept.where(F.col("date") > F.lit(end)).collect()) == ["0", "1"]
+    wanted = features.generate_features(bars).where(F.col("date") <= F.lit(end))
+    got = features.generate_features(kept).where(F.col("date") <= F.lit(end))
+    assert got.count() == wanted.count() > 0 and got.exceptAll(wanted).isEmpty()
